@@ -9,6 +9,8 @@ one independent logistic output per vocabulary label on frozen image features.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,16 +213,26 @@ def cross_validate(train: DataFrame, seed: int = SEED, models=MODEL_NAMES, k: in
     ensure_checkpoint_dir(train.sparkSession)
     folds = smp.stratified_folds(train, LABEL, k, seed).select("image_id", LABEL, "features", "fold")
     folds = folds.checkpoint()
-    results = []
-    for f in range(k):
+
+    def one_fold(f):
         fit_rows = folds.where(F.col("fold") != f).drop("fold")
         held = folds.where(F.col("fold") == f).drop("fold")
         resampled = feat.smote_oversample(fit_rows, LABEL, seed=seed).select("image_id", LABEL, "features").checkpoint()
         _, (ztrain, zheld) = _standardized(resampled, held)
-        for name in models:
-            model = fit_model(name, ztrain, seed)
-            results.append((name, f, f1_positive(predict_model(name, model, zheld))))
-    return results
+        return ztrain, zheld
+
+    def one_fit(task):
+        name, f, ztrain, zheld = task
+        model = fit_model(name, ztrain, seed)
+        return name, f, f1_positive(predict_model(name, model, zheld))
+
+    # Folds and fits are independent Spark jobs; submitting them from a few threads
+    # lets the scheduler overlap their small stages.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        prepared = list(pool.map(one_fold, range(k)))
+        tasks = [(name, f, zt, zh) for f, (zt, zh) in enumerate(prepared) for name in models]
+        results = list(pool.map(one_fit, tasks))
+    return sorted(results, key=lambda r: (MODEL_NAMES.index(r[0]) if r[0] in MODEL_NAMES else 99, r[1]))
 
 
 def cross_validate_resampled(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
@@ -271,9 +283,10 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{out}/models/{model_file_name('Logistic Regression')}"
     save_logistic(spark, path, model, means, stds)
     loaded, lmeans, lstds = load_logistic(spark, path)
-    saved = mdl.predict_logistic(feat.apply_standardizer(test, means, stds), model, out="score_saved")
-    reloaded = mdl.predict_logistic(feat.apply_standardizer(saved, lmeans, lstds, out="z2"), loaded, col="z2",
-                                    out="score_loaded")
+    saved = mdl.predict_logistic(feat.apply_standardizer(test, means, stds, out="z_saved"), model, col="z_saved",
+                                 out="score_saved")
+    reloaded = mdl.predict_logistic(feat.apply_standardizer(saved, lmeans, lstds, out="z_loaded"), loaded,
+                                    col="z_loaded", out="score_loaded")
     return reloaded.select("image_id", "score_saved", "score_loaded")
 
 
