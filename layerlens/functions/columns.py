@@ -57,7 +57,7 @@ def age_band_id(c: str | Column, width: int = BAND_WIDTH, count: int = BAND_COUN
 def age_band(c: str | Column, width: int = BAND_WIDTH, count: int = BAND_COUNT) -> Column:
     """Label of the right-closed band holding the value, e.g. '(40, 50]'."""
     b = age_band_id(c, width, count)
-    return F.format_string("(%d, %d]", (b - 1) * width, b * width)
+    return F.when(b.isNotNull(), F.format_string("(%d, %d]", (b - 1) * width, b * width))
 
 
 def is_missing(c: str | Column, is_floating: bool) -> Column:

@@ -14,7 +14,9 @@ from layerlens.operators import distributions as dist
 from layerlens.operators import labels as lab
 from layerlens.operators.profiling import describe_numeric as _describe
 from layerlens.operators.profiling import schema_profile as _schema_profile
+from layerlens.plans import lake as lake_sql
 from layerlens.plans.lake import diamond, gold, silver
+from layerlens.presets import FINDINGS
 from layerlens.session import run_dir
 from layerlens.sources.lake import write_layer
 
@@ -187,3 +189,152 @@ def exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ----------------------------
+# Each constant states the expected result of the job of the same name; tests compare
+# the job's rows with it.
+
+_SILVER = lake_sql.SILVER_ROWS_SQL
+_FINDINGS_LIST = ", ".join(f"('{f}')" for f in FINDINGS)
+
+COHORT_ROWS_SQL = f"""
+SELECT * FROM ({_SILVER}) WHERE age < 100 AND gender IN ('Male', 'Female')
+"""
+
+BELOW_100_ROWS_SQL = f"SELECT * FROM ({_SILVER}) WHERE age < 100"
+
+
+def _describe_sql() -> str:
+    parts = []
+    for c in ("follow_up", "age", "width", "height", "spacing_x", "spacing_y"):
+        x = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean, stddev_samp(v) AS std, "
+            f"min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, "
+            f"quantile_cont(v, 0.75) AS q75, max(v) AS max "
+            f"FROM (SELECT CASE WHEN NOT isnan({x}) THEN {x} END AS v FROM ({_SILVER}))")
+    return "\nUNION ALL ".join(parts)
+
+
+NUMERIC_SUMMARY_SQL = _describe_sql()
+
+AGE_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT CAST(age AS DOUBLE) AS x FROM ({BELOW_100_ROWS_SQL}) WHERE age IS NOT NULL),
+r AS (SELECT CASE WHEN max(x) > min(x) THEN min(x) ELSE min(x) - 0.5 END AS lo,
+             CASE WHEN max(x) > min(x) THEN max(x) ELSE max(x) + 0.5 END AS hi FROM v),
+e AS (SELECT CAST(b AS INTEGER) AS bin, lo + b * ((hi - lo) / 30.0) AS s, lo + (b + 1) * ((hi - lo) / 30.0) AS t
+      FROM r, range(30) AS g(b))
+SELECT bin, s AS bin_start, t AS bin_end,
+       CAST((SELECT count(*) FROM v WHERE x >= e.s AND (x < e.t OR e.bin = 29)) AS BIGINT) AS n
+FROM e
+"""
+
+BAND_COUNTS_SQL = f"""
+WITH b AS (SELECT CAST(ceil(age / 10.0) AS INTEGER) AS band_id FROM ({COHORT_ROWS_SQL}) WHERE age > 0 AND age <= 100)
+SELECT CAST(g.i AS INTEGER) AS band_id,
+       '(' || CAST((g.i - 1) * 10 AS VARCHAR) || ', ' || CAST(g.i * 10 AS VARCHAR) || ']' AS band,
+       CAST((SELECT count(*) FROM b WHERE b.band_id = g.i) AS BIGINT) AS n
+FROM range(1, 11) AS g(i)
+"""
+
+VIEW_POSITION_COUNTS_SQL = f"""
+SELECT view_position, CAST(count(*) AS BIGINT) AS n FROM ({COHORT_ROWS_SQL})
+WHERE view_position IS NOT NULL GROUP BY view_position
+"""
+
+LABEL_FREQUENCY_SQL = f"""
+SELECT label, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest(string_split(findings, '|')) AS label FROM ({COHORT_ROWS_SQL}) WHERE findings IS NOT NULL)
+GROUP BY label
+"""
+
+FINDINGS_BY_GENDER_SQL = f"""
+SELECT f.label, r.gender, CAST(count(*) AS BIGINT) AS n
+FROM ({BELOW_100_ROWS_SQL}) r JOIN (VALUES {_FINDINGS_LIST}) f(label) ON contains(r.findings, f.label)
+WHERE r.gender IS NOT NULL
+GROUP BY f.label, r.gender
+"""
+
+NO_FINDING_BY_GENDER_SQL = f"""
+SELECT gender, CAST(count(*) AS BIGINT) AS n FROM ({BELOW_100_ROWS_SQL})
+WHERE gender IS NOT NULL AND contains(findings, 'No Finding') GROUP BY gender
+"""
+
+AGE_BOX_SQL = f"""
+WITH v AS (SELECT gender, CAST(age AS DOUBLE) AS x FROM ({COHORT_ROWS_SQL}) WHERE age IS NOT NULL),
+q AS (SELECT gender, CAST(count(x) AS BIGINT) AS n, min(x) AS mn, max(x) AS mx,
+             quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY gender)
+SELECT q.gender, n, mn AS min,
+       (SELECT min(x) FROM v WHERE v.gender = q.gender AND x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       q1, median, q3,
+       (SELECT max(x) FROM v WHERE v.gender = q.gender AND x <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       mx AS max
+FROM q
+"""
+
+AGE_DENSITY_SQL = f"""
+WITH v AS (SELECT gender, CAST(age AS DOUBLE) AS x FROM ({COHORT_ROWS_SQL}) WHERE age IS NOT NULL),
+s AS (SELECT gender, count(x) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM v GROUP BY gender
+      HAVING count(x) >= 2 AND stddev_samp(x) > 0),
+b AS (SELECT gender, n, sd * pow(CAST(n AS DOUBLE), -0.2) AS bw, lo, hi FROM s),
+g AS (SELECT gender, n, bw, CAST(p AS INTEGER) AS point,
+             (lo - 2 * bw) + p * ((hi - lo + 4 * bw) / 99.0) AS a FROM b, range(100) AS r(p))
+SELECT g.gender, g.point, g.a AS age,
+       sum(exp(-0.5 * pow((g.a - v.x) / g.bw, 2))) / (g.n * g.bw * sqrt(2 * pi())) AS density
+FROM g JOIN v ON v.gender = g.gender
+GROUP BY g.gender, g.point, g.a, g.n, g.bw
+"""
+
+TOP_LABELS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER) AS rank, label, n
+FROM ({LABEL_FREQUENCY_SQL}) ORDER BY n DESC, label LIMIT 10
+"""
+
+TOP_LABEL_SHARE_SQL = f"""
+SELECT rank, label, n, CAST(n AS DOUBLE) / sum(n) OVER () AS share FROM ({TOP_LABELS_SQL})
+"""
+
+FINDING_RANK_SQL = f"""
+SELECT label, CAST(sum(n) AS BIGINT) AS total,
+       CAST(row_number() OVER (ORDER BY sum(n) DESC, label) AS INTEGER) AS rank
+FROM ({FINDINGS_BY_GENDER_SQL}) GROUP BY label
+"""
+
+LABEL_FLAGS_SQL = "SELECT image_id, " + ", ".join(
+    f"CAST(coalesce(contains(findings, '{f}'), false) AS INTEGER) AS {f}" for f in FINDINGS
+) + f", CAST(coalesce(contains(findings, 'No Finding'), false) AS INTEGER) AS No_Finding FROM ({_SILVER})"
+
+FINDING_TOKENS_SQL = f"""
+SELECT image_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS position, unnest(t) AS label
+FROM (SELECT image_id, string_split(findings, '|') AS t FROM ({_SILVER}) WHERE findings IS NOT NULL)
+"""
+
+VOCABULARY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS label_id, label
+FROM (SELECT DISTINCT unnest(string_split(findings, '|')) AS label FROM ({lake_sql.GOLD_ROWS_SQL})
+      WHERE findings IS NOT NULL)
+WHERE label <> 'No Finding'
+"""
+
+MULTI_HOT_SQL = f"""
+WITH v AS (SELECT list(label ORDER BY label_id) AS vocab FROM ({VOCABULARY_SQL})),
+r AS (SELECT image_id, list_filter(string_split(findings, '|'), lambda x: x <> 'No Finding') AS labels
+      FROM ({lake_sql.GOLD_ROWS_SQL}) WHERE findings IS NOT NULL)
+SELECT image_id, labels, list_transform(vocab, lambda t: CAST(list_contains(labels, t) AS INTEGER)) AS target FROM r, v
+"""
+
+LABEL_CORRELATION_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, list_distinct(string_split(findings, '|')) AS t
+           FROM ({COHORT_ROWS_SQL}) WHERE findings IS NOT NULL),
+tok AS (SELECT rid, unnest(t) AS label FROM r),
+n AS (SELECT count(*) AS total FROM r),
+s AS (SELECT label, count(*) AS na FROM tok GROUP BY label),
+p AS (SELECT a.label AS la, b.label AS lb, count(*) AS nab FROM tok a JOIN tok b ON a.rid = b.rid GROUP BY 1, 2)
+SELECT a.label AS label_a, b.label AS label_b,
+       CASE WHEN a.na * (n.total - a.na) * b.na * (n.total - b.na) > 0
+            THEN (CAST(n.total AS DOUBLE) * coalesce(p.nab, 0) - CAST(a.na AS DOUBLE) * b.na)
+                 / sqrt(CAST(a.na AS DOUBLE) * (n.total - a.na) * b.na * (n.total - b.na)) END AS corr
+FROM s a CROSS JOIN s b CROSS JOIN n LEFT JOIN p ON p.la = a.label AND p.lb = b.label
+"""

@@ -93,3 +93,141 @@ def sigmoid_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("cells.raw").alias("raw_outputs"),
         F.transform("cells.raw", lambda x: sigmoid(x)).alias("probabilities"),
     )
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ----------------------------
+# Each constant states the expected result of the job of the same name; tests compare
+# the job's rows with it. SCORED_CELLS_SQL is the shared input: distinct non-NULL
+# scores of images that have a findings list, with the 0/1 truth.
+
+SCORED_CELLS_SQL = """
+WITH c AS (SELECT DISTINCT run_id, image_id, label, score FROM finding_scores WHERE score IS NOT NULL),
+k AS (SELECT DISTINCT image_id, unnest(string_split(findings, '|')) AS token
+      FROM xray_entries WHERE findings IS NOT NULL),
+i AS (SELECT DISTINCT image_id FROM xray_entries WHERE findings IS NOT NULL)
+SELECT c.run_id, c.image_id, c.label, c.score,
+       CASE WHEN EXISTS (SELECT 1 FROM k WHERE k.image_id = c.image_id AND k.token = c.label) THEN 1 ELSE 0 END AS truth
+FROM c JOIN i ON c.image_id = i.image_id
+"""
+
+STRICT_PREDICTIONS_SQL = """
+SELECT DISTINCT run_id, image_id, label, score, CAST(score > 0.5 AS INTEGER) AS pred FROM finding_scores
+"""
+
+TOP_FINDING_SQL = """
+WITH g AS (SELECT DISTINCT run_id, image_id FROM finding_scores),
+b AS (SELECT run_id, image_id, label, score,
+             row_number() OVER (PARTITION BY run_id, image_id ORDER BY score DESC, label) AS r
+      FROM finding_scores WHERE score IS NOT NULL)
+SELECT g.run_id, g.image_id, b.label AS top_label, b.score AS top_score
+FROM g LEFT JOIN b ON b.run_id = g.run_id AND b.image_id = g.image_id AND b.r = 1
+"""
+
+DECODED_LABELS_SQL = f"""
+SELECT run_id, image_id,
+       coalesce(string_agg(label, ', ' ORDER BY label) FILTER (WHERE truth = 1), '') AS true_labels,
+       coalesce(string_agg(label, ', ' ORDER BY label) FILTER (WHERE score > 0.5), '') AS predicted_labels
+FROM ({SCORED_CELLS_SQL}) GROUP BY run_id, image_id
+"""
+
+_PNEUMONIA_COUNTS = f"""
+SELECT run_id,
+       count(*) FILTER (WHERE truth = 1 AND score > 0.2) AS tp, count(*) FILTER (WHERE truth = 0 AND score > 0.2) AS fp,
+       count(*) FILTER (WHERE truth = 1 AND score <= 0.2) AS fn, count(*) FILTER (WHERE truth = 0 AND score <= 0.2) AS tn
+FROM ({SCORED_CELLS_SQL}) WHERE label = 'Pneumonia' GROUP BY run_id
+"""
+
+PNEUMONIA_CONFUSION_SQL = f"""
+SELECT run_id, a AS actual, p AS predicted,
+       CAST(CASE WHEN a = 0 AND p = 0 THEN tn WHEN a = 0 THEN fp WHEN p = 0 THEN fn ELSE tp END AS BIGINT) AS n
+FROM ({_PNEUMONIA_COUNTS}), (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(a, p)
+"""
+
+
+def _div(a: str, b: str) -> str:
+    return f"coalesce(CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0), 0.0)"
+
+
+PNEUMONIA_REPORT_SQL = f"""
+WITH c AS ({_PNEUMONIA_COUNTS}),
+m AS (SELECT run_id, tp + fp + fn + tn AS total,
+             {_div('tn', 'tn + fn')} AS p0, {_div('tn', 'tn + fp')} AS r0, {_div('2 * tn', '2 * tn + fn + fp')} AS f0,
+             tn + fp AS s0,
+             {_div('tp', 'tp + fp')} AS p1, {_div('tp', 'tp + fn')} AS r1, {_div('2 * tp', '2 * tp + fp + fn')} AS f1,
+             tp + fn AS s1, tp + tn AS correct
+      FROM c)
+SELECT run_id, '0' AS row_name, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM m
+UNION ALL SELECT run_id, '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM m
+UNION ALL SELECT run_id, 'accuracy', NULL, NULL, {_div('correct', 'total')}, CAST(total AS BIGINT) FROM m
+UNION ALL SELECT run_id, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(total AS BIGINT) FROM m
+UNION ALL SELECT run_id, 'weighted avg', {_div('p0 * s0 + p1 * s1', 'total')}, {_div('r0 * s0 + r1 * s1', 'total')},
+                 {_div('f0 * s0 + f1 * s1', 'total')}, CAST(total AS BIGINT) FROM m
+"""
+
+_SCORE_STEPS = """
+SELECT {g}, score, count(*) FILTER (WHERE truth = 1) AS pos, count(*) FILTER (WHERE truth = 0) AS neg
+FROM ({cells}) {where} GROUP BY {g}, score
+"""
+
+PNEUMONIA_ROC_SQL = f"""
+WITH s AS ({_SCORE_STEPS.format(g='run_id', cells=SCORED_CELLS_SQL, where="WHERE label = 'Pneumonia'")}),
+c AS (SELECT run_id, score, row_number() OVER w AS point, sum(pos) OVER w AS cp, sum(neg) OVER w AS cn,
+             sum(pos) OVER (PARTITION BY run_id) AS P, sum(neg) OVER (PARTITION BY run_id) AS N
+      FROM s WINDOW w AS (PARTITION BY run_id ORDER BY score DESC ROWS UNBOUNDED PRECEDING))
+SELECT run_id, CAST(point AS INTEGER) AS point, score AS threshold, cn / N AS fpr, cp / P AS tpr
+FROM c WHERE P > 0 AND N > 0
+UNION ALL
+SELECT DISTINCT run_id, 0, CAST(NULL AS DOUBLE), 0.0, 0.0 FROM c WHERE P > 0 AND N > 0
+"""
+
+_AUC = """
+WITH s AS ({steps}),
+c AS (SELECT *, sum(pos) OVER (PARTITION BY {g} ORDER BY score DESC ROWS UNBOUNDED PRECEDING) - pos AS above FROM s)
+SELECT {g}, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(neg) > 0 THEN sum(neg * (above + pos / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+FROM c GROUP BY {g} HAVING sum(pos) > 0 {having}
+"""
+
+PNEUMONIA_AUC_SQL = _AUC.format(
+    steps=_SCORE_STEPS.format(g="run_id", cells=SCORED_CELLS_SQL, where="WHERE label = 'Pneumonia'"),
+    g="run_id", having="AND sum(neg) > 0")
+
+PER_LABEL_AUC_SQL = _AUC.format(
+    steps=_SCORE_STEPS.format(g="run_id, label", cells=SCORED_CELLS_SQL, where=""), g="run_id, label", having="")
+
+_CELL_COUNTS = """
+SELECT {g}, count(*) FILTER (WHERE truth = 1 AND score > 0.5) AS tp, count(*) FILTER (WHERE truth = 0 AND score > 0.5) AS fp,
+       count(*) FILTER (WHERE truth = 1 AND score <= 0.5) AS fn, count(*) FILTER (WHERE truth = 0 AND score <= 0.5) AS tn
+FROM ({cells}) GROUP BY {g}
+"""
+
+MICRO_CONFUSION_SQL = f"""
+SELECT run_id, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, CAST(tn AS BIGINT) AS tn
+FROM ({_CELL_COUNTS.format(g='run_id', cells=SCORED_CELLS_SQL)})
+"""
+
+MULTILABEL_REPORT_SQL = f"""
+WITH l AS ({_CELL_COUNTS.format(g='run_id, label', cells=SCORED_CELLS_SQL)}),
+lr AS (SELECT run_id, label AS row_name, {_div('tp', 'tp + fp')} AS precision, {_div('tp', 'tp + fn')} AS recall,
+              {_div('2 * tp', '2 * tp + fp + fn')} AS f1, tp + fn AS support FROM l),
+t AS (SELECT run_id, sum(tp) AS tp, sum(fp) AS fp, sum(fn) AS fn FROM l GROUP BY run_id),
+i AS ({_CELL_COUNTS.format(g='run_id, image_id', cells=SCORED_CELLS_SQL)})
+SELECT run_id, row_name, precision, recall, f1, CAST(support AS BIGINT) AS support FROM lr
+UNION ALL SELECT run_id, 'micro avg', {_div('tp', 'tp + fp')}, {_div('tp', 'tp + fn')}, {_div('2 * tp', '2 * tp + fp + fn')},
+                 CAST(tp + fn AS BIGINT) FROM t
+UNION ALL SELECT run_id, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT)
+          FROM lr GROUP BY run_id
+UNION ALL SELECT run_id, 'weighted avg', {_div('sum(precision * support)', 'sum(support)')},
+                 {_div('sum(recall * support)', 'sum(support)')}, {_div('sum(f1 * support)', 'sum(support)')},
+                 CAST(sum(support) AS BIGINT) FROM lr GROUP BY run_id
+UNION ALL SELECT i.run_id, 'samples avg', avg({_div('i.tp', 'i.tp + i.fp')}), avg({_div('i.tp', 'i.tp + i.fn')}),
+                 avg({_div('2 * i.tp', '2 * i.tp + i.fp + i.fn')}), CAST(any_value(t.tp + t.fn) AS BIGINT)
+          FROM i JOIN t ON t.run_id = i.run_id GROUP BY i.run_id
+"""
+
+CROSS_ENTROPY_SQL = f"""
+SELECT run_id, CAST(count(*) AS BIGINT) AS cells,
+       avg(-(truth * CASE WHEN score > 0 THEN greatest(ln(score), -100.0) ELSE -100.0 END
+             + (1 - truth) * CASE WHEN score < 1 THEN greatest(ln(1 - score), -100.0) ELSE -100.0 END)) AS loss
+FROM ({SCORED_CELLS_SQL}) GROUP BY run_id
+"""

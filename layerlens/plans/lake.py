@@ -157,3 +157,136 @@ def gold_with_band(spark: SparkSession, base_dir: str) -> DataFrame:
 def role_column_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The analyst's view of gold: findings and age band (from silver's raw age)."""
     return with_age_band(silver(spark, base_dir)).select("findings", "age_band")
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ----------------------------
+# Each constant states the expected result of the job of the same name; tests compare
+# the job's rows with it.
+
+SILVER_ROWS_SQL = """
+SELECT image_id, findings, follow_up, age, view_position, width, height, spacing_x, spacing_y,
+       CASE WHEN upper(gender_raw) IN ('M', 'MALE') THEN 'Male'
+            WHEN upper(gender_raw) IN ('F', 'FEMALE') THEN 'Female' END AS gender
+FROM xray_entries
+WHERE age BETWEEN 0 AND 100 AND gender_raw IS NOT NULL
+"""
+
+BRONZE_ROWS_SQL = "SELECT * FROM xray_entries"
+
+GOLD_ROWS_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+b AS (
+  SELECT min(CAST(age AS DOUBLE)) AS age_lo, max(CAST(age AS DOUBLE)) AS age_hi,
+         min(CAST(width AS DOUBLE)) AS width_lo, max(CAST(width AS DOUBLE)) AS width_hi,
+         min(CAST(height AS DOUBLE)) AS height_lo, max(CAST(height AS DOUBLE)) AS height_hi,
+         min(spacing_x) FILTER (WHERE NOT isnan(spacing_x)) AS sx_lo,
+         max(spacing_x) FILTER (WHERE NOT isnan(spacing_x)) AS sx_hi
+  FROM s)
+SELECT image_id, gender, view_position, findings,
+       CASE WHEN age_hi > age_lo THEN (CAST(age AS DOUBLE) - age_lo) / (age_hi - age_lo) END AS age,
+       CASE WHEN width_hi > width_lo THEN (CAST(width AS DOUBLE) - width_lo) / (width_hi - width_lo) END AS width,
+       CASE WHEN height_hi > height_lo THEN (CAST(height AS DOUBLE) - height_lo) / (height_hi - height_lo) END AS height,
+       CASE WHEN sx_hi > sx_lo AND NOT isnan(spacing_x) THEN (spacing_x - sx_lo) / (sx_hi - sx_lo) END AS spacing_x,
+       spacing_y
+FROM s, b
+"""
+
+DIAMOND_ROWS_SQL = f"""
+SELECT image_id, findings, follow_up, age, view_position, gender FROM ({SILVER_ROWS_SQL})
+"""
+
+DIAMOND_FROM_GOLD_ROWS_SQL = f"""
+SELECT image_id, gender, findings, age FROM ({GOLD_ROWS_SQL})
+"""
+
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS row_count FROM xray_entries
+UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM ({SILVER_ROWS_SQL})
+UNION ALL SELECT 'gold', CAST(count(*) AS BIGINT) FROM ({SILVER_ROWS_SQL})
+UNION ALL SELECT 'diamond', CAST(count(*) AS BIGINT) FROM ({SILVER_ROWS_SQL})
+"""
+
+SILVER_REJECTS_SQL = """
+SELECT image_id, age, gender_raw, reason, reason = 'gender_unrecognized' AS kept
+FROM (
+  SELECT image_id, age, gender_raw,
+         CASE WHEN age IS NULL THEN 'age_null'
+              WHEN age < 0 OR age > 100 THEN 'age_out_of_range'
+              WHEN gender_raw IS NULL THEN 'gender_null'
+              WHEN upper(gender_raw) NOT IN ('M', 'MALE', 'F', 'FEMALE') THEN 'gender_unrecognized' END AS reason
+  FROM xray_entries)
+WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_IMAGES_SQL = """
+WITH d AS (
+  SELECT image_id, count(*) AS copies
+  FROM xray_entries
+  GROUP BY image_id, findings, follow_up, patient_id, age, gender_raw, view_position,
+           width, height, spacing_x, spacing_y, junk)
+SELECT image_id, CAST(sum(copies) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_distinct,
+       count(*) > 1 AS conflicting
+FROM d GROUP BY image_id HAVING sum(copies) > 1
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT * FROM ({SILVER_ROWS_SQL})
+ORDER BY image_id, findings NULLS LAST, follow_up NULLS LAST, age NULLS LAST, view_position NULLS LAST,
+         width NULLS LAST, height NULLS LAST, spacing_x NULLS LAST, spacing_y NULLS LAST, gender NULLS LAST
+LIMIT 5
+"""
+
+BRONZE_PREVIEW_SQL = """
+SELECT * FROM xray_entries
+ORDER BY image_id, findings NULLS LAST, follow_up NULLS LAST, patient_id NULLS LAST, age NULLS LAST,
+         gender_raw NULLS LAST, view_position NULLS LAST, width NULLS LAST, height NULLS LAST,
+         spacing_x NULLS LAST, spacing_y NULLS LAST, junk NULLS LAST
+LIMIT 5
+"""
+
+ACCESS_MATRIX_SQL = """
+WITH g AS (
+  SELECT user_name, CASE WHEN role IN ('engineer', 'scientist', 'analyst') THEN role END AS role
+  FROM access_grants),
+l AS (SELECT * FROM (VALUES ('bronze'), ('silver'), ('gold')) t(layer)),
+a AS (
+  SELECT user_name, layer, role,
+         coalesce((layer = 'bronze' AND role IN ('engineer', 'scientist'))
+               OR (layer = 'silver' AND role = 'scientist')
+               OR (layer = 'gold' AND role IN ('analyst', 'scientist')), false) AS allowed
+  FROM g, l)
+SELECT user_name, layer, role, allowed,
+       CASE WHEN allowed AND layer = 'gold' AND role = 'analyst' THEN 'restricted'
+            WHEN allowed THEN 'all' END AS scope
+FROM a
+"""
+
+ANALYST_VIEW_SQL = f"""
+SELECT findings,
+       CASE WHEN age > 0 AND age <= 100
+            THEN '(' || CAST((CAST(ceil(age / 10.0) AS BIGINT) - 1) * 10 AS VARCHAR) || ', '
+                 || CAST(CAST(ceil(age / 10.0) AS BIGINT) * 10 AS VARCHAR) || ']' END AS age_band
+FROM ({SILVER_ROWS_SQL})
+"""
+
+
+def _column_stats_sql(kind: str) -> str:
+    from layerlens.presets import RAW_COLUMNS
+
+    parts = []
+    for i, (name, typ) in enumerate(RAW_COLUMNS, start=1):
+        present = f"{name} IS NOT NULL" + (f" AND NOT isnan({name})" if typ == "double" else "")
+        if kind == "profile":
+            parts.append(
+                f"SELECT CAST({i} AS INTEGER) AS position, '{name}' AS column_name, '{typ}' AS data_type, "
+                f"CAST(count(*) FILTER (WHERE {present}) AS BIGINT) AS non_null, CAST(count(*) AS BIGINT) AS rows "
+                f"FROM xray_entries")
+        else:
+            parts.append(
+                f"SELECT '{name}' AS column_name, CAST(count(*) FILTER (WHERE NOT ({present})) AS BIGINT) AS missing "
+                f"FROM xray_entries")
+    return "\nUNION ALL ".join(parts)
+
+
+SCHEMA_PROFILE_SQL = _column_stats_sql("profile")
+NULL_COUNTS_SQL = _column_stats_sql("missing")
