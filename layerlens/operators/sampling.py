@@ -45,7 +45,17 @@ def with_key(df: DataFrame, seed: int, salt: str, name: str = "__key") -> DataFr
     return df.withColumn(name, seeded_hash(seed, salt, [ROW_ID]))
 
 
-def sample_exact(df: DataFrame, n: int, seed: int = SEED, salt: str = "sample", small_limit: int = 1_000_000) -> DataFrame:
+def identified(df: DataFrame, unique_by: Sequence[str] | None = None) -> DataFrame:
+    """``df`` with a row identity: the given unique key, or numbered copies otherwise."""
+    if ROW_ID in df.columns:
+        return df
+    if unique_by:
+        return df.withColumn(ROW_ID, F.concat_ws("\u001f", *[F.col(c).cast("string") for c in unique_by]))
+    return number_copies(df)
+
+
+def sample_exact(df: DataFrame, n: int, seed: int = SEED, salt: str = "sample", small_limit: int = 1_000_000,
+                 unique_by: Sequence[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows drawn uniformly without replacement.
 
     Rows are ordered by a seeded key and the first ``n`` kept. For ``n`` up to
@@ -58,24 +68,26 @@ def sample_exact(df: DataFrame, n: int, seed: int = SEED, salt: str = "sample",
     return hash_positions(keyed, "__key", tiebreak=[ROW_ID], name="__pos").where(F.col("__pos") < n).drop("__key", "__pos")
 
 
-def shuffle_rows(df: DataFrame, seed: int = SEED, salt: str = "shuffle") -> DataFrame:
+def shuffle_rows(df: DataFrame, seed: int = SEED, salt: str = "shuffle",
+                 unique_by: Sequence[str] | None = None) -> DataFrame:
     """A random permutation: every row gets a distinct 0-based ``position``."""
-    keyed = with_key(df if ROW_ID in df.columns else number_copies(df), seed, salt)
+    keyed = with_key(identified(df, unique_by), seed, salt)
     return hash_positions(keyed, "__key", tiebreak=[ROW_ID]).drop("__key")
 
 
 def train_test_split(df: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED,
-                     salt: str = "split") -> DataFrame:
+                     salt: str = "split", unique_by: Sequence[str] | None = None) -> DataFrame:
     """Label exactly ceil(test_fraction · n) random rows 'test' and the rest 'train'."""
-    shuffled = shuffle_rows(df, seed, salt)
+    shuffled = shuffle_rows(df, seed, salt, unique_by)
     n = shuffled.select(F.count(F.lit(1))).scalar()
     n_test = F.ceil(n * F.lit(float(test_fraction)) - F.lit(1e-9))
     return shuffled.withColumn("split", F.when(F.col("position") < n_test, "test").otherwise("train")).drop("position")
 
 
-def stratified_folds(df: DataFrame, label: str, k: int = FOLDS, seed: int = SEED, salt: str = "folds") -> DataFrame:
+def stratified_folds(df: DataFrame, label: str, k: int = FOLDS, seed: int = SEED, salt: str = "folds",
+                     unique_by: Sequence[str] | None = None) -> DataFrame:
     """Fold ids 0..k-1 dealt round-robin over a random order within each class."""
-    keyed = with_key(df if ROW_ID in df.columns else number_copies(df), seed, salt)
+    keyed = with_key(identified(df, unique_by), seed, salt)
     ranked = hash_positions(keyed, "__key", partition_cols=[label], tiebreak=[ROW_ID], name="__pos")
     return ranked.withColumn("fold", (F.col("__pos") % k).cast("int")).drop("__key", "__pos")
 

@@ -25,7 +25,7 @@ from layerlens.presets import (
     BINARY_CUT, FEATURE_DIM, FOLDS, MULTILABEL_SAMPLE, NEGATIVES_PER_POSITIVE, POSITIVE_LABEL,
     POSITIVE_WEIGHT, SEED, TEST_FRACTION,
 )
-from layerlens.session import ensure_checkpoint_dir, run_dir
+from layerlens.session import cut_lineage, run_dir
 from layerlens.sources.lake import write_layer
 from layerlens.sources.tables import read_table
 
@@ -210,14 +210,12 @@ def f1_positive(scored: DataFrame, cut: float = 0.5) -> float:
 
 def cross_validate(train: DataFrame, seed: int = SEED, models=MODEL_NAMES, k: int = FOLDS) -> list[tuple[str, int, float]]:
     """F1 per (model, fold); each fold's training rows are oversampled, its held-out rows never."""
-    ensure_checkpoint_dir(train.sparkSession)
-    folds = smp.stratified_folds(train, LABEL, k, seed).select("image_id", LABEL, "features", "fold")
-    folds = folds.checkpoint()
+    folds = cut_lineage(smp.stratified_folds(train, LABEL, k, seed).select("image_id", LABEL, "features", "fold"))
 
     def one_fold(f):
         fit_rows = folds.where(F.col("fold") != f).drop("fold")
         held = folds.where(F.col("fold") == f).drop("fold")
-        resampled = feat.smote_oversample(fit_rows, LABEL, seed=seed).select("image_id", LABEL, "features").checkpoint()
+        resampled = cut_lineage(feat.smote_oversample(fit_rows, LABEL, seed=seed).select("image_id", LABEL, "features"))
         _, (ztrain, zheld) = _standardized(resampled, held)
         return ztrain, zheld
 
@@ -297,8 +295,7 @@ def pneumonia_model_training(spark: SparkSession, base_dir: str, seed: int = SEE
     train, test = _train_test(prepared)
     cv = spark.createDataFrame(cross_validate(train, seed), "model string, fold int, f1 double")
     cv.write.mode("overwrite").parquet(out + "/cross_validation")
-    ensure_checkpoint_dir(spark)
-    resampled = feat.smote_oversample(train, LABEL, seed=seed).select("image_id", LABEL, "features").checkpoint()
+    resampled = cut_lineage(feat.smote_oversample(train, LABEL, seed=seed).select("image_id", LABEL, "features"))
     (means, stds), (ztrain, ztest) = _standardized(resampled, test)
     model = fit_weighted_logistic(ztrain)
     save_logistic(spark, f"{out}/models/{model_file_name('Logistic Regression')}", model, means, stds)
@@ -313,12 +310,17 @@ def pneumonia_model_training(spark: SparkSession, base_dir: str, seed: int = SEE
 
 
 def image_targets(g: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Per image: the union of its gold rows' multi-hot targets."""
-    hot = lab.multi_hot(g, vocab)
-    return hot.groupBy("image_id").agg(F.array_agg("target").alias("ts")).select(
-        "image_id",
-        F.transform(F.col("ts")[0], lambda _, i: F.array_max(F.transform("ts", lambda t: t[i]))).alias("target"),
-    )
+    """Per image: a 0/1 target in vocabulary order, 1 when any of its gold rows has the label.
+
+    Distinct label lists are collected per image (identical lists collapse in the
+    partial aggregate, so a heavily copied image stays small), then compared once
+    with the vocabulary.
+    """
+    per_image = lab.label_lists(g).groupBy("image_id").agg(
+        F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels"))
+    with_vocab = per_image.withColumn("__vocab", lab.vocabulary_array(vocab))
+    target = F.transform("__vocab", lambda e: F.array_contains(F.col("labels"), e["label"]).cast("int"))
+    return with_vocab.select("image_id", target.alias("target"))
 
 
 def train_head(spark: SparkSession, g: DataFrame, vocab: DataFrame, usable: DataFrame, n: int = MULTILABEL_SAMPLE,
@@ -326,13 +328,11 @@ def train_head(spark: SparkSession, g: DataFrame, vocab: DataFrame, usable: Data
     """Sample images with targets, fit one logistic output per label; return (head, positives)."""
     targets = image_targets(g, vocab)
     rows = usable.join(targets, "image_id")
-    sample = smp.sample_exact(rows, n, seed).select("image_id", "features", "target")
-    ensure_checkpoint_dir(spark)
-    sample = sample.checkpoint()
+    sample = cut_lineage(smp.sample_exact(rows, n, seed, unique_by=["image_id"]).select("image_id", "features", "target"))
     labels = [r["label"] for r in vocab.orderBy("label_id").collect()]
     m = sample.count()
     model = mdl.fit_logistic(sample, "features", "target", FEATURE_DIM, n_labels=len(labels),
-                             data_weight=1.0 / max(m, 1), l2=l2)
+                             data_weight=1.0 / max(m, 1), l2=l2, tol=1e-7)
     pos = sample.select(F.posexplode("target").alias("i", "t")).groupBy("i").agg(F.sum("t").alias("p")).collect()
     positives = {r["i"]: int(r["p"]) for r in pos}
     return model, labels, positives, sample
@@ -377,7 +377,7 @@ def multilabel_training_job(spark: SparkSession, base_dir: str, seed: int = SEED
     vocab = write_layer(lab.label_vocabulary(g), out + "/vocabulary")
     usable = feat.usable_features(read_table(spark, base_dir, "image_features"))
     with_gold = usable.join(g.select("image_id").distinct(), "image_id")
-    split = smp.train_test_split(with_gold, TEST_FRACTION, seed, salt="head_split")
+    split = smp.train_test_split(with_gold, TEST_FRACTION, seed, salt="head_split", unique_by=["image_id"])
     split = write_layer(split.select("image_id", "features", "split"), out + "/split")
     train = split.where(F.col("split") == "train").drop("split")
     held = split.where(F.col("split") == "test").drop("split")

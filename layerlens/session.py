@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session setting that names the root folder of written layers and job outputs.
 LAKE_ROOT_CONF = "spark.layerlens.lakeRoot"
@@ -39,6 +39,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and return a frame reading it.
+
+    The rows are cached while the checkpoint is written, so the plan runs once; later
+    stages (and retries after a lost executor) read the checkpoint files instead of
+    recomputing the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/layerlens/{job}-{uuid.uuid4().hex[:12]}"
