@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerlens.functions.columns import age_band, age_band_id, finite_double
+from layerlens.operators.ranking import exact_quantiles
 from layerlens.presets import BAND_COUNT, BAND_WIDTH, COHORT_AGE_LIMIT, GENDERS
 
 
@@ -87,21 +88,17 @@ def with_age_band(df: DataFrame, column: str = "age") -> DataFrame:
 def group_box_stats(df: DataFrame, group: str = "gender", column: str = "age") -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR, and extremes per group.
 
-    The per-group quartiles form a table with one row per group value; it is joined
+    Quartiles come from distributed ranks of distinct values (no task holds a whole
+    group). The per-group quartiles form a table with one row per group value; it is joined
     back (broadcast: one row per group of a categorical column) to find the furthest
     values inside the whisker limits.
     """
     x = finite_double(column)
     vals = df.select(F.col(group), x.alias("x")).where(F.col("x").isNotNull() & F.col(group).isNotNull())
-    stats = vals.groupBy(group).agg(
-        F.count("x").alias("n"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"),
-    ).select(
-        group, "n", "min", "max",
-        F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
-    )
+    extremes = vals.groupBy(group).agg(F.min("x").alias("min"), F.max("x").alias("max"))
+    quartiles = exact_quantiles(vals, "x", [0.25, 0.5, 0.75], [group]).select(
+        group, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    stats = quartiles.join(extremes, group)
     limits = stats.select(
         group,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_lim"),

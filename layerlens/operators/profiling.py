@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerlens.functions.columns import finite_double, is_missing
+from layerlens.operators.ranking import exact_quantiles
 
 NUMERIC_SILVER_COLUMNS = ("follow_up", "age", "width", "height", "spacing_x", "spacing_y")
 
@@ -64,34 +65,37 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_SILVER_COLU
     """Count, mean, sample deviation, extremes and quartiles per numeric column.
 
     NULL and NaN are left out. With ``exact`` the quartiles interpolate linearly at
-    position p·(n-1) (Spark's ``percentile``, which keeps one count per distinct
-    value). Otherwise ``percentile_approx`` returns actual values whose rank is within
-    n/accuracy of the target, with memory bounded by ``accuracy``.
+    position p·(n-1), computed from distinct-value counts and distributed ranks, so
+    no task holds all of a column's values. Otherwise ``percentile_approx`` returns
+    actual values whose rank is within n/accuracy of the target, with memory bounded
+    by ``accuracy``.
     """
     probs = [0.25, 0.5, 0.75]
     aggs = []
     for c in columns:
         x = finite_double(c)
-        if exact:
-            qs = F.percentile(x, F.array(*[F.lit(p) for p in probs]))
-        else:
-            qs = F.percentile_approx(x, probs, accuracy)
         aggs += [
             F.count(x).alias(f"{c}__n"),
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            qs.alias(f"{c}__qs"),
             F.max(x).alias(f"{c}__max"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(x, probs, accuracy).alias(f"{c}__qs"))
     one = df.agg(*aggs)
     for c in columns:
-        one = one.withColumns(
-            {
-                f"{c}__std": F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__std")),
-                f"{c}__q25": F.col(f"{c}__qs")[0].cast("double"),
-                f"{c}__q50": F.col(f"{c}__qs")[1].cast("double"),
-                f"{c}__q75": F.col(f"{c}__qs")[2].cast("double"),
-            }
-        )
-    return _stack(one, columns, ["n", "mean", "std", "min", "q25", "q50", "q75", "max"])
+        one = one.withColumn(f"{c}__std", F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__std")))
+        if not exact:
+            one = one.withColumns({f"{c}__q{k}": F.col(f"{c}__qs")[i].cast("double")
+                                   for i, k in enumerate(("25", "50", "75"))})
+    if not exact:
+        return _stack(one, columns, ["n", "mean", "std", "min", "q25", "q50", "q75", "max"])
+    stats = _stack(one, columns, ["n", "mean", "std", "min", "max"])
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), finite_double(c).alias("x")) for c in columns])).alias("v")
+    ).select("v.column_name", "v.x").where(F.col("x").isNotNull())
+    qs = exact_quantiles(long, "x", probs, ["column_name"]).select(
+        "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+    return stats.join(qs, "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")

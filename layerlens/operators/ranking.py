@@ -68,3 +68,41 @@ def running_sums(df: DataFrame, partition_cols: Sequence[str], order_col: str, v
     out = b.join(offsets, [*part, "__bucket"])
     out = out.withColumns({f"{prefix}{v}": F.col(f"__o_{v}") + F.sum(v).over(w_in) for v in value_cols})
     return out.drop("__bucket", *[f"__o_{v}" for v in value_cols])
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (),
+                    prefix: str = "q") -> DataFrame:
+    """Exact linearly interpolated quantiles (position p·(n-1) in sorted values) per group.
+
+    Values are counted per distinct value (partial aggregation), ranked with
+    distributed running sums, and each quantile is read from the one or two distinct
+    values whose rank range holds the target positions. No task holds all values of
+    a group. Output: the group columns, ``n`` and ``{prefix}0``, ``{prefix}1``, ...
+    ``value_col`` must be non-NULL, finite doubles.
+    """
+    part = list(group_cols)
+    counts = df.groupBy(*part, value_col).agg(F.count(F.lit(1)).alias("__c"))
+    ranked = running_sums(counts, part, value_col, ["__c"], descending=False, prefix="__cum")
+    if part:
+        sizes = counts.groupBy(*part).agg(F.sum("__c").alias("__n"))
+        ranked = ranked.join(sizes, part)
+    else:
+        ranked = ranked.withColumn("__n", counts.select(F.sum("__c")).scalar())
+    first = F.col("__cum__c") - F.col("__c")
+    aggs = [F.first("__n").alias("n")]
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("__n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        holds_lo = (first <= lo) & (lo < F.col("__cum__c"))
+        holds_hi = (first <= hi) & (hi < F.col("__cum__c"))
+        aggs += [
+            F.max(F.when(holds_lo, F.col(value_col))).alias(f"__lo{i}"),
+            F.max(F.when(holds_hi, F.col(value_col))).alias(f"__hi{i}"),
+            F.first(pos - lo).alias(f"__frac{i}"),
+        ]
+    per_group = ranked.groupBy(*part).agg(*aggs)
+    return per_group.select(
+        *part, "n",
+        *[(F.col(f"__lo{i}") + F.col(f"__frac{i}") * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(f"{prefix}{i}")
+          for i in range(len(probs))],
+    )

@@ -54,7 +54,7 @@ def identified(df: DataFrame, unique_by: Sequence[str] | None = None) -> DataFra
     return number_copies(df)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int = SEED, salt: str = "sample", small_limit: int = 1_000_000,
+def sample_exact(df: DataFrame, n: int, seed: int = SEED, salt: str = "sample", small_limit: int = 100_000,
                  unique_by: Sequence[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows drawn uniformly without replacement.
 
