@@ -38,16 +38,19 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     x = finite_double(column)
     vals = df.select(x.alias("x")).where(F.col("x").isNotNull())
     rng = vals.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
-    lo = F.when(rng["hi"] > rng["lo"], rng["lo"]).otherwise(rng["lo"] - 0.5)
-    hi = F.when(rng["hi"] > rng["lo"], rng["hi"]).otherwise(rng["hi"] + 0.5)
+    # The range subquery is bound to one column, so it runs once per frame that uses it.
+    raw_lo, raw_hi = F.col("__r.lo"), F.col("__r.hi")
+    lo = F.when(raw_hi > raw_lo, raw_lo).otherwise(raw_lo - 0.5)
+    hi = F.when(raw_hi > raw_lo, raw_hi).otherwise(raw_hi + 0.5)
     w = (hi - lo) / F.lit(float(bins))
+    vals = vals.withColumn("__r", rng)
     raw = F.floor((F.col("x") - lo) / w)
     b0 = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
     b1 = F.when((F.col("x") < lo + b0 * w) & (b0 > 0), b0 - 1).when(
         (F.col("x") >= lo + (b0 + 1) * w) & (b0 < bins - 1), b0 + 1
     ).otherwise(b0)
     counts = vals.select(b1.cast("int").alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).withColumn("__r", rng)
     return (
         grid.join(counts, "bin", "left")
         .select(

@@ -148,8 +148,8 @@ def label_correlation(df: DataFrame) -> DataFrame:
     a = ids.select(F.col("id").alias("id_a"), F.col("label").alias("label_a"), F.col("n").alias("n_a"))
     b = ids.select(F.col("id").alias("id_b"), F.col("label").alias("label_b"), F.col("n").alias("n_b"))
     grid = a.withColumn("id_b", F.explode(F.sequence(F.lit(0), n_labels - 1))).join(b, "id_b")
-    full = grid.join(pairs, ["label_a", "label_b"], "left").fillna(0, ["n_ab"])
-    N = n_total.cast("double")
+    full = grid.join(pairs, ["label_a", "label_b"], "left").fillna(0, ["n_ab"]).withColumn("__N", n_total)
+    N = F.col("__N").cast("double")
     na, nb, nab = (F.col(c).cast("double") for c in ("n_a", "n_b", "n_ab"))
     denom = F.sqrt(na * (N - na) * nb * (N - nb))
     corr = F.when(denom > 0, (N * nab - na * nb) / denom)

@@ -58,12 +58,14 @@ def minmax_scale(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFra
             *[F.max(finite_double(c)).alias(f"{c}_hi") for c in columns],
         )
     ).scalar()
+    # The subquery is bound to one column, so it is planned and run once.
+    with_bounds = df.withColumn("__bounds", bounds)
     scaled = {}
     for c in columns:
-        lo, hi = bounds[f"{c}_lo"], bounds[f"{c}_hi"]
+        lo, hi = F.col(f"__bounds.{c}_lo"), F.col(f"__bounds.{c}_hi")
         x = finite_double(c)
         scaled[c] = F.when(hi > lo, (x - lo) / (hi - lo))
-    return df.withColumns(scaled)
+    return with_bounds.withColumns(scaled).drop("__bounds")
 
 
 def build_gold(silver: DataFrame) -> DataFrame:

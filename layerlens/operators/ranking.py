@@ -51,7 +51,7 @@ def running_sums(df: DataFrame, partition_cols: Sequence[str], order_col: str, v
         b = df.join(stats, part)
     else:
         bounds = df.select(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
-        b = df.withColumns({"__lo": bounds["lo"], "__hi": bounds["hi"]})
+        b = df.withColumn("__b", bounds).withColumns({"__lo": F.col("__b.lo"), "__hi": F.col("__b.hi")}).drop("__b")
     raw = F.when(F.col("__hi") > F.col("__lo"),
                  F.floor((x - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * buckets)).otherwise(F.lit(0))
     bucket = F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))
