@@ -120,3 +120,36 @@ def duplicate_images(bronze: DataFrame) -> DataFrame:
         .withColumn("conflicting", F.col("n_distinct") > 1)
         .select("image_id", "n_rows", "n_distinct", "conflicting")
     )
+
+
+# Business column names of the published layers, by our column name: gold and diamond
+# were published under these names, with the two spacing names swapped as they were.
+BUSINESS_NAMES = {
+    "image_id": "index_da_imagem",
+    "findings": "patologia",
+    "age": "idades",
+    "gender": "genero",
+    "view_position": "angulo_de_vista",
+    "width": "largura_original",
+    "height": "altura_original",
+    "spacing_x": "espacamento_vertical",
+    "spacing_y": "espacamento_horizontal",
+}
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns; names missing from the frame are ignored, each on its own."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def drop_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Drop columns; names missing from the frame are ignored, each on its own."""
+    return df.drop(*names)
+
+
+def drop_columns_matching(df: DataFrame, pattern: str = r"^(Unnamed.*|_c\d+)$") -> DataFrame:
+    """Drop every column whose name matches ``pattern`` (by default unnamed CSV fields)."""
+    import re
+
+    rx = re.compile(pattern)
+    return df.drop(*[c for c in df.columns if rx.search(c)])

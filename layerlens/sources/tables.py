@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerlens.presets import RAW_COLUMNS
@@ -76,3 +79,31 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(base_dir)
+
+
+def read_image_folder(spark: SparkSession, folder: str, pattern: str = "*.png") -> DataFrame:
+    """List and read every image file below ``folder`` as (path, modification_time, length, content).
+
+    This is the shape of the image listing the image jobs take. ``path`` is made
+    relative to ``folder`` (for example ``images_001/00000001_000.png``).
+    """
+    root = folder.rstrip("/")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(root))
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1].lstrip("/")) + "/", "")
+    return files.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
+def read_export_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read CSV export files with a header against the explicit raw schema.
+
+    Returns (accepted rows, malformed lines with their file). No type inference: a
+    line whose fields do not fit the schema is kept aside instead of guessing types.
+    """
+    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("_malformed", T.StringType(), True)])
+    raw = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_malformed").option("enforceSchema", "true").csv(path)
+           .withColumn("file_name", F.input_file_name()))
+    good = raw.where(F.col("_malformed").isNull()).select(*[f.name for f in RAW_SCHEMA.fields])
+    bad = raw.where(F.col("_malformed").isNotNull()).select("file_name", F.col("_malformed").alias("line"))
+    return good, bad
