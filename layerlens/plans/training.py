@@ -20,6 +20,7 @@ from layerlens.operators import labels as lab
 from layerlens.operators import metrics as met
 from layerlens.operators import models as mdl
 from layerlens.operators import sampling as smp
+from layerlens.plans import lake as lake_sql
 from layerlens.plans.lake import gold
 from layerlens.presets import (
     BINARY_CUT, FEATURE_DIM, FOLDS, MULTILABEL_SAMPLE, NEGATIVES_PER_POSITIVE, POSITIVE_LABEL,
@@ -392,3 +393,19 @@ def multilabel_training_job(spark: SparkSession, base_dir: str, seed: int = SEED
     auc = met.roc_auc(cells, None, ("label",), require_negatives=False)
     return auc.select("label", "positives", "negatives", "auc")
 
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) ----------------------------
+# States the expected result of align_features_labels; tests compare the job with it.
+
+ALIGNED_FEATURES_SQL = f"""
+WITH u AS (
+  SELECT image_id, any_value(features) AS features FROM image_features
+  WHERE extractor = 'frozen_cnn_a' AND features IS NOT NULL AND len(features) = 64
+        AND NOT list_bool_or(list_transform(features, lambda v: isnan(v) OR isinf(v)))
+  GROUP BY image_id),
+g AS (
+  SELECT image_id, max(CAST(coalesce(contains(findings, 'Pneumonia'), false) AS INTEGER)) AS pneumonia
+  FROM ({lake_sql.GOLD_ROWS_SQL}) GROUP BY image_id)
+SELECT u.image_id, u.features, g.pneumonia FROM u JOIN g ON u.image_id = g.image_id
+"""
