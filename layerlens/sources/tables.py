@@ -97,7 +97,7 @@ def read_image_folder(spark: SparkSession, folder: str, pattern: str = "*.png")
 def read_export_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read CSV export files with a header against the explicit raw schema.
 
-    Returns (accepted rows, malformed lines with their file). No type inference: a
+    Returns (accepted rows, malformed lines with their file and parsed fields). No type inference: a
     line whose fields do not fit the schema is kept aside instead of guessing types.
     """
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("_malformed", T.StringType(), True)])
@@ -105,5 +105,8 @@ def read_export_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
            .option("columnNameOfCorruptRecord", "_malformed").option("enforceSchema", "true").csv(path)
            .withColumn("file_name", F.input_file_name()))
     good = raw.where(F.col("_malformed").isNull()).select(*[f.name for f in RAW_SCHEMA.fields])
-    bad = raw.where(F.col("_malformed").isNotNull()).select("file_name", F.col("_malformed").alias("line"))
+    # The CSV reader only checks the columns a query uses, so the malformed lines are
+    # selected together with every parsed field (as far as it could be read).
+    fields = [f.name for f in RAW_SCHEMA.fields]
+    bad = raw.where(F.col("_malformed").isNotNull()).select("file_name", F.col("_malformed").alias("line"), *fields)
     return good, bad
