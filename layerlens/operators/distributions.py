@@ -93,8 +93,9 @@ def group_box_stats(df: DataFrame, group: str = "gender", column: str = "age") -
 
     Quartiles come from distributed ranks of distinct values (no task holds a whole
     group). The per-group quartiles form a table with one row per group value; it is joined
-    back (broadcast: one row per group of a categorical column) to find the furthest
-    values inside the whisker limits.
+    back to find the furthest values inside the whisker limits. Spark broadcasts it
+    when its measured size is under the broadcast threshold, as it is for a
+    categorical group, and shuffles otherwise.
     """
     x = finite_double(column)
     vals = df.select(F.col(group), x.alias("x")).where(F.col("x").isNotNull() & F.col(group).isNotNull())
@@ -108,7 +109,7 @@ def group_box_stats(df: DataFrame, group: str = "gender", column: str = "age") -
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_lim"),
     )
     whiskers = (
-        vals.join(F.broadcast(limits), group)
+        vals.join(limits, group)
         .groupBy(group)
         .agg(
             F.min(F.when(F.col("x") >= F.col("lo_lim"), F.col("x"))).alias("whisker_low"),
@@ -138,7 +139,7 @@ def group_density(df: DataFrame, group: str = "gender", column: str = "age", poi
         .withColumn("start", F.col("lo") - 2 * F.col("bw"))
         .withColumn("step", (F.col("hi") - F.col("lo") + 4 * F.col("bw")) / F.lit(float(points - 1)))
     )
-    contrib = distinct.join(F.broadcast(stats), group).select(
+    contrib = distinct.join(stats, group).select(
         group,
         F.posexplode(
             F.transform(
@@ -150,7 +151,7 @@ def group_density(df: DataFrame, group: str = "gender", column: str = "age", poi
     )
     sums = contrib.groupBy(group, "point").agg(F.sum("k").alias("ksum"))
     norm = 1.0 / math.sqrt(2 * math.pi)
-    return sums.join(F.broadcast(stats), group).select(
+    return sums.join(stats, group).select(
         group,
         F.col("point").cast("int").alias("point"),
         (F.col("start") + F.col("point") * F.col("step")).alias("age"),
