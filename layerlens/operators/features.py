@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from layerlens.functions.columns import contains_flag, seeded_hash, uniform_unit
 from layerlens.operators.ranking import hash_positions
