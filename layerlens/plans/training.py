@@ -9,6 +9,7 @@ one independent logistic output per vocabulary label on frozen image features.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -332,10 +333,13 @@ def train_head(spark: SparkSession, g: DataFrame, vocab: DataFrame, usable: Data
     sample = cut_lineage(smp.sample_exact(rows, n, seed, unique_by=["image_id"]).select("image_id", "features", "target"))
     labels = [r["label"] for r in vocab.orderBy("label_id").collect()]
     m = sample.count()
-    model = mdl.fit_logistic(sample, "features", "target", FEATURE_DIM, n_labels=len(labels),
-                             data_weight=1.0 / max(m, 1), l2=l2, tol=1e-7)
     pos = sample.select(F.posexplode("target").alias("i", "t")).groupBy("i").agg(F.sum("t").alias("p")).collect()
     positives = {r["i"]: int(r["p"]) for r in pos}
+    # Start each bias at the label's smoothed log-odds.
+    rate = [(positives.get(i, 0) + 0.5) / (m + 1.0) for i in range(len(labels))]
+    model = mdl.fit_logistic(sample, "features", "target", FEATURE_DIM, n_labels=len(labels),
+                             data_weight=1.0 / max(m, 1), l2=l2, tol=1e-7,
+                             init_bias=[math.log(r / (1 - r)) for r in rate])
     return model, labels, positives, sample
 
 

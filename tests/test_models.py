@@ -120,3 +120,11 @@ def test_smote_neighbours_across_blocks(spark):
         want = [f"p{j:02d}" for j in sorted(range(60), key=lambda j: (d[j], j))[:4]]
         mine = [r["rid"] for r in sorted((r for r in got if r["qid"] == f"p{i:02d}"), key=lambda r: r["nb"])]
         assert mine == want
+
+
+def test_distributed_reduction_gives_the_same_fit(spark, monkeypatch):
+    df, _, _ = clusters(spark)
+    small = mdl.fit_logistic(df, "features", "pneumonia", 6)
+    monkeypatch.setattr(mdl, "DRIVER_SUM_LIMIT", 0)
+    grouped = mdl.fit_logistic(df, "features", "pneumonia", 6)
+    assert np.allclose(small.weights, grouped.weights, atol=1e-9) and np.allclose(small.bias, grouped.bias, atol=1e-9)
