@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     The folder is taken from ``spark.layerlens.lakeRoot`` when set, else from the
     cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set on the context).
-    It must be visible to every executor; a job never falls back to a local folder.
+    It must be visible to every executor. Only a single-machine (``local``) session
+    without either setting gets a scratch folder of its own; on a cluster the job fails.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
@@ -24,6 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="layerlens-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or spark.layerlens.lakeRoot) "
