@@ -90,10 +90,12 @@ def _block_neighbours(k: int):
         rn = (rx * rx).sum(1)
         out_q, out_r, out_d = [], [], []
         take = min(len(rids), k + 3)
-        for s in range(0, len(qids), 512):
-            qa = qx[s:s + 512]
+        # Query rows per step, so one distance block stays near 16M values (128 MB).
+        step = max(1, min(512, 16_000_000 // max(1, len(rids))))
+        for s in range(0, len(qids), step):
+            qa = qx[s:s + step]
             d2 = (qa * qa).sum(1)[:, None] + rn[None, :] - 2.0 * qa @ rx.T
-            d2[qids[s:s + 512, None] == rids[None, :]] = np.inf
+            d2[qids[s:s + step, None] == rids[None, :]] = np.inf
             cand = np.argpartition(d2, take - 1, axis=1)[:, :take] if take < len(rids) else np.tile(
                 np.arange(len(rids)), (len(qa), 1))
             for i in range(len(qa)):
