@@ -110,3 +110,24 @@ def undersample_majority(df: DataFrame, label: str, ratio: int = 3, seed: int =
     positives = numbered.where(F.col(label) == 1)
     negatives = sample_exact(numbered.where(F.col(label) == 0), need, seed, salt)
     return positives.unionByName(negatives)
+
+
+def split_overlap(split: DataFrame, owners: DataFrame, owner: str = "patient_id") -> DataFrame:
+    """How many owners (for example patients) have rows on both sides of a train/test split.
+
+    ``split`` has (image_id, split); ``owners`` maps image_id to its owner. Counting is a
+    partial aggregate per owner, so an owner with a large share of the rows stays cheap.
+    """
+    pairs = owners.select("image_id", owner).where(F.col(owner).isNotNull()).distinct()
+    per_owner = split.join(pairs, "image_id").groupBy(owner).agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "test").alias("test_rows"),
+    )
+    both = (F.col("train_rows") > 0) & (F.col("test_rows") > 0)
+    return per_owner.agg(
+        F.count(F.lit(1)).alias("owners"),
+        F.count_if((F.col("train_rows") > 0) & (F.col("test_rows") == 0)).alias("train_only"),
+        F.count_if((F.col("test_rows") > 0) & (F.col("train_rows") == 0)).alias("test_only"),
+        F.count_if(both).alias("in_both"),
+        F.coalesce(F.sum(F.when(both, F.col("test_rows"))), F.lit(0)).alias("test_rows_of_shared"),
+    )

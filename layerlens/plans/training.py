@@ -413,3 +413,16 @@ g AS (
   FROM ({lake_sql.GOLD_ROWS_SQL}) GROUP BY image_id)
 SELECT u.image_id, u.features, g.pneumonia FROM u JOIN g ON u.image_id = g.image_id
 """
+
+
+def split_patient_overlap(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Leakage audit of the balanced pneumonia split: patients with images in both parts.
+
+    The split is by row, and image ids belong to patients, so one patient's images can
+    fall on both sides; this counts such patients and their test rows (patient ids from
+    the raw export).
+    """
+    split = smp.train_test_split(_balanced(spark, base_dir, seed), TEST_FRACTION, seed).select("image_id", "split")
+    owners = read_table(spark, base_dir, "xray_entries").select("image_id", "patient_id")
+    return smp.split_overlap(split, owners, "patient_id").select(
+        F.col("owners").alias("patients"), "train_only", "test_only", "in_both", "test_rows_of_shared")

@@ -75,3 +75,14 @@ def test_number_copies_gives_distinct_identities(spark):
     df = table(spark, n=100, hot=60)
     ids = smp.number_copies(df, chunk=7).select("row_uid").collect()
     assert len({r[0] for r in ids}) == 100
+
+
+def test_split_overlap_counts_shared_owners(spark):
+    split = spark.createDataFrame(
+        [("a1", "train"), ("a2", "test"), ("b1", "train"), ("b1", "train"), ("c1", "test"), ("z9", "test")],
+        "image_id string, split string")
+    owners = spark.createDataFrame([("a1", 1), ("a2", 1), ("b1", 2), ("c1", 3), ("c1", 3)],
+                                   "image_id string, patient_id bigint")
+    row = smp.split_overlap(split, owners).collect()[0]
+    assert (row["owners"], row["train_only"], row["test_only"], row["in_both"], row["test_rows_of_shared"]) == (
+        3, 1, 1, 1, 1)
