@@ -54,8 +54,9 @@ def undersample_majority(spark: SparkSession, base_dir: str, seed: int = SEED) -
 
 
 def _balanced(spark, base_dir, seed=SEED):
+    """The balanced sample, materialized once: shuffles, splits and folds all read it."""
     g = flagged_gold(spark, base_dir)
-    return smp.undersample_majority(g, LABEL, NEGATIVES_PER_POSITIVE, seed)
+    return cut_lineage(smp.undersample_majority(g, LABEL, NEGATIVES_PER_POSITIVE, seed))
 
 
 def sample_exact(spark: SparkSession, base_dir: str, n: int = MULTILABEL_SAMPLE, seed: int = SEED) -> DataFrame:
