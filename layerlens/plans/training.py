@@ -327,9 +327,14 @@ def image_targets(g: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def train_head(spark: SparkSession, g: DataFrame, vocab: DataFrame, usable: DataFrame, n: int = MULTILABEL_SAMPLE,
-               seed: int = SEED, l2: float = 1e-4):
-    """Sample images with targets, fit one logistic output per label; return (head, positives)."""
-    targets = image_targets(g, vocab)
+               seed: int = SEED, l2: float = 1e-4, targets: DataFrame | None = None):
+    """Sample images with targets, fit one logistic output per label.
+
+    Returns (model, labels, positives per label, training sample). ``targets`` may be
+    passed when the caller has already built them.
+    """
+    if targets is None:
+        targets = image_targets(g, vocab)
     rows = usable.join(targets, "image_id")
     sample = cut_lineage(smp.sample_exact(rows, n, seed, unique_by=["image_id"]).select("image_id", "features", "target"))
     labels = [r["label"] for r in vocab.orderBy("label_id").collect()]
@@ -387,10 +392,10 @@ def multilabel_training_job(spark: SparkSession, base_dir: str, seed: int = SEED
     split = write_layer(split.select("image_id", "features", "split"), out + "/split")
     train = split.where(F.col("split") == "train").drop("split")
     held = split.where(F.col("split") == "test").drop("split")
-    model, labels, positives, _ = train_head(spark, g, vocab, train, seed=seed)
+    targets = cut_lineage(image_targets(g, vocab))
+    model, labels, positives, _ = train_head(spark, g, vocab, train, seed=seed, targets=targets)
     write_layer(head_table(spark, model, labels, positives), out + "/head")
     scores = write_layer(mdl.score_labels(held, model, labels), out + "/heldout_scores")
-    targets = image_targets(g, vocab)
     truth = targets.select("image_id", F.posexplode("target").alias("label_id", "truth"))
     names = spark.createDataFrame(list(enumerate(labels)), "label_id int, label string")
     cells = scores.join(truth.join(names, "label_id"), ["image_id", "label"]).select(
