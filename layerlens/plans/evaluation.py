@@ -73,26 +73,12 @@ def micro_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.micro_confusion(cells(spark, base_dir))
 
 
-def sigmoid_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw outputs (logits) of each scored image mapped back to probabilities.
+def outputs_to_probabilities(vectors: DataFrame, col: str = "raw_outputs", out: str = "probabilities") -> DataFrame:
+    """Apply the logistic function element by element to each row's vector of raw model outputs.
 
-    A stored probability p is turned into the model's raw output ln(p / (1 - p)) and
-    the logistic function is applied element by element to each image's vector of
-    outputs (labels in code-point order). Probabilities of exactly 0 or 1 have
-    infinite outputs and map back to 0 or 1.
+    Infinite outputs map to 0 and 1; NULL elements stay NULL.
     """
-    s = m.distinct_cells(scores(spark, base_dir))
-    logit = F.log(F.col("score") / (1 - F.col("score")))
-    logit = F.when(F.col("score") <= 0, F.lit(float("-inf"))).when(F.col("score") >= 1, F.lit(float("inf"))).otherwise(logit)
-    vec = s.groupBy("run_id", "image_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("label"), logit.alias("raw")))).alias("cells")
-    )
-    return vec.select(
-        "run_id", "image_id",
-        F.col("cells.label").alias("labels"),
-        F.col("cells.raw").alias("raw_outputs"),
-        F.transform("cells.raw", lambda x: sigmoid(x)).alias("probabilities"),
-    )
+    return vectors.withColumn(out, F.transform(col, lambda x: sigmoid(x)))
 
 
 # ---- reference SQL (DuckDB, over the input tables as views) ----------------------------
