@@ -154,6 +154,6 @@ def group_density(df: DataFrame, group: str = "gender", column: str = "age", poi
     return sums.join(stats, group).select(
         group,
         F.col("point").cast("int").alias("point"),
-        (F.col("start") + F.col("point") * F.col("step")).alias("age"),
+        (F.col("start") + F.col("point") * F.col("step")).alias(column),
         (F.col("ksum") * norm / (F.col("n") * F.col("bw"))).alias("density"),
     )
