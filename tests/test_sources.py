@@ -47,3 +47,12 @@ def test_column_housekeeping(spark):
     assert drop_columns_matching(df).columns == ["image_id", "age"]
     renamed = rename_columns(df, {**BUSINESS_NAMES, "missing": "x"})
     assert renamed.columns == ["index_da_imagem", "_c11", "Unnamed: 11", "idades"]
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, scratch):
+    from layerlens.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"silver_layer", "roc_auc", "csv_ingest", "split_patient_overlap"} <= set(jobs)
+    assert main(["band_counts", os.path.join(data_root, "sf0.001"), "--out", scratch + "/bands"]) == 0
+    assert spark.read.parquet(scratch + "/bands").count() == 10
