@@ -406,7 +406,8 @@ def multilabel_training_job(spark: SparkSession, base_dir: str, seed: int = SEED
 
 
 # ---- reference SQL (DuckDB, over the input tables as views) ----------------------------
-# States the expected result of align_features_labels; tests compare the job with it.
+# States the expected results of align_features_labels and standardize_features; tests
+# compare the jobs with them.
 
 ALIGNED_FEATURES_SQL = f"""
 WITH u AS (
@@ -432,3 +433,11 @@ def split_patient_overlap(spark: SparkSession, base_dir: str, seed: int = SEED)
     owners = read_table(spark, base_dir, "xray_entries").select("image_id", "patient_id")
     return smp.split_overlap(split, owners, "patient_id").select(
         F.col("owners").alias("patients"), "train_only", "test_only", "in_both", "test_rows_of_shared")
+
+STANDARDIZED_FEATURES_SQL = f"""
+WITH a AS ({ALIGNED_FEATURES_SQL}),
+e AS (SELECT image_id, pneumonia, CAST(unnest(features) AS DOUBLE) AS x, generate_subscripts(features, 1) AS d FROM a),
+s AS (SELECT d, avg(x) AS m, stddev_pop(x) AS sd FROM e GROUP BY d)
+SELECT image_id, list(CASE WHEN sd > 0 THEN (x - m) / sd ELSE 0.0 END ORDER BY e.d) AS features, any_value(pneumonia) AS pneumonia
+FROM e JOIN s ON e.d = s.d GROUP BY image_id
+"""
