@@ -108,17 +108,23 @@ def label_vocabulary(df: DataFrame, sentinel: str = NO_FINDING) -> DataFrame:
     return distinct.select((F.row_number().over(w) - 1).cast("int").alias("label_id"), "label")
 
 
-def vocabulary_array(vocab: DataFrame):
-    """The vocabulary as one array column value, in label_id order (a scalar subquery)."""
-    return vocab.select(F.sort_array(F.collect_list(F.struct("label_id", "label")))).scalar()
+def vocabulary_labels(vocab: DataFrame) -> list[str]:
+    """The vocabulary's labels in label_id order (one entry per class, so it is small)."""
+    return [r["label"] for r in vocab.orderBy("label_id").collect()]
+
+
+def target_vector(labels_col, names: Sequence[str]):
+    """0/1 per vocabulary label, in vocabulary order, as compiled ``array_contains`` tests."""
+    if not names:
+        return F.array().cast("array<int>")
+    return F.array(*[F.array_contains(labels_col, F.lit(n)).cast("int") for n in names])
 
 
 def multi_hot(df: DataFrame, vocab: DataFrame, sentinel: str = NO_FINDING,
               keep: Sequence[str] = ("image_id",)) -> DataFrame:
     """0/1 target vector in vocabulary order for each row with non-NULL findings."""
-    rows = label_lists(df, sentinel).select(*keep, "labels").withColumn("__vocab", vocabulary_array(vocab))
-    target = F.transform("__vocab", lambda e: F.array_contains(F.col("labels"), e["label"]).cast("int"))
-    return rows.select(*keep, "labels", target.alias("target"))
+    names = vocabulary_labels(vocab)
+    return label_lists(df, sentinel).select(*keep, "labels", target_vector(F.col("labels"), names).alias("target"))
 
 
 def label_correlation(df: DataFrame) -> DataFrame:

@@ -321,9 +321,8 @@ def image_targets(g: DataFrame, vocab: DataFrame) -> DataFrame:
     """
     per_image = lab.label_lists(g).groupBy("image_id").agg(
         F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels"))
-    with_vocab = per_image.withColumn("__vocab", lab.vocabulary_array(vocab))
-    target = F.transform("__vocab", lambda e: F.array_contains(F.col("labels"), e["label"]).cast("int"))
-    return with_vocab.select("image_id", target.alias("target"))
+    target = lab.target_vector(F.col("labels"), lab.vocabulary_labels(vocab))
+    return per_image.select("image_id", target.alias("target"))
 
 
 def train_head(spark: SparkSession, g: DataFrame, vocab: DataFrame, usable: DataFrame, n: int = MULTILABEL_SAMPLE,
