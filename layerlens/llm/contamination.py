@@ -5,88 +5,82 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Marks put before the words that fill a slot of a template: control characters, which texts don't hold.
+#: Marks of the words that fill a slot of a template: control characters, which texts don't hold.
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 #: Words that count as units after a number.
-UNITS = ("%", "°", "$", "€", "£", "mm", "cm", "m", "km", "in", "ft", "feet", "inches", "miles", "mg", "g", "kg", "lb", "pounds",
-         "ml", "l", "liters", "litres", "gallons", "s", "sec", "seconds", "min", "minutes", "h", "hours", "days", "weeks",
-         "months", "years", "meters", "metres", "grams", "tons", "mph", "dollars", "euros", "cents", "percent", "degrees")
+UNITS = ("mm", "cm", "m", "km", "in", "ft", "feet", "inches", "miles", "mg", "g", "kg", "lb", "pounds", "ml", "l", "liters", "litres",
+         "gallons", "s", "sec", "seconds", "min", "minutes", "h", "hours", "days", "weeks", "months", "years", "meters", "metres",
+         "grams", "tons", "mph", "dollars", "euros", "cents", "percent", "degrees")
+#: Document windows start at every fourth word, item windows at every word: together they meet in any run of this many windows.
+STRIDE = 4
 
 
-def slotted_words(text: Column) -> Column:
-    """The text in lower case, words joined by single spaces, with a mark before each word that fills a slot.
+def template_words(text: Column, values: bool = False) -> Column:
+    """The words of a text in lower case, with names, numbers and units replaced by the marks of their types.
 
-    Names are capitalised words inside a sentence. Numbers keep their decimal marks. Units stand
-    right after a number.
+    Names are capitalised words inside a sentence; units stand right after a number. With ``values``
+    each mark is followed by the word it stands for.
     """
-    names = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
-    numbers = F.regexp_replace(F.lower(names), r"(?<![\p{L}\p{N}])\p{N}+(?:[.,]\p{N}+)*", f" {NUMBER}$0 ")
-    units = "|".join(u if u[0].isalpha() else f"\\{u}" if u == "$" else u for u in UNITS)
-    marked = F.regexp_replace(numbers, rf"(?<=\p{{N}} {{1,2}})(?:{units})(?![\p{{L}}\p{{N}}])", f"{UNIT}$0")
-    any_number = text.rlike(r"\p{N}")
-    plain = F.when(any_number, marked).otherwise(F.lower(names))
-    return F.btrim(F.regexp_replace(plain, rf"(?:[^\p{{L}}\p{{N}}{NAME}-{UNIT}.,%°$€£]|[.,](?!\p{{N}})|(?<!{UNIT})[%°$€£])+", " "))
-
-
-def _words(slotted: Column) -> Column:
-    return F.split(slotted, " ", -1)
-
-
-def _template(slotted: Column) -> Column:
-    """The words with every slot's value replaced by its type."""
-    return F.split(F.regexp_replace(slotted, rf"([{NAME}-{UNIT}])[^ ]*", "$1"), " ", -1)
-
-
-def _window_hashes(words: str, window: int) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
+    value = "$0" if values else ""
+    named = F.lower(F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}\p{L}*", NAME + value))
+    joined = F.regexp_replace(named, r"(?<=\p{N})[.,](?=\p{N})", "")
+    numbered = F.regexp_replace(joined, r"(?<!\p{L})\p{N}+", f" {NUMBER}{value} ")
+    measured = F.regexp_replace(
+        numbered, rf"(?<=[{NUMBER}\p{{N}}] {{1,2}})(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", UNIT + value)
+    plain = F.when(text.rlike(r"\p{N}"), measured).otherwise(named)
+    return F.split(plain, rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+", -1)
+
+
+def _window_hashes(words: str, window: int, stride: int = 1) -> Column:
+    starts = F.sequence(F.lit(1), F.size(words) - window + 1, F.lit(stride))
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
     return F.when(F.size(words) >= window, hashes)
 
 
 def _placed_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
     """(key, h, at, slots) for every window; slots holds the values that fill its slots, in order."""
-    words = texts.select(key, slotted_words(F.col("text")).alias("slotted")).select(
-        key, _words(F.col("slotted")).alias("words"), _template(F.col("slotted")).alias("template"))
-    placed = words.select(key, "words", F.posexplode(_window_hashes("template", window)).alias("at", "h"))
-    values = F.filter(F.slice("words", F.col("at") + 1, window), lambda w: w.rlike(f"^[{NAME}-{UNIT}]"))
-    return placed.select(key, "h", "at", values.alias("slots"))
+    words = texts.select(key, F.filter(template_words(F.col("text"), values=True), lambda w: w != "").alias("words"))
+    is_slot = lambda w: w.rlike(f"^[{NAME}-{UNIT}]")
+    template = F.transform("words", lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
+    placed = words.select(key, "words", template.alias("template")).select(
+        key, "words", F.posexplode(_window_hashes("template", window)).alias("at", "h"))
+    return placed.select(key, "h", "at", F.filter(F.slice("words", F.col("at") + 1, window), is_slot).alias("slots"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item whose template the document repeats.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored. Both are turned
-    into templates: numbers, names and units become typed placeholders. A pair is a candidate if the
-    document holds at least ``min_share`` of the item's distinct windows of ``window`` template words. It is
-    returned if, where the two texts run in parallel, each value of the item always meets the same value
-    in the document: so a question with new numbers counts, and a text of like form about other things doesn't.
+    into templates: numbers, names and units become typed placeholders. A pair is returned if
+
+    - document and item run in parallel over at least four windows of ``window`` template words,
+    - such parallel runs hold at least ``min_share`` of the item's windows, and
+    - each value in the item's slots always meets the same value in the document: so a question with
+      new numbers counts, and a text of like form about other things doesn't.
 
-    Returns doc_id, item_id, share, and changed (true if some slot holds another value). Null texts, and items with
-    fewer words than a window, match nothing. Rows that repeat an id count as one. Either table may be empty.
+    Returns doc_id, item_id, share, and changed (true if some slot holds another value). Null texts and
+    items of fewer than four windows match nothing. Rows that repeat an id count as one. Either table may be empty.
 
-    Every window of every document is hashed and meets the item's windows in a hash join. Spark
-    broadcasts those only if they are small. Texts are read again for candidates alone.
+    Every document is hashed whole. Its windows meet the items' windows in a hash join; Spark
+    broadcasts those only if they are small. Texts are read again for documents with a meeting window alone.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    item_windows = _placed_windows(items, "item_id", window)
-    known = item_windows.select("item_id", "h").distinct()
-    sizes = known.groupBy("item_id").agg(F.count("*").alias("windows"))
-
-    templates = docs.select("doc_id", _template(slotted_words(F.col("text"))).alias("template"))
-    seen = templates.select("doc_id", F.explode(F.array_distinct(_window_hashes("template", window))).alias("h"))
-    shares = seen.join(known, "h").groupBy("doc_id", "item_id").agg(F.count_distinct("h").alias("met")).join(sizes, "item_id")
-    candidates = shares.select("doc_id", "item_id", (F.col("met") / F.col("windows")).alias("share")).where(F.col("share") >= min_share)
-
-    texts = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    doc_windows = _placed_windows(texts, "doc_id", window).join(candidates, "doc_id")
-    theirs = item_windows.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
-    runs = (doc_windows.join(theirs, ["item_id", "h"])
-            .groupBy("doc_id", "item_id", "share", (F.col("at") - F.col("item_at")).alias("shift"))
+    theirs = _placed_windows(items, "item_id", window).withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+    sizes = theirs.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
+
+    templates = docs.select("doc_id", template_words(F.col("text")).alias("template"))
+    seen = templates.select("doc_id", F.explode(_window_hashes("template", window, STRIDE)).alias("h"))
+    met = seen.join(theirs.select("h", "item_id").distinct(), "h").select("doc_id", "item_id").distinct()
+
+    texts = docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    runs = (_placed_windows(texts, "doc_id", window).join(theirs, "h")
+            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.count_distinct("item_at").alias("length"),
-                 F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))).alias("values")))
-    best = runs.groupBy("doc_id", "item_id", "share").agg(F.max_by("values", F.struct("length", -F.col("shift"))).alias("values"))
-    pairs = F.array_distinct("values")
-    originals = F.array_distinct(F.transform("values", lambda v: v["item_slots"]))
-    changed = F.exists("values", lambda v: v["item_slots"] != v["slots"])
-    return best.where(F.size(pairs) == F.size(originals)).select("doc_id", "item_id", "share", changed.alias("changed"))
+                 F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
+    whole = (runs.where(F.col("length") >= STRIDE).groupBy("doc_id", "item_id")
+             .agg(F.sum("length").alias("met"), F.max_by("pairs", F.struct("length", "shift")).alias("pairs")))
+    originals = F.array_distinct(F.transform("pairs", lambda v: v["item_slots"]))
+    share = F.least(F.lit(1.0), F.col("met") / F.col("windows"))
+    return whole.join(sizes, "item_id").where((share >= min_share) & (F.size("pairs") == F.size(originals))).select(
+        "doc_id", "item_id", share.alias("share"), F.exists("pairs", lambda v: v["item_slots"] != v["slots"]).alias("changed"))
