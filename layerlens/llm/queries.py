@@ -6,13 +6,68 @@ Each job is a function of (spark, base_dir), where ``base_dir`` holds the Parque
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerlens.llm import chat, contamination, line_dedup, sharding
+from layerlens.llm import (chat, contamination, language, line_dedup, packing, quality_model, quality_rules, sharding, simhash,
+                           token_counts)
 from layerlens.llm.tables import read_table
 
 SHARDS = 24
+CONTEXT_TOKENS = 1024
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def fold(folds: int) -> Column:
+    """A document's part in a split by a checksum of its id; null ids are in part 0."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by SimHash of three-word shingles and two differing bits."""
+    return simhash.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by models of three quarters of them; the rest can measure the accuracy."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", (fold(4) == 2).alias("held_out"))
+    model = language.fit(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def documents_by_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents pass the quality rules: two fixed ones, then those with proven cutoffs for each language."""
+    judged = quality_rules.judge(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality score of every document, learnt from two thirds of the labelled ones."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", (fold(3) == 1).alias("held_out"))
+    model = quality_model.fit(docs, read_table(spark, base_dir, "labels").where(fold(3) != 1))
+    scored = quality_model.score(docs, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1024 tokens."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096 tokens."""
+    return packing.pack(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json")).drop("ids")
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
