@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Letters are hashed to 31 codes (a to z have their own), everything else is 0: so a model has at most 32^4 four-letter sequences.
 CODES, ORDER = 32, 4
-_BETWEEN_TEXTS = 255
 #: Characters counted at a time.
 SLICE = 1 << 21
 
@@ -124,7 +123,7 @@ def fit(texts: DataFrame, calibration_rows: int = 4000, false_rejection: float =
     to every language. At most ``false_rejection`` of the language's own picked texts lie above.
     """
     texts = texts.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = texts.mapInPandas(_count, "lang string, sequence int, n bigint").groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts.mapInPandas(_count, "lang string, sequence int, n bigint").groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     langs = sorted(counts["lang"].unique())
     if not langs:
         raise ValueError("no text with a language to learn from")

@@ -109,13 +109,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8192) -> Factorisati
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             made = [features(t) for t in batch["text"]]
-            yield pd.DataFrame({"label": batch["label"], "slots": [s.astype(np.int32) for s, _ in made], "x": [v.astype(np.float32) for _, v in made]})
+            packed = [(s.astype(np.int32).tobytes(), x.astype(np.float32).tobytes()) for s, x in made]
+            yield pd.DataFrame({"label": batch["label"], "slots": [s for s, _ in packed], "x": [x for _, x in packed]})
 
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").mapInPandas(of, "label int, slots array<int>, x array<float>").toPandas()
+    rows = docs.select("doc_id", "text").join(picked, "doc_id").mapInPandas(of, "label int, slots binary, x binary").toPandas()
     if rows.empty:
         size = WORD_SLOTS + len(structure("", []))
         return FactorisationMachine(0.0, np.zeros(size), np.zeros((size, FACTORS)), np.zeros(size), np.ones(size))
-    made = [(np.asarray(s), np.asarray(x, dtype=float)) for s, x in zip(rows["slots"], rows["x"])]
+    made = [(np.frombuffer(s, np.int32), np.frombuffer(x, np.float32).astype(float)) for s, x in zip(rows["slots"], rows["x"])]
     return train(made, rows["label"].to_numpy(float))
 
 
