@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import regex
 from pyspark import TaskContext
@@ -15,16 +15,22 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words that a worker remembers before it starts again.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 #: Documents that are packed together; they bound a task's memory.
 TOGETHER = 1 << 13
 
 #: The words that the tokenizer takes apart a text into, after lower-casing it.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+#: How byte-level words write the characters up to U+00FF.
+_BYTES = {i: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(i))[0][0] for i in range(256)}
 _known: dict[int, WordIds] = {}
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids (little-endian 32-bit) of what stands between white space, worked out when first asked for."""
 
@@ -38,18 +44,23 @@ class WordIds(dict):
         if len(self) >= REMEMBERED:
             self.clear()
             self.words.clear()
-        plain = chunk.isprintable() and "<|" not in chunk and max(chunk, default="") < "Ā"
-        ids = self[chunk] = b"".join(map(self.word, _WORDS.findall(chunk.lower()))) if plain else self.whole(chunk)
+        if not chunk.isprintable() or "<|" in chunk or not (chunk.isascii() or max(chunk) <= "\u00ff"):
+            ids = self.whole(chunk)
+        elif chunk.isalpha():
+            ids = self.word(chunk.lower())
+        else:
+            ids = b"".join(map(self.word, _WORDS.findall(chunk.lower())))
+        self[chunk] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def word(self, word: str) -> bytes:
-        if word not in self.words:
-            mapped = word if word.isascii() else _BYTES.pre_tokenize_str(word)[0][0]
-            self.words[word] = np.array([t.id for t in self.model.tokenize(mapped)], dtype="<u4").tobytes()
-        return self.words[word]
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = packed([t.id for t in self.model.tokenize(word.translate(_BYTES))])
+        return ids
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
@@ -105,7 +116,7 @@ def best_fit_decreasing(lengths: list[int], size: int) -> list[tuple[int, int]]:
     return placed
 
 
-def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 2, with_ids: bool = True) -> DataFrame:
     """Tokenize documents, end each with ``end_id`` and pack them into sequences of at most ``size`` tokens.
 
     ``docs`` has doc_id and text; other columns are ignored. Documents longer than ``size`` are first cut
@@ -113,7 +124,8 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 2
     first, into the window with the least room that holds it.
 
     Returns a row for each piece: doc_id, start (the document's tokens before it), length, ids, ids_crc32 (of the ids
-    as little-endian 32-bit numbers), doc_tokens, sequence_id and offset (in the sequence). A null or empty text is
+    as little-endian 32-bit numbers), doc_tokens, sequence_id and offset (in the sequence). Without ``with_ids``, the ids
+    themselves are left out. A null or empty text is
     one piece that holds only ``end_id``. Rows that repeat an id, or have none, are documents of their own.
 
     Nothing is shuffled: each task packs what it has read, some thousand documents at a time. The tokenizer must split
@@ -121,12 +133,15 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 2
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = packed([end_id])
+
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids, "sequence_id", "offset"]
+    schema = ", ".join(f"{c} {'binary' if c == 'ids' else 'bigint'}" for c in columns)
 
     def placed(pieces: list[tuple], first: int) -> pd.DataFrame:
         places = best_fit_decreasing([p[2] for p in pieces], size)
         rows = [(*p, first + window, offset) for p, (window, offset) in zip(pieces, places)]
-        return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"]).astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = hash(tokenizer.value)
@@ -138,12 +153,11 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 2
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     part = ids[4 * start:4 * (start + size)]
-                    pieces.append((doc_id, start, len(part) // 4, part, zlib.crc32(part), total))
+                    pieces.append((doc_id, start, len(part) // 4, zlib.crc32(part), total, *[part] * with_ids))
                 if len(pieces) >= TOGETHER:
                     yield (out := placed(pieces, sequence))
                     sequence, pieces = int(out["sequence_id"].max()) + 1, []
         if pieces:
             yield placed(pieces, sequence)
 
-    schema = "doc_id bigint, start bigint, length bigint, ids binary, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, schema)

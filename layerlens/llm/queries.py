@@ -67,7 +67,7 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096 tokens."""
-    return packing.pack(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json")).drop("ids")
+    return packing.pack(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False)
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
