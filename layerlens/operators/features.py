@@ -13,10 +13,14 @@ from layerlens.functions.columns import contains_flag, seeded_hash, uniform_unit
 from layerlens.operators.ranking import hash_positions
 from layerlens.presets import FEATURE_DIM, FEATURE_EXTRACTOR, POSITIVE_LABEL, SEED, SMOTE_NEIGHBOURS
 
+# Stands between an id and a copy's number; ids don't hold it.
+COPY_MARK = "\u001f"
+
 
 def usable_condition(dim: int = FEATURE_DIM, extractor: str = FEATURE_EXTRACTOR):
-    finite = ~F.exists("features", lambda x: F.isnan(x) | (x == float("inf")) | (x == float("-inf")))
-    return (F.col("extractor") == extractor) & F.col("features").isNotNull() & (F.size("features") == dim) & finite
+    finite = ~F.exists("features", lambda x: x.isNull() | F.isnan(x) | (x == float("inf")) | (x == float("-inf")))
+    usable = (F.col("extractor") == extractor) & F.col("features").isNotNull() & (F.size("features") == dim) & finite
+    return F.coalesce(usable, F.lit(False))
 
 
 def usable_features(features: DataFrame, dim: int = FEATURE_DIM, extractor: str = FEATURE_EXTRACTOR) -> DataFrame:
@@ -89,18 +93,17 @@ def _block_neighbours(k: int):
         rids = r["ref_id"].to_numpy()
         rn = (rx * rx).sum(1)
         out_q, out_r, out_d = [], [], []
-        take = min(len(rids), k + 3)
+        take = min(len(rids), k)
         # Query rows per step, so one distance block stays near 16M values (128 MB).
         step = max(1, min(512, 16_000_000 // max(1, len(rids))))
         for s in range(0, len(qids), step):
             qa = qx[s:s + step]
             d2 = (qa * qa).sum(1)[:, None] + rn[None, :] - 2.0 * qa @ rx.T
             d2[qids[s:s + step, None] == rids[None, :]] = np.inf
-            cand = np.argpartition(d2, take - 1, axis=1)[:, :take] if take < len(rids) else np.tile(
-                np.arange(len(rids)), (len(qa), 1))
+            # Every row as near as the k-th one is a candidate, with room for rounding, so ties are settled by id.
+            reach = np.partition(d2, take - 1, axis=1)[:, take - 1] * (1 + 1e-9) + 1e-9
             for i in range(len(qa)):
-                c = cand[i]
-                c = c[np.isfinite(d2[i, c])]
+                c = np.flatnonzero((d2[i] <= reach[i]) & np.isfinite(d2[i]))
                 exact = np.sqrt(((rx[c] - qa[i]) ** 2).sum(1))
                 order = np.lexsort((rids[c], exact))[:k]
                 out_q += [qids[s + i]] * len(order)
@@ -144,13 +147,22 @@ def keep_nearest(cand: DataFrame, k: int) -> DataFrame:
     return cand.withColumn("nb", F.row_number().over(w) - 1).where(F.col("nb") < k)
 
 
+def _numbered(rows: DataFrame, id_col: str) -> DataFrame:
+    """(id, features) with distinct ids: later rows of a repeated id get a number behind it."""
+    from pyspark.sql import Window
+
+    copy = F.row_number().over(Window.partitionBy(id_col).orderBy("features"))
+    return rows.select(F.when(copy == 1, F.col(id_col)).otherwise(F.concat_ws(COPY_MARK, id_col, copy)).alias("id"), "features")
+
+
 def smote_oversample(df: DataFrame, label: str = "pneumonia", k: int = SMOTE_NEIGHBOURS, seed: int = SEED,
                      id_col: str = "image_id") -> DataFrame:
     """Add synthetic minority rows a + u·(b - a) until both classes have equal counts.
 
     ``a`` is a minority row, ``b`` one of its k nearest other minority rows and u a
     seeded uniform draw in [0, 1). Parents are dealt evenly: with S synthetic rows
-    and m minority rows, each minority row parents S // m or S // m + 1 of them.
+    and m minority rows, each minority row parents S // m or S // m + 1 of them. Rows
+    that repeat an id are parents of their own.
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     base = df.select(id_col, label, F.transform("features", lambda x: x.cast("double")).alias("features"),
@@ -165,7 +177,7 @@ def smote_oversample(df: DataFrame, label: str = "pneumonia", k: int = SMOTE_NEI
         return base
     if m <= k:
         raise ValueError(f"SMOTE needs more than {k} minority rows, found {m}")
-    mins = base.where(F.col(label) == minority).select(F.col(id_col).alias("id"), "features")
+    mins = _numbered(base.where(F.col(label) == minority), id_col)
     nbrs = nearest_neighbours(mins, k)
     keyed = mins.withColumn("__key", seeded_hash(seed, "smote_parent", ["id"]))
     ranked = hash_positions(keyed, "__key", tiebreak=["id"], name="__r")
@@ -185,6 +197,7 @@ def smote_oversample(df: DataFrame, label: str = "pneumonia", k: int = SMOTE_NEI
     synth = with_b.select(
         F.lit(None).cast("string").alias(id_col), F.lit(minority).alias(label),
         F.zip_with("fa", "fb", lambda a, b: a + F.col("u") * (b - a)).alias("features"),
-        F.lit(True).alias("synthetic"), "parent_a", "parent_b",
+        F.lit(True).alias("synthetic"),
+        *[F.substring_index(p, COPY_MARK, 1).alias(p) for p in ("parent_a", "parent_b")],
     )
     return base.unionByName(synth)

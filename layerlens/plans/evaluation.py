@@ -73,6 +73,11 @@ def micro_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.micro_confusion(cells(spark, base_dir))
 
 
+def sigmoid_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw outputs of each scored image, copies once, and the probabilities that the logistic function gives."""
+    return outputs_to_probabilities(read_table(spark, base_dir, "raw_outputs").distinct(), "outputs")
+
+
 def outputs_to_probabilities(vectors: DataFrame, col: str = "raw_outputs", out: str = "probabilities") -> DataFrame:
     """Apply the logistic function element by element to each row's vector of raw model outputs.
 

@@ -9,7 +9,7 @@ from layerlens.operators import access, layers
 from layerlens.operators.distributions import with_age_band
 from layerlens.operators.profiling import null_counts as _null_counts
 from layerlens.operators.profiling import schema_profile as _schema_profile
-from layerlens.session import run_dir
+from layerlens.session import stored_dir
 from layerlens.sources.lake import read_tree, register_table, write_layer, write_partitioned
 from layerlens.sources.tables import read_table
 
@@ -36,7 +36,8 @@ def diamond(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_bronze(spark: SparkSession, base_dir: str, lake_root: str, table_name: str = BRONZE_TABLE) -> DataFrame:
     """Write the raw export unchanged as bronze Parquet and register it by name."""
     out = write_layer(bronze(spark, base_dir), f"{lake_root}/bronze")
-    register_table(spark, table_name, f"{lake_root}/bronze")
+    if not register_table(spark, table_name, f"{lake_root}/bronze"):
+        spark.catalog.refreshTable(table_name)
     return out
 
 
@@ -60,22 +61,22 @@ def build_lake(spark: SparkSession, base_dir: str, lake_root: str) -> DataFrame:
 
 def bronze_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the raw export as bronze, register it, and return bronze as read back."""
-    return land_bronze(spark, base_dir, run_dir(spark, "bronze_landing"))
+    return land_bronze(spark, base_dir, stored_dir(spark, base_dir, "lake"))
 
 
 def silver_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean bronze into silver, write it, and return it as read back."""
-    return write_layer(silver(spark, base_dir), run_dir(spark, "silver_layer") + "/silver")
+    return write_layer(silver(spark, base_dir), stored_dir(spark, base_dir, "lake/silver"))
 
 
 def gold_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scale silver into gold, write it, and return it as read back."""
-    return write_layer(gold(spark, base_dir), run_dir(spark, "gold_layer") + "/gold")
+    return write_layer(gold(spark, base_dir), stored_dir(spark, base_dir, "lake/gold"))
 
 
 def diamond_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the dashboard-serving diamond from silver, write it, and return it."""
-    return write_layer(diamond(spark, base_dir), run_dir(spark, "diamond_layer") + "/diamond")
+    return write_layer(diamond(spark, base_dir), stored_dir(spark, base_dir, "lake/diamond"))
 
 
 def diamond_from_gold(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,13 +86,13 @@ def diamond_from_gold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lake_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild bronze, silver, gold and diamond and report each layer's row count."""
-    return build_lake(spark, base_dir, run_dir(spark, "lake_build"))
+    return build_lake(spark, base_dir, stored_dir(spark, base_dir, "lake"))
 
 
 def silver_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze rows that silver rejects or keeps without a gender, written as a table."""
     rejects = layers.silver_rejects(bronze(spark, base_dir))
-    return write_layer(rejects, run_dir(spark, "silver_quarantine") + "/quarantine")
+    return write_layer(rejects, stored_dir(spark, base_dir, "lake/silver_quarantine"))
 
 
 def duplicate_image_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def duplicate_image_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partitioned_layer_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write silver partitioned by view position, then read the whole tree back."""
-    path = run_dir(spark, "partitioned_layer_write") + "/silver_by_view"
+    path = stored_dir(spark, base_dir, "lake/silver_by_view")
     write_partitioned(silver(spark, base_dir), path, "view_position")
     return read_tree(spark, path, "view_position", layers.SILVER_COLUMNS)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,6 +61,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def stored_dir(spark: SparkSession, base_dir: str, part: str) -> str:
+    """The lasting folder of ``part`` (a layer, or a stream with its checkpoint) for the collection at ``base_dir``.
+
+    Every run gets the same folder, so a rerun replaces a layer and a stream goes on where it stopped.
+    """
+    source = base_dir.rstrip("/")
+    return f"{shared_dir(spark)}/layerlens/{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:8]}/{part}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/layerlens/{job}-{uuid.uuid4().hex[:12]}"

@@ -7,7 +7,10 @@ input leaves the same files, never appended ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
+
+# Stands for an empty text in a partition folder's name, which can't be empty.
+EMPTY_VALUE = "(empty text)"
 
 
 def write_layer(df: DataFrame, path: str) -> DataFrame:
@@ -25,27 +28,24 @@ def register_table(spark: SparkSession, name: str, path: str) -> bool:
     """Name the Parquet data at ``path`` as a queryable table.
 
     The first registration of a name wins: registering it again keeps the earlier
-    one. Returns True when this call created the name. The name is a lazy view over
-    the path, so it always reads the files currently there.
+    one. Returns True when this call created the name. The name is a catalog table over
+    the path; ``spark.catalog.refreshTable`` makes it show files written since.
     """
     if spark.catalog.tableExists(name):
         return False
-    try:
-        spark.read.parquet(path).createTempView(name)
-    except AnalysisException:
-        if spark.catalog.tableExists(name):
-            return False
-        raise
+    spark.catalog.createTable(name, path=path, source="parquet")
     return True
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Replace the tree at ``path`` with one folder per value of ``column``.
 
-    NULL goes to Spark's default-partition folder and reads back as NULL. Rows are
-    clustered by the column first, so each task writes few folders.
+    NULL goes to Spark's default-partition folder and reads back as NULL; an empty text has a
+    reserved folder name. Rows are clustered by the column first, so each task writes few folders,
+    and adaptive execution spreads a value with many rows over several tasks.
     """
-    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    named = df.withColumn(column, F.when(F.col(column) == "", EMPTY_VALUE).otherwise(F.col(column)))
+    named.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_tree(spark: SparkSession, path: str, partition_column: str, column_order: list[str]) -> DataFrame:
@@ -58,7 +58,8 @@ def read_tree(spark: SparkSession, path: str, partition_column: str, column_orde
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     try:
         df = spark.read.option("basePath", path).parquet(path)
-        df = df.select(*column_order)
+        value = F.col(partition_column)
+        df = df.withColumn(partition_column, F.when(value == EMPTY_VALUE, "").otherwise(value)).select(*column_order)
         df.schema  # resolve the file listing while inference is off
     finally:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", prev)

@@ -71,14 +71,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files arriving in ``base_dir``.
 
-    Every file whose name matches ``name.parquet`` or ``name-*.parquet`` is a unit of
-    arrival, so new parts dropped into the folder are picked up by later micro-batches.
+    The table may be single files (``name.parquet``, ``name-*.parquet``) or a folder ``name.parquet`` of part files.
+    Each file is a unit of arrival: later micro-batches pick up new ones. A missing table is an error.
     """
-    schema = SCHEMAS.get(name) or spark.read.parquet(table_path(base_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{base_dir}/{name}*.parquet"
+    there = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    reader = spark.readStream.schema(there.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(path)
 
 
 def read_image_folder(spark: SparkSession, folder: str, pattern: str = "*.png") -> DataFrame:
