@@ -94,9 +94,9 @@ class LanguageModel:
     limits: np.ndarray | None = None
 
     def cross_entropy(self, text: str | None) -> np.ndarray | None:
-        """Nats for each letter in every language; None if the text has no letter."""
+        """Nats for each letter in every language; None if the text has no letter, or no language is known."""
         codes = letter_codes(text or "")
-        if not codes.any():
+        if not codes.any() or not self.langs:
             return None
         keys = _sequences(np.r_[np.uint8(0), codes])
         at = np.minimum(np.searchsorted(self.sequences, keys), len(self.sequences) - 1)
@@ -120,13 +120,14 @@ def fit(texts: DataFrame, calibration_rows: int = 4000, false_rejection: float =
 
     All texts are counted, whole. About ``calibration_rows`` of them, picked by a hash, then set how sharply a
     difference in cross-entropy favours a language, and each language's limit: a text above it is rejected as foreign
-    to every language. At most ``false_rejection`` of the language's own picked texts lie above.
+    to every language. At most ``false_rejection`` of the language's own picked texts lie above. Without any row, the model
+    knows no language and finds every text unknown.
     """
     texts = texts.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts = texts.mapInPandas(_count, "lang string, sequence int, n bigint").groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     langs = sorted(counts["lang"].unique())
     if not langs:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel([], *[np.empty(0)] * 4)
     tables = []
     for lang in langs:
         of = counts[counts["lang"] == lang]
