@@ -118,11 +118,35 @@ def test_denormalize_keeps_nulls(spark):
     assert rgb[3] is None and rgb[0] == pytest.approx(RGB_MEANS[0]) and len(rgb) == 12
 
 
-def test_embedding_is_batched_and_repeatable(files):
+def plain_maps(network, tensor):
+    """The network's last maps for one image, cell by cell."""
+    x = tensor.astype(float)
+    for weights, bias in network.layers:
+        side = weights.shape[2]
+        x = np.array([[[max(0.0, float((x[:, r:r + side, c:c + side] * w).sum() + b)) for c in range(0, x.shape[2], side)]
+                       for r in range(0, x.shape[1], side)] for w, b in zip(weights, bias)])
+    return x
+
+
+def test_network_from_its_units(spark, data_root, files):
+    network = img.FindingNetwork.from_units(spark.read.parquet(data_root + "/sf0.001/network_units.parquet"))
+    assert [w.shape for w, _ in network.layers] == [(16, 3, 8, 8), (32, 16, 2, 2), (64, 32, 2, 2)]
+    assert len(network.labels) == 14 and network.labels == sorted(network.labels)
+    batch = np.random.default_rng(1).normal(size=(2, 3, 64, 64))
+    maps = network.feature_maps(batch)
+    assert np.allclose(maps[1], plain_maps(network, batch[1]), atol=1e-3)
     df, _ = files
-    a = {r["path"]: r["features"] for r in img.embed_files(df, size=32, batch_size=2).collect()}
-    b = {r["path"]: r["features"] for r in img.embed_files(df, size=32, batch_size=3).collect()}
-    assert len(a) == 4 and all(len(v) == 64 for v in a.values())
-    for k in a:
-        assert np.allclose(a[k], b[k], atol=1e-5)
-    assert np.allclose(a["images_001/a.png"], a["images_013/a.png"])
+    a, b = ({r["path"]: r["features"] for r in img.run_network(df, network, "embed", "features array<double>", size=32, batch_size=n).collect()} for n in (2, 3))
+    assert len(a) == 4 and all(len(v) == 64 and np.allclose(v, b[k], atol=1e-5) for k, v in a.items())
+
+
+def test_a_bright_corner_lights_up(spark):
+    one = np.ones((1, 3, 2, 2), dtype=np.float32)
+    network = img.FindingNetwork([(one, np.zeros(1, dtype=np.float32))], ["Mass", "Nodule"], np.array([[1.0], [-1.0]]), np.zeros(2))
+    pixels = np.zeros((8, 8, 1), dtype=np.uint8)
+    pixels[:2, 6:] = 255
+    df = spark.createDataFrame([("a/x.png", bytearray(png(pixels)))], "path string, content binary")
+    schema = "top_label string, top_score double, cam array<double>, cam_height int, cam_width int"
+    row = img.run_network(df, network, "explain", schema, size=8).first()
+    assert (row["top_label"], row["cam_height"], row["cam_width"]) == ("Mass", 4, 4)
+    assert row["cam"][3] == 1.0 and sum(row["cam"]) == 1.0

@@ -128,3 +128,14 @@ def test_distributed_reduction_gives_the_same_fit(spark, monkeypatch):
     monkeypatch.setattr(mdl, "DRIVER_SUM_LIMIT", 0)
     grouped = mdl.fit_logistic(df, "features", "pneumonia", 6)
     assert np.allclose(small.weights, grouped.weights, atol=1e-9) and np.allclose(small.bias, grouped.bias, atol=1e-9)
+
+
+def test_forest_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, int(x[0] + x[1] > 0), 1.0, x.tolist()) for i, x in enumerate(rng.normal(size=(300, 6)))]
+    df = spark.createDataFrame(rows, "id int, y int, w double, features array<double>")
+    scores = []
+    for parts in (2, 5):
+        model = mdl.fit_forest(df.repartition(parts), "y", "w", trees=10)
+        scores.append({r["id"]: r["probability"] for r in mdl.predict_forest(df, model).collect()})
+    assert scores[0] == scores[1] and 0 <= min(scores[0].values()) < max(scores[0].values()) <= 1
