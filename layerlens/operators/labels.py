@@ -160,3 +160,41 @@ def label_correlation(df: DataFrame) -> DataFrame:
     denom = F.sqrt(na * (N - na) * nb * (N - nb))
     corr = F.when(denom > 0, (N * nab - na * nb) / denom)
     return full.select("label_a", "label_b", corr.alias("corr"))
+
+
+def cooccurrence_counts(df: DataFrame, group: str, groups: Sequence[str], labels: Sequence[str] = FINDINGS) -> DataFrame:
+    """Rows of each group that have both findings, for every ordered pair of findings, 0 where none has.
+
+    Rows are counted by their set of findings first; pairs are formed from the few distinct sets.
+    """
+    found = F.filter(F.lit(list(labels)), lambda x: F.coalesce(F.col("findings").contains(x), F.lit(False)))
+    sets = df.groupBy(group, found.alias("found")).agg(F.count("*").alias("m"))
+    pairs = sets.select(group, "m", "found", F.explode("found").alias("label_a")).select(
+        group, "m", "label_a", F.explode("found").alias("label_b"))
+    grid = df.sparkSession.createDataFrame([(g, a, b) for g in groups for a in labels for b in labels], f"{group} string, label_a string, label_b string")
+    counts = pairs.groupBy(group, "label_a", "label_b").agg(F.sum("m").alias("m"))
+    return grid.join(counts, [group, "label_a", "label_b"], "left").select(
+        group, "label_a", "label_b", F.coalesce("m", F.lit(0)).cast("bigint").alias("n"))
+
+
+def progression(df: DataFrame, labels: Sequence[str] = FINDINGS, span: int = 1000) -> DataFrame:
+    """How often each finding appeared, resolved, persisted or was absent from one visit of a patient to the next.
+
+    ``df`` has patient_id, follow_up and findings (not NULL). Visits are put in order within ``span`` follow-up numbers;
+    the last visit of a span meets the first one of the patient's next span. So a patient with very many visits is
+    spread over tasks.
+    """
+    bits = [F.when(F.col("findings").contains(x), F.lit(1 << i)).otherwise(0) for i, x in enumerate(labels)]
+    visits = df.groupBy("patient_id", "follow_up").agg(F.bit_or(sum(bits[1:], bits[0])).alias("now")).withColumn(
+        "span", F.floor(F.col("follow_up") / span))
+    first = visits.groupBy("patient_id", "span").agg(F.min_by("now", "follow_up").alias("first"))
+    after = first.select("patient_id", "span", F.lead("first").over(Window.partitionBy("patient_id").orderBy("span")).alias("after"))
+    own = visits.withColumn("later", F.lead("now").over(Window.partitionBy("patient_id", "span").orderBy("follow_up")))
+    pairs = own.join(after.withColumnRenamed("patient_id", "patient").withColumnRenamed("span", "part"),
+                     F.col("patient_id").eqNullSafe(F.col("patient")) & F.col("span").eqNullSafe(F.col("part")))
+    counted = pairs.select("now", F.coalesce("later", "after").alias("later")).where("later IS NOT NULL").groupBy("now", "later").agg(F.count("*").alias("m"))
+    each = F.array(*[F.struct(F.lit(x).alias("label"), F.lit(1 << i).alias("bit")) for i, x in enumerate(labels)])
+    marked = counted.select("m", "now", "later", F.inline(each))
+    had, has = F.col("now").bitwiseAND(F.col("bit")) > 0, F.col("later").bitwiseAND(F.col("bit")) > 0
+    total = lambda cond, name: F.sum(F.when(cond, F.col("m")).otherwise(0)).alias(name)
+    return marked.groupBy("label").agg(total(~had & has, "appeared"), total(had & ~has, "resolved"), total(had & has, "persisted"), total(~had & ~has, "absent"))

@@ -18,6 +18,7 @@ from layerlens.plans import lake as lake_sql
 from layerlens.plans.lake import diamond, gold, silver
 from layerlens.presets import FINDINGS
 from layerlens.session import run_dir
+from layerlens.sources.tables import read_table
 from layerlens.sources.lake import write_layer
 
 
@@ -90,6 +91,16 @@ def top_label_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return lab.top_label_share(top_labels(spark, base_dir))
 
 
+def label_cooccurrence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often two findings occur together, per gender: the table behind a heat map of comorbidity."""
+    return lab.cooccurrence_counts(cohort(spark, base_dir), "gender", ("Male", "Female"))
+
+
+def finding_progression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each finding appears, persists or resolves from one visit of a patient to the next."""
+    return lab.progression(read_table(spark, base_dir, "xray_entries").where("findings IS NOT NULL"))
+
+
 def order_by_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Findings ranked by their total over genders."""
     return lab.order_by_frequency(label_counts_by_group(spark, base_dir))
@@ -338,3 +349,21 @@ SELECT a.label AS label_a, b.label AS label_b,
                  / sqrt(CAST(a.na AS DOUBLE) * (n.total - a.na) * b.na * (n.total - b.na)) END AS corr
 FROM s a CROSS JOIN s b CROSS JOIN n LEFT JOIN p ON p.la = a.label AND p.lb = b.label
 """
+
+_FINDING_ROWS = "(SELECT unnest([" + ", ".join(f"'{x}'" for x in FINDINGS) + "]) AS label)"
+
+COOCCURRENCE_SQL = f"""
+SELECT g.gender, a.label AS label_a, b.label AS label_b,
+       count(c.findings) FILTER (contains(c.findings, a.label) AND contains(c.findings, b.label)) AS n
+FROM (VALUES ('Male'), ('Female')) g(gender) CROSS JOIN {_FINDING_ROWS} a CROSS JOIN {_FINDING_ROWS} b
+LEFT JOIN ({COHORT_ROWS_SQL}) c ON c.gender = g.gender GROUP BY ALL
+"""
+
+PROGRESSION_SQL = f"""
+WITH v AS (SELECT patient_id, follow_up, label, bool_or(contains(findings, label)) AS has
+           FROM xray_entries, {_FINDING_ROWS} WHERE findings IS NOT NULL GROUP BY ALL),
+p AS (SELECT label, has, lead(has) OVER (PARTITION BY patient_id, label ORDER BY follow_up) AS later FROM v)
+SELECT label, count(*) FILTER (NOT has AND later) AS appeared, count(*) FILTER (has AND NOT later) AS resolved,
+       count(*) FILTER (has AND later) AS persisted, count(*) FILTER (NOT has AND NOT later) AS absent
+FROM p WHERE later IS NOT NULL GROUP BY label
+"""

@@ -76,6 +76,13 @@ def train_test_split(spark: SparkSession, base_dir: str, seed: int = SEED) -> Da
         "image_id", "findings", LABEL, "split")
 
 
+def patient_level_split(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """The balanced pneumonia sample split by patient, so that no patient has images on both sides."""
+    rows = _balanced(spark, base_dir, seed).withColumn("patient", F.substring_index("image_id", "_", 1))
+    drawn = smp.train_test_split(rows.select("patient").distinct(), TEST_FRACTION, seed, "patients", unique_by=["patient"])
+    return rows.join(drawn.select("patient", "split"), "patient").select("image_id", "patient", "findings", LABEL, "split")
+
+
 def stratified_folds(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
     """Five folds over the training rows, spread evenly within each class."""
     split = smp.train_test_split(_balanced(spark, base_dir, seed), TEST_FRACTION, seed)

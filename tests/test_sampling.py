@@ -86,3 +86,15 @@ def test_split_overlap_counts_shared_owners(spark):
     row = smp.split_overlap(split, owners).collect()[0]
     assert (row["owners"], row["train_only"], row["test_only"], row["in_both"], row["test_rows_of_shared"]) == (
         3, 1, 1, 1, 1)
+
+
+def test_patient_split_keeps_patients_whole(spark, data_root):
+    import math
+
+    from layerlens.plans import training
+
+    base = data_root + "/sf0.01"
+    split = training.patient_level_split(spark, base).toPandas()
+    assert len(split) == training.undersample_majority(spark, base).count()
+    sides = split.groupby("patient")["split"].agg(["nunique", "first"])
+    assert (sides["nunique"] == 1).all() and (sides["first"] == "test").sum() == math.ceil(0.2 * len(sides))
