@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerlens.llm.tables import SPACES, ascii_lower, without
+from layerlens.llm.tables import SPACES, ascii_lower
 
 
 def _line_keys(lines: DataFrame, min_chars: int) -> DataFrame:

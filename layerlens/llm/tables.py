@@ -31,8 +31,3 @@ def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     plain = F.length(text) == F.octet_length(text)
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-
-
-def without(df: DataFrame, *names: str) -> list[Column]:
-    """The columns of ``df`` but those that an operator is about to add under ``names``."""
-    return [df[f"`{c}`"] for c in df.columns if c.lower() not in {n.lower() for n in names}]

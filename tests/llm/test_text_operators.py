@@ -1,4 +1,3 @@
-import hashlib
 from collections import defaultdict
 
 from pyspark.sql import functions as F
