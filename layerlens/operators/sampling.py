@@ -54,17 +54,14 @@ def identified(df: DataFrame, unique_by: Sequence[str] | None = None) -> DataFra
     return number_copies(df)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int = SEED, salt: str = "sample", small_limit: int = 100_000,
+def sample_exact(df: DataFrame, n: int, seed: int = SEED, salt: str = "sample",
                  unique_by: Sequence[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows drawn uniformly without replacement.
 
-    Rows are ordered by a seeded key and the first ``n`` kept. For ``n`` up to
-    ``small_limit`` this is a top-n (each task keeps n candidates); beyond it, exact
-    positions from bucketed ranks are compared with ``n``.
+    Rows are ordered by a seeded key and those at the first ``n`` positions kept. ``unique_by`` names columns that
+    tell all rows apart, if there are such; otherwise exact copies are numbered first.
     """
-    keyed = with_key(df if ROW_ID in df.columns else number_copies(df), seed, salt)
-    if n <= small_limit:
-        return keyed.orderBy("__key", ROW_ID).limit(n).drop("__key")
+    keyed = with_key(identified(df, unique_by), seed, salt)
     return hash_positions(keyed, "__key", tiebreak=[ROW_ID], name="__pos").where(F.col("__pos") < n).drop("__key", "__pos")
 
 

@@ -28,8 +28,8 @@ def test_exact_sample_size_and_repeatability(spark):
     assert multiset(a) == multiset(b)
     assert max(multiset(a).values()) == 1
     assert smp.sample_exact(table(spark), 5000).count() == 1010
-    # A large n takes the distributed-position path and gives the same rows.
-    c = smp.sample_exact(table(spark, parts=5), 300, seed=11, small_limit=10)
+    # Distributed positions give the same rows as one global sort by the seeded key.
+    c = smp.with_key(smp.number_copies(table(spark, parts=5)), 11, "sample").orderBy("__key", smp.ROW_ID).limit(300)
     assert multiset(c) == multiset(a)
 
 
