@@ -216,6 +216,38 @@ def roc_auc(cells: DataFrame, label: str | None = POSITIVE_LABEL, group: tuple[s
     return agg.select(*g, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"), auc.alias("auc"))
 
 
+def compare_models(scored: DataFrame, label: str, cut: float = BINARY_CUT) -> DataFrame:
+    """Precision, recall and F1 of the positive class at a strict cut, and the ROC area, per model.
+
+    ``scored`` has model, probability and the 0/1 column ``label``. The area is NULL if a class is missing.
+    """
+    cells = scored.select("model", F.col("probability").alias("score"), F.col(label).alias("truth"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    at_cut = _counts(cells, ["model"], cut).select(
+        "model", (tp + fp + fn + F.col("tn")).alias("test_rows"), (tp + fn).alias("positives"), _div(tp, tp + fp).alias("precision"),
+        _div(tp, tp + fn).alias("recall"), _f1(tp, fp, fn).alias("f1"))
+    return at_cut.join(roc_auc(cells, None, ("model",)).select("model", "auc"), "model", "left")
+
+
+def best_cuts(cells: DataFrame, group: tuple[str, ...] = ("run_id", "label")) -> DataFrame:
+    """The cut with the best F1 per group that has a positive cell; of equal ones the largest.
+
+    A cell is predicted positive if its score lies above the cut. Cuts tried are 0 and every distinct score.
+    """
+    g = list(group)
+    curve = _score_groups(cells, g)
+    totals = curve.groupBy(*g).agg(
+        F.sum("pos").alias("positives"), F.sum(F.when(F.col("score") > 0, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(F.col("score") > 0, F.col("neg")).otherwise(0)).alias("fp")).where(F.col("positives") > 0)
+    at_scores = curve.select(*g, F.col("score").alias("cut"), (F.col("cum_pos") - F.col("pos")).alias("tp"),
+                             (F.col("cum_neg") - F.col("neg")).alias("fp"))
+    tried = at_scores.unionByName(totals.select(*g, F.lit(0.0).alias("cut"), "tp", "fp")).join(totals.select(*g, "positives"), g)
+    tp, fp, positives = F.col("tp"), F.col("fp"), F.col("positives")
+    best = F.max(F.struct(_f1(tp, fp, positives - tp).alias("f1"), "cut", _div(tp, tp + fp).alias("precision"),
+                          _div(tp, positives).alias("recall"))).alias("best")
+    return tried.groupBy(*g, "positives").agg(best).select(*g, "positives", "best.cut", "best.precision", "best.recall", "best.f1")
+
+
 def per_label_roc_auc(cells: DataFrame) -> DataFrame:
     """AUC per (run, label) with at least one positive; NULL when there is no negative."""
     return roc_auc(cells, None, ("run_id", "label"), require_negatives=False)

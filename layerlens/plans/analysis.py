@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from layerlens.operators import distributions as dist
 from layerlens.operators import labels as lab
 from layerlens.operators.profiling import describe_numeric as _describe
+from layerlens.operators.profiling import null_counts as _null_counts
 from layerlens.operators.profiling import schema_profile as _schema_profile
 from layerlens.plans import lake as lake_sql
-from layerlens.plans.lake import diamond, gold, silver
+from layerlens.plans.lake import gold, silver
 from layerlens.presets import FINDINGS
 from layerlens.session import run_dir
 from layerlens.sources.tables import read_table
@@ -141,7 +142,7 @@ def dashboard_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     per age band, the rows per view position, and the top-ten findings (lower-cased,
     as the dashboard shows them) with their shares.
     """
-    d = diamond(spark, base_dir)
+    d = lake_sql.diamond_layer(spark, base_dir)
     pop = d.where(F.col("age").between(0, 120) & F.col("gender").isin("Male", "Female"))
     hist = dist.histogram(pop, "age", 30).select(
         F.lit("age_histogram").alias("chart"), F.concat_ws("-", F.col("bin_start"), F.col("bin_end")).alias("key"),
@@ -173,27 +174,37 @@ def dashboard_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole exploratory analysis of silver as one long table (section, key, value).
 
-    Sections follow the narrowing populations: the profile of all silver rows, the
-    profile of rows with age below 100 and its age histogram and finding counts by
-    gender, then the cohort's bands, views, token counts and label correlation.
+    Sections follow the narrowing populations: present and missing values of all silver rows; the
+    same for rows with age below 100, with their numeric summary, age histogram and finding counts by
+    gender; then the cohort's age box and density, bands, views, token counts, top findings with their
+    shares, and label correlation. Silver is written once and every section reads the stored layer.
     """
-    s = silver(spark, base_dir)
+    s = lake_sql.silver_layer(spark, base_dir)
     young = dist.below_age(s)
     coh = dist.analysis_cohort(s)
 
     def rows(section, df, key, value):
         return df.select(F.lit(section).alias("section"), key.cast("string").alias("key"), value.cast("double").alias("value"))
 
+    def measures(section, df, key, names):
+        value = F.inline(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in names]))
+        return rows(section, df.select(key.alias("of"), value), F.concat_ws("/", "of", "measure"), F.col("value"))
+
+    top = lab.top_label_share(lab.top_labels(lab.label_frequency(coh), 10))
     parts = [
+        rows("missing_all", _null_counts(s), F.col("column_name"), F.col("missing")),
         rows("profile_all", _schema_profile(s), F.col("column_name"), F.col("non_null")),
         rows("profile_below_100", _schema_profile(young), F.col("column_name"), F.col("non_null")),
-        rows("describe_age_below_100", _describe(young, ["age"]), F.lit("age_mean"), F.col("mean")),
+        measures("numeric_summary_below_100", _describe(young), F.col("column_name"), ["n", "mean", "std", "min", "q25", "q50", "q75", "max"]),
         rows("age_histogram", dist.histogram(young, "age", 30), F.col("bin"), F.col("n")),
         rows("findings_by_gender", lab.label_counts_by_group(young), F.concat_ws("/", "label", "gender"), F.col("n")),
         rows("no_finding_by_gender", lab.no_finding_by_group(young), F.col("gender"), F.col("n")),
         rows("age_bands", dist.band_counts(coh), F.col("band"), F.col("n")),
         rows("view_positions", dist.value_counts(coh, "view_position"), F.col("view_position"), F.col("n")),
         rows("label_frequency", lab.label_frequency(coh), F.col("label"), F.col("n")),
+        measures("age_box", dist.group_box_stats(coh), F.col("gender"), ["min", "whisker_low", "q1", "median", "q3", "whisker_high", "max"]),
+        rows("age_density", dist.group_density(coh), F.concat_ws("/", "gender", "point"), F.col("density")),
+        measures("top_findings", top, F.col("label"), ["n", "share"]),
         rows("label_correlation", lab.label_correlation(coh), F.concat_ws("/", "label_a", "label_b"), F.col("corr")),
     ]
     out = parts[0]

@@ -63,6 +63,11 @@ def per_label_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.per_label_roc_auc(cells(spark, base_dir))
 
 
+def best_score_cuts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability cut with the best F1 per finding and run."""
+    return m.best_cuts(cells(spark, base_dir))
+
+
 def binary_cross_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean binary cross-entropy per run over all cells."""
     return m.binary_cross_entropy(cells(spark, base_dir))
@@ -222,3 +227,15 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS cells,
              + (1 - truth) * CASE WHEN score < 1 THEN greatest(ln(1 - score), -100.0) ELSE -100.0 END)) AS loss
 FROM ({SCORED_CELLS_SQL}) GROUP BY run_id
 """
+
+BEST_CUTS_SQL = f"""
+WITH c AS MATERIALIZED ({SCORED_CELLS_SQL}),
+t AS (SELECT DISTINCT run_id, label, score AS cut FROM c UNION SELECT DISTINCT run_id, label, 0.0 FROM c),
+n AS (SELECT t.run_id, t.label, t.cut, sum(truth) AS positives, count(*) FILTER (score > cut AND truth = 1) AS tp,
+             count(*) FILTER (score > cut AND truth = 0) AS fp
+      FROM t JOIN c ON t.run_id = c.run_id AND t.label = c.label GROUP BY ALL HAVING sum(truth) > 0),
+f AS (SELECT *, 2.0 * tp / (tp + fp + positives) AS f1 FROM n)
+SELECT run_id, label, CAST(positives AS BIGINT) AS positives, cut, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       tp / positives AS recall, f1
+FROM f QUALIFY row_number() OVER (PARTITION BY run_id, label ORDER BY f1 DESC, cut DESC) = 1
+"""

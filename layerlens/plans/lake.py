@@ -14,6 +14,7 @@ from layerlens.sources.lake import read_tree, register_table, write_layer, write
 from layerlens.sources.tables import read_table
 
 BRONZE_TABLE = "bronze"
+LAYER_NAMES = ("bronze", "silver", "gold", "diamond")
 
 
 def bronze(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,19 +42,30 @@ def land_bronze(spark: SparkSession, base_dir: str, lake_root: str, table_name:
     return out
 
 
-def build_lake(spark: SparkSession, base_dir: str, lake_root: str) -> DataFrame:
-    """Rebuild every layer below ``lake_root`` and report the rows written per layer.
+def rebuild_layers(spark: SparkSession, lake_root: str) -> dict[str, int]:
+    """Replace silver, gold and diamond below ``lake_root`` from its stored bronze; rows of every layer.
 
-    Bronze is landed first; silver is built from the landed bronze; gold and diamond
-    are built from the written silver, so each layer reads its parent once from
-    Parquet rather than recomputing the chain. Every layer is replaced whole.
+    Gold and diamond are built from the written silver, so each layer reads its parent once from
+    Parquet rather than recomputing the chain.
     """
-    b = land_bronze(spark, base_dir, lake_root)
+    b = spark.read.parquet(f"{lake_root}/bronze")
     s = write_layer(layers.build_silver(b), f"{lake_root}/silver")
     g = write_layer(layers.build_gold(s), f"{lake_root}/gold")
     d = write_layer(layers.build_diamond(s), f"{lake_root}/diamond")
-    counts = [(name, df.count()) for name, df in (("bronze", b), ("silver", s), ("gold", g), ("diamond", d))]
-    return spark.createDataFrame(counts, "layer string, row_count bigint")
+    return {name: df.count() for name, df in zip(LAYER_NAMES, (b, s, g, d))}
+
+
+def show_current_rows(spark: SparkSession, lake_root: str, name_suffix: str = "") -> None:
+    """Register every layer below ``lake_root`` under its name, and let names that exist show the rows stored now."""
+    for layer in LAYER_NAMES:
+        if not register_table(spark, layer + name_suffix, f"{lake_root}/{layer}"):
+            spark.catalog.refreshTable(layer + name_suffix)
+
+
+def build_lake(spark: SparkSession, base_dir: str, lake_root: str, name_suffix: str = "") -> DataFrame:
+    """Land the raw export as bronze below ``lake_root``, rebuild every layer from it, and report the rows of each."""
+    land_bronze(spark, base_dir, lake_root, BRONZE_TABLE + name_suffix)
+    return spark.createDataFrame(list(rebuild_layers(spark, lake_root).items()), "layer string, row_count bigint")
 
 
 # ---- jobs of (spark, base_dir) -------------------------------------------------------
@@ -84,6 +96,14 @@ def diamond_from_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.build_diamond_from_gold(gold(spark, base_dir))
 
 
+def publish_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write gold and diamond under the business column names that models and dashboards read; return that gold."""
+    s = silver_layer(spark, base_dir)
+    for name, layer in (("diamond", layers.build_diamond(s)), ("gold", layers.build_gold(s))):
+        published = write_layer(layers.rename_columns(layer, layers.BUSINESS_NAMES), stored_dir(spark, base_dir, f"lake/published_{name}"))
+    return published
+
+
 def lake_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild bronze, silver, gold and diamond and report each layer's row count."""
     return build_lake(spark, base_dir, stored_dir(spark, base_dir, "lake"))
@@ -192,6 +212,8 @@ SELECT image_id, gender, view_position, findings,
 FROM s, b
 """
 
+PUBLISHED_GOLD_ROWS_SQL = "SELECT " + ", ".join(f"{c} AS {layers.BUSINESS_NAMES[c]}" for c in layers.GOLD_COLUMNS) + f" FROM ({GOLD_ROWS_SQL})"
+
 DIAMOND_ROWS_SQL = f"""
 SELECT image_id, findings, follow_up, age, view_position, gender FROM ({SILVER_ROWS_SQL})
 """

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -281,6 +282,46 @@ def load_logistic(spark: SparkSession, path: str):
     return model, list(rows[0]["means"]), list(rows[0]["stds"])
 
 
+def save_model(spark: SparkSession, name: str, path: str, model, means: list[float], stds: list[float]) -> None:
+    """Write a fitted model with the scaling state that raw features need."""
+    if name == "logistic_regression":
+        return save_logistic(spark, path, model, means, stds)
+    spark.createDataFrame([(means, stds)], "means array<double>, stds array<double>").write.mode("overwrite").parquet(path + "/scaler")
+    if name == "svm":
+        mdl.save_kernel_svm(spark, path + "/model", model)
+    else:
+        model.write().overwrite().save(path + "/model")
+
+
+def load_model(spark: SparkSession, name: str, path: str):
+    """(model, means, stds) of a model that ``save_model`` wrote."""
+    if name == "logistic_regression":
+        return load_logistic(spark, path)
+    scaler = spark.read.parquet(path + "/scaler").first()
+    model = mdl.load_kernel_svm(spark, path + "/model") if name == "svm" else RandomForestClassificationModel.load(path + "/model")
+    return model, list(scaler["means"]), list(scaler["stds"])
+
+
+def score_saved_model(name: str, path: str, rows: DataFrame) -> DataFrame:
+    """Pneumonia probabilities of raw feature rows by a saved model."""
+    model, means, stds = load_model(rows.sparkSession, name, path)
+    return predict_model(name, model, feat.apply_standardizer(rows, means, stds)).select("image_id", LABEL, "probability")
+
+
+def pneumonia_model_comparison(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Fit and save the three pneumonia models, then compare the reloaded ones on the held-out rows at the 0.2 cut."""
+    out = run_dir(spark, "pneumonia_model_comparison")
+    train, test = _train_test(prepare_binary(spark, base_dir, seed, out_dir=out))
+    (means, stds), (ztrain,) = _standardized(train)
+    scored = None
+    for name in MODEL_NAMES:
+        path = f"{out}/models/{name}"
+        save_model(spark, name, path, fit_model(name, ztrain, seed), means, stds)
+        scores = score_saved_model(name, path, test).select(F.lit(name).alias("model"), "image_id", LABEL, "probability")
+        scored = scores if scored is None else scored.unionByName(scores)
+    return met.compare_models(write_layer(scored, out + "/holdout_scores"), LABEL, BINARY_CUT)
+
+
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the logistic model with its scaler, save, reload and score the test part twice."""
     out = run_dir(spark, "model_roundtrip")

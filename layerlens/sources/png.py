@@ -1,7 +1,6 @@
 """Decoding PNG bytes to pixel arrays inside Python tasks.
 
-Pillow is used when it is installed. Otherwise a small decoder handles the
-non-interlaced PNGs written by imaging exports: it checks the signature, every
+Pillow is used when it is installed. Otherwise a small decoder checks the signature, every
 chunk's CRC, the header and the end chunk, inflates the image data and reverses
 the per-row filters. Anything that fails a check is reported as undecodable.
 """
@@ -24,43 +23,60 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
+# Passes of an interlaced image: first row, first column, row step, column step.
+PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+
+
+def _average(line: bytearray, above: bytes, bpp: int) -> None:
+    for i in range(len(line)):
+        left = line[i - bpp] if i >= bpp else 0
+        line[i] = line[i] + (left + above[i] >> 1) & 0xFF
+
+
+def _paeth(line: bytearray, above: bytes, bpp: int) -> None:
+    for i in range(len(line)):
+        left, corner = (line[i - bpp], above[i - bpp]) if i >= bpp else (0, 0)
+        up = above[i]
+        by_left, by_up, by_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = left if by_left <= by_up and by_left <= by_corner else up if by_up <= by_corner else corner
+        line[i] = line[i] + nearest & 0xFF
+
+
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
+    """The bytes of each row without its filter. Rows that depend on one neighbour are restored as a whole."""
     data = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
     out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    for r in range(height):
-        ftype = int(data[r, 0])
-        line = data[r, 1:].astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 1:
-            cur = line.copy()
-            for i in range(bpp, stride):
-                cur[i] = (cur[i] + cur[i - bpp]) & 0xFF
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype == 3:
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prev[i]) >> 1)) & 0xFF
-        elif ftype == 4:
-            cur = line.copy()
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = prev[i]
-                c = prev[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[i] = (cur[i] + pred) & 0xFF
+    above = np.zeros(stride, dtype=np.uint8)
+    for row, (kind, line) in enumerate(zip(data[:, 0], data[:, 1:])):
+        if kind == 0:
+            out[row] = line
+        elif kind == 1:
+            lanes = np.pad(line, (0, -stride % bpp)).reshape(-1, bpp)
+            out[row] = np.cumsum(lanes, axis=0, dtype=np.uint8).reshape(-1)[:stride]
+        elif kind == 2:
+            out[row] = line + above
+        elif kind in (3, 4):
+            restored = bytearray(line.tobytes())
+            (_average if kind == 3 else _paeth)(restored, above.tobytes(), bpp)
+            out[row] = np.frombuffer(restored, dtype=np.uint8)
         else:
             raise ValueError("bad filter type")
-        out[r] = cur
-        prev = cur
+        above = out[row]
     return out
 
 
+def _samples(raw: bytes, height: int, width: int, samples: int, depth: int) -> np.ndarray:
+    """The 8-bit samples (height, width, samples) of an image or of one pass; smaller depths keep their values."""
+    bits = samples * depth
+    rows = _unfilter(raw, height, (width * bits + 7) // 8, max(1, bits // 8))
+    if depth == 16:
+        return rows.reshape(height, width, samples, 2)[..., 0]
+    if depth == 8:
+        return rows.reshape(height, width, samples)
+    cells = np.unpackbits(rows, axis=1).reshape(height, -1, depth)[:, :width]
+    return (cells @ (1 << np.arange(depth)[::-1])).astype(np.uint8)[:, :, None]
+
+
 def _decode_builtin(blob: bytes):
     if len(blob) < 8 or blob[:8] != SIGNATURE:
         return None
@@ -91,31 +107,23 @@ def _decode_builtin(blob: bytes):
     if header is None or not ended or not idat:
         return None
     width, height, depth, ctype, comp, filt, interlace = header
-    if width == 0 or height == 0 or comp != 0 or filt != 0 or interlace != 0 or ctype not in SAMPLES:
+    if width == 0 or height == 0 or comp != 0 or filt != 0 or interlace > 1 or ctype not in SAMPLES:
         return None
     samples = SAMPLES[ctype]
     if depth not in (1, 2, 4, 8, 16) or (depth < 8 and ctype not in (0, 3)) or (depth == 16 and ctype == 3):
         return None
-    bits = samples * depth
-    stride = (width * bits + 7) // 8
-    bpp = max(1, bits // 8)
-    raw = zlib.decompress(b"".join(idat))
-    if len(raw) != height * (stride + 1):
+    raw, at = zlib.decompress(b"".join(idat)), 0
+    px = np.zeros((height, width, samples), dtype=np.uint8)
+    for row, column, down, right in PASSES if interlace else ((0, 0, 1, 1),):
+        part = px[row::down, column::right]
+        if part.size:
+            size = part.shape[0] * ((part.shape[1] * samples * depth + 7) // 8 + 1)
+            part[:] = _samples(raw[at:at + size], *part.shape[:2], samples, depth)
+            at += size
+    if at != len(raw):
         return None
-    rows = _unfilter(raw, height, stride, bpp)
-    if depth == 16:
-        px = rows.reshape(height, width * samples, 2)[:, :, 0].reshape(height, width, samples)
-    elif depth == 8:
-        px = rows.reshape(height, width, samples)
-    else:
-        unpacked = np.unpackbits(rows, axis=1).reshape(height, -1, depth)
-        vals = np.zeros(unpacked.shape[:2], dtype=np.int32)
-        for bit in range(depth):
-            vals = (vals << 1) | unpacked[:, :, bit]
-        vals = vals[:, :width]
-        if ctype == 0:
-            vals = vals * (255 // ((1 << depth) - 1))
-        px = vals.astype(np.uint8)[:, :, None]
+    if ctype == 0 and depth < 8:
+        px *= 255 // ((1 << depth) - 1)
     if ctype == 3:
         if palette is None:
             return None
@@ -169,3 +177,17 @@ def resize_nearest(rgb: np.ndarray, size: int) -> np.ndarray:
     rows = np.minimum(((np.arange(size) + 0.5) * h / size).astype(np.int64), h - 1)
     cols = np.minimum(((np.arange(size) + 0.5) * w / size).astype(np.int64), w - 1)
     return rgb[rows][:, cols]
+
+
+def _bilinear_weights(length: int, size: int) -> np.ndarray:
+    """(size, length): how much each source pixel of an axis counts for each output pixel."""
+    spread = max(1.0, length / size)
+    centres = (np.arange(size) + 0.5) * length / size
+    weights = np.maximum(0, 1 - np.abs(np.arange(length) + 0.5 - centres[:, None]) / spread)
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def resize_bilinear(rgb: np.ndarray, size: int) -> np.ndarray:
+    """Antialiased bilinear resize: when shrinking, each output pixel averages all the source pixels it covers."""
+    h, w = rgb.shape[:2]
+    return np.einsum("yh,hwc,xw->yxc", _bilinear_weights(h, size), rgb.astype(float), _bilinear_weights(w, size), optimize=True)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from layerlens.operators import images as img
+from layerlens.sources.png import decode_png, resize_bilinear
 from layerlens.presets import BGR_MEANS, RGB_MEANS, RGB_STDS
 
 
@@ -150,3 +151,65 @@ def test_a_bright_corner_lights_up(spark):
     row = img.run_network(df, network, "explain", schema, size=8).first()
     assert (row["top_label"], row["cam_height"], row["cam_width"]) == ("Mass", 4, 4)
     assert row["cam"][3] == 1.0 and sum(row["cam"]) == 1.0
+
+
+def interlaced(pixels: np.ndarray) -> bytes:
+    """An 8-bit grey image as an interlaced PNG: seven passes, each coarser or finer part of the rows after another."""
+    starts = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
+    parts = [pixels[r::down, c::right, 0] for r, c, down, right in starts]
+    body = b"".join(b"\0" + bytes(row) for part in parts if part.size for row in part)
+    chunk = lambda kind, data: struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+    header = struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], 8, 0, 0, 0, 1)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(body)) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("shape", [(16, 16), (5, 7), (1, 3), (2, 1)])
+def test_interlaced_files_decode(shape):
+    pixels = np.random.default_rng(5).integers(0, 256, size=(*shape, 1), dtype=np.uint8)
+    assert np.array_equal(decode_png(interlaced(pixels)), pixels)
+
+
+@pytest.mark.parametrize("kind", [3, 4])
+@pytest.mark.parametrize("channels", [1, 3])
+def test_rows_filtered_by_two_neighbours_decode(kind, channels):
+    pixels = np.random.default_rng(6).integers(0, 256, size=(6, 9, channels), dtype=np.uint8)
+    padded = np.pad(pixels.astype(int), ((1, 0), (1, 0), (0, 0)))
+    left, up, corner = padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]
+    if kind == 3:
+        guess = (left + up) // 2
+    else:
+        nearness = np.abs(np.stack([left, up, corner]) - (left + up - corner))
+        guess = np.choose(nearness.argmin(axis=0), [left, up, corner])
+    filtered = ((pixels - guess) % 256).astype(np.uint8)
+    plain = png(filtered)
+    rows = b"".join(bytes([kind]) + bytes(row.reshape(-1)) for row in filtered)
+    at = plain.index(b"IDAT")
+    body = zlib.compress(rows)
+    data = struct.pack(">I", len(body)) + b"IDAT" + body + struct.pack(">I", zlib.crc32(b"IDAT" + body))
+    assert np.array_equal(decode_png(plain[:at - 4] + data + plain[-12:]), pixels)
+
+
+def test_bilinear_weights_by_hand():
+    assert np.allclose(resize_bilinear(np.full((5, 3, 3), 7.0), 4), 7.0)
+    ramp = np.repeat(np.arange(4.0)[None, :, None], 4, axis=0).repeat(3, axis=2)
+    # Shrinking 4 to 2: centres at 1 and 3, each source pixel weighs 1 - distance / 2.
+    assert np.allclose(resize_bilinear(ramp, 2)[0, :, 0], [(0.75 * 0 + 0.75 * 1 + 0.25 * 2) / 1.75, (0.25 * 1 + 0.75 * 2 + 0.75 * 3) / 1.75])
+
+
+def test_vectors_meet_their_files(spark, files):
+    vectors = spark.createDataFrame([("a.png", [1.0]), ("text.png", [2.0]), ("none.png", [3.0])], "image_id string, features array<float>")
+    rows = {r["image_id"]: r for r in img.attach_files(vectors, img.image_scan(files[0])).collect()}
+    assert tuple(rows["a.png"])[1:] == ([1.0], "ok", "images_001/a.png", 16, 16, 1)
+    assert [tuple(rows[i])[2:] for i in ("text.png", "none.png")] == [("corrupt", *[None] * 4), ("missing", *[None] * 4)]
+
+
+def test_each_row_gets_the_tensor_of_its_own_file(spark, files):
+    df, sources = files
+    rows = spark.createDataFrame([("a.png", "images_001/a.png", [1]), ("a.png", "images_001/a.png", [0]), ("c.png", "images_003/c.png", [1]),
+                                  ("text.png", "images_004/text.png", [1])], "image_id string, path string, target array<int>")
+    made = img.training_tensors(rows, df.union(df), ("image_id", "target"), size=4).collect()
+    assert sorted((r["image_id"], r["target"]) for r in made) == [("a.png", [0]), ("a.png", [1]), ("c.png", [1])]
+    for r in made:
+        rgb = resize_bilinear(np.broadcast_to(sources[r["image_id"]][:, :, :3], (*sources[r["image_id"]].shape[:2], 3)), 4)
+        want = ((rgb / 255 - np.array(RGB_MEANS)) / np.array(RGB_STDS)).transpose(2, 0, 1).reshape(-1)
+        assert np.allclose(r["tensor"], want, atol=1e-4)

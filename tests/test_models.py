@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from layerlens.operators import features as feat
 from layerlens.operators import models as mdl
-from layerlens.plans.training import load_logistic, save_logistic
+from layerlens.plans import training
+from layerlens.plans.training import MODEL_NAMES, load_logistic, save_logistic
 
 
 def clusters(spark, n=400, d=6, seed=1, shift=1.5):
@@ -122,12 +123,28 @@ def test_smote_neighbours_across_blocks(spark):
         assert mine == want
 
 
-def test_distributed_reduction_gives_the_same_fit(spark, monkeypatch):
+def test_sums_of_all_partitions_are_added(spark):
+    df, x, y = clusters(spark)
+    theta = np.random.default_rng(2).normal(size=(1, 7))
+    xa = np.c_[x, np.ones(len(x))]
+    p = 1 / (1 + np.exp(-xa @ theta[0]))
+    for parts in (1, 3, 20):
+        loss, grad, hess = mdl._evaluate(df.repartition(parts), parts, theta, "features", "pneumonia", None, False)
+        assert loss[0] == pytest.approx(-np.where(y == 1, np.log(p), np.log(1 - p)).sum())
+        assert np.allclose(grad[0], (p - y) @ xa) and np.allclose(hess[0], (xa.T * p * (1 - p)) @ xa)
+
+
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_reloaded_models_give_the_same_scores(spark, scratch, monkeypatch, name):
+    monkeypatch.setattr(training, "FEATURE_DIM", 6)
     df, _, _ = clusters(spark)
-    small = mdl.fit_logistic(df, "features", "pneumonia", 6)
-    monkeypatch.setattr(mdl, "DRIVER_SUM_LIMIT", 0)
-    grouped = mdl.fit_logistic(df, "features", "pneumonia", 6)
-    assert np.allclose(small.weights, grouped.weights, atol=1e-9) and np.allclose(small.bias, grouped.bias, atol=1e-9)
+    means, stds = feat.fit_standardizer(df, dim=6)
+    z = feat.apply_standardizer(df, means, stds)
+    model = training.fit_model(name, z)
+    training.save_model(spark, name, scratch + "/model", model, means, stds)
+    fitted = {r["image_id"]: r["probability"] for r in training.predict_model(name, model, z).collect()}
+    loaded = {r["image_id"]: r["probability"] for r in training.score_saved_model(name, scratch + "/model", df).collect()}
+    assert fitted == loaded and len(fitted) == 400
 
 
 def test_forest_does_not_depend_on_partitions(spark):
