@@ -47,13 +47,15 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     met = whole.join(dropped.withColumnsRenamed({"id": "at", "version": "of"}),
                      F.col("id").eqNullSafe(F.col("at")) & (F.col("version") == F.col("of")), "left")
     split = F.split(F.coalesce(F.col("doc")[text_col], F.lit("")), "\n", -1)
-    return met.select(*_rebuilt(docs, text_col, split))
+    return met.select("doc", "gone", split.alias("lines")).select(*_rebuilt(docs, text_col))
 
 
-def _rebuilt(docs: DataFrame, text_col: str, lines: Column) -> list[Column]:
-    gone = F.col("gone")
+def _rebuilt(docs: DataFrame, text_col: str) -> list[Column]:
+    gone, lines = F.col("gone"), F.col("lines")
+    # The positions left are a set difference: its time is linear in the lines, also where very many of them go.
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     kept = F.when(gone.isNull(), F.coalesce(F.col("doc")[text_col], F.lit(""))).otherwise(
-        F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(gone, i)), "\n"))
+        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
     fields = [(kept if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns
               if c.lower() not in ("n_lines", "n_dropped")]
     return [*fields, F.size(lines).cast("bigint").alias("n_lines"),

@@ -38,6 +38,13 @@ def test_shared_lines_with_repeated_rows_and_missing_ids(docs):
     assert drop_shared_lines(docs([])).count() == 0
 
 
+def test_a_very_long_text_that_loses_half_its_lines(docs):
+    text = "\n".join(f"line number {i}" if i % 2 else f"own {i}" for i in range(60_000))
+    got = {r["doc_id"]: r for r in drop_shared_lines(docs([(1, text), (2, text)])).collect()}
+    assert got[1]["text"] == text and got[2]["n_dropped"] == sum(len(line) >= 10 for line in text.split("\n"))
+    assert got[2]["text"] == "\n".join(line for line in text.split("\n") if len(line) < 10)
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     rows = docs([(i, "t") for i in range(500)] + [(7, "t")] * 300 + [(None, "t")] * 5).select("doc_id", "lang", "shard")
     slots = defaultdict(list)
