@@ -94,16 +94,30 @@ def _smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return label
 
 
+def _groups(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of n nodes one member of its group. Links are merged as they come, so their number doesn't fill the memory."""
+    root, waiting, size = np.arange(n), [], 0
+
+    def merged() -> np.ndarray:
+        i, j = (np.concatenate(side) for side in zip(*waiting))
+        return _smallest_linked(n, root[i], root[j])[root]
+
+    for link in links:
+        waiting.append(link)
+        size += len(link[0])
+        if size > SLICE:
+            root, waiting, size = merged(), [], 0
+    return merged() if waiting else root
+
+
 def _join_block(shared_bits: int, max_bits: int):
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"key": [], "node": []}, dtype=np.int64), *batches])
         keys, nodes = rows["key"].to_numpy(np.int64).view(np.uint64), rows["node"].to_numpy(np.int64)
         order = np.argsort(keys)
         keys, nodes = keys[order], nodes[order]
-        found = list(trie_links(keys, shared_bits, max_bits)) if len(keys) else []
-        if found:
-            i, j = (np.concatenate(side) for side in zip(*found))
-            root = nodes[_smallest_linked(len(keys), i, j)]
+        if len(keys):
+            root = nodes[_groups(len(keys), trie_links(keys, shared_bits, max_bits))]
             linked = root != nodes
             yield pd.DataFrame({"high": np.maximum(root, nodes)[linked], "low": np.minimum(root, nodes)[linked]})
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from layerlens.llm import simhash
 from layerlens.llm.components import connected_components
 from layerlens.llm.simhash import fingerprint, near_duplicates, trie_links
 
@@ -33,6 +34,15 @@ def test_trie_join_finds_every_close_pair(shared):
     assert found == expected
 
 
+def test_groups_do_not_depend_on_when_links_are_merged(monkeypatch):
+    rng = random.Random(8)
+    links = [(np.array([rng.randrange(300)]), np.array([rng.randrange(300)])) for _ in range(200)]
+    at_once = simhash._groups(300, iter(links))
+    monkeypatch.setattr(simhash, "SLICE", 7)
+    assert (simhash._groups(300, iter(links)) == at_once).all()
+    assert all(at_once[i[0]] == at_once[j[0]] for i, j in links) and len(set(at_once)) >= 100
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(40)] + [(i, 100) for i in range(101, 140)] + [(101, 100)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "high bigint, low bigint")).collect()}
