@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from layerlens.llm.tables import SPACES, ascii_lower
 
+BLOCK_BITS = 10
+
 
 def _line_keys(lines: DataFrame, min_chars: int) -> DataFrame:
     """``lines`` with the 128-bit hash (h1, h2) of each normalised line; short lines go."""
@@ -41,22 +43,28 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("id").alias("n"), F.min("id").alias("owner"))
               .where(F.col("n") >= min_docs).select("h1", "h2", "owner"))
     dropped = (lines.join(shared, ["h1", "h2"]).where(~F.col("id").eqNullSafe(F.col("owner")))
-               .groupBy("id", "version").agg(F.collect_set("pos").alias("gone")))
+               .groupBy("id", "version").agg(F.collect_set("pos").alias("gone"))
+               .select("id", "version", F.size("gone").alias("n_gone"), _in_blocks(F.col("gone")).alias("gone")))
 
     whole = docs.select(F.struct("*").alias("doc"), doc["id"].alias("id"), doc["version"].alias("version"))
     met = whole.join(dropped.withColumnsRenamed({"id": "at", "version": "of"}),
                      F.col("id").eqNullSafe(F.col("at")) & (F.col("version") == F.col("of")), "left")
     split = F.split(F.coalesce(F.col("doc")[text_col], F.lit("")), "\n", -1)
-    return met.select("doc", "gone", split.alias("lines")).select(*_rebuilt(docs, text_col))
+    return met.select(*_rebuilt(docs, text_col, split))
+
+
+def _in_blocks(positions: Column) -> Column:
+    """Positions by blocks of 2^BLOCK_BITS lines, so that looking up one line reads a single block."""
+    block = lambda p: F.shiftright(p, BLOCK_BITS)
+    return F.transform(F.sequence(F.lit(0), block(F.array_max(positions))), lambda b: F.filter(positions, lambda p: block(p) == b))
 
 
-def _rebuilt(docs: DataFrame, text_col: str) -> list[Column]:
-    gone, lines = F.col("gone"), F.col("lines")
-    # The positions left are a set difference: its time is linear in the lines, also where very many of them go.
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+def _rebuilt(docs: DataFrame, text_col: str, lines: Column) -> list[Column]:
+    gone = F.col("gone")
+    goes = lambda i: F.coalesce(F.array_contains(F.get(gone, F.shiftright(i, BLOCK_BITS)), i), F.lit(False))
     kept = F.when(gone.isNull(), F.coalesce(F.col("doc")[text_col], F.lit(""))).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+        F.array_join(F.filter(lines, lambda _, i: ~goes(i)), "\n"))
     fields = [(kept if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns
               if c.lower() not in ("n_lines", "n_dropped")]
     return [*fields, F.size(lines).cast("bigint").alias("n_lines"),
-            F.coalesce(F.size(gone), F.lit(0)).cast("bigint").alias("n_dropped")]
+            F.coalesce("n_gone", F.lit(0)).cast("bigint").alias("n_dropped")]
