@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: The ring is read in this many equal arcs; what is planned on the driver has this size, whatever the number of rows.
 ARC_BITS = 12
+#: Copies of a row that are expanded at a time.
+RUN = 1 << 12
 
 
 def ring_owners(points: list[tuple[int, int]], arcs: int) -> list[list[int]]:
@@ -82,5 +84,7 @@ def shard_rows(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 64,
     ranked = placed.withColumn("rank", F.coalesce(F.sum("n").over(before), F.lit(0)))
     low, high = F.greatest("rank", "low"), F.least(F.col("rank") + F.col("n"), F.col("high"))
     parts = ranked.join(plan, "arc").where(low < high)
-    slots = F.explode(F.sequence(F.col("slot") + low - F.col("low"), F.col("slot") + high - F.col("low") - 1))
-    return parts.select("row.*", "shard", slots.alias("slot"))
+    first, last = F.col("slot") + low - F.col("low"), F.col("slot") + high - F.col("low") - 1
+    runs = parts.select("row", "shard", last.alias("last"), F.explode(F.sequence(first, last, F.lit(RUN))).alias("first"))
+    slots = F.explode(F.sequence("first", F.least(F.col("first") + RUN - 1, "last")))
+    return runs.select("row.*", "shard", slots.alias("slot"))
