@@ -18,6 +18,8 @@ from layerlens.llm.tables import keep
 SEED = 42
 #: Hashes counted, and pairs of trie nodes visited, at a time: they bound a task's memory.
 SLICE = 1 << 18
+#: Blocks of bits in which fingerprints must agree to meet in a task: they bound how many can meet.
+AGREEING_BLOCKS = 3
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -110,14 +112,30 @@ def _groups(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarra
     return merged() if waiting else root
 
 
-def _join_block(shared_bits: int, max_bits: int):
+def _by_agreement(rows: DataFrame, blocks: int) -> DataFrame:
+    """Repeat each key for each of ``blocks`` blocks of its bits behind the first ``shared``, and bring that block to their front.
+
+    ``way`` numbers the order of bits that results; ``shared`` grows by the block's length.
+    """
+    rest = "shiftrightunsigned(shiftleft(key, shared), shared)"
+    ways = []
+    for block in range(blocks):
+        first, after = (f"int((64 - shared) * {b} div {blocks})" for b in (block, block + 1))
+        turned = (f"shiftrightunsigned(shiftleft({rest}, shared + {first}), shared) | "
+                  f"shiftrightunsigned({rest}, 64 - shared - {first})")
+        ways.append(F.struct(F.expr(f"way * {blocks} + {block}").alias("way"), F.expr(f"shared + {after} - {first}").alias("shared"),
+                             F.expr(f"(key ^ {rest}) | {turned}").alias("key")))
+    return rows.select("node", F.explode(F.array(*ways)).alias("to")).select("node", "to.*")
+
+
+def _join_groups(max_bits: int):
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"key": [], "node": []}, dtype=np.int64), *batches])
-        keys, nodes = rows["key"].to_numpy(np.int64).view(np.uint64), rows["node"].to_numpy(np.int64)
-        order = np.argsort(keys)
-        keys, nodes = keys[order], nodes[order]
-        if len(keys):
-            root = nodes[_groups(len(keys), trie_links(keys, shared_bits, max_bits))]
+        rows = pd.concat([pd.DataFrame({"node": [], "way": [], "shared": [], "key": []}, dtype=np.int64), *batches])
+        for (_, shared), alike in rows.groupby(["way", "shared"]):
+            keys, nodes = alike["key"].to_numpy(np.int64).view(np.uint64), alike["node"].to_numpy(np.int64)
+            order = np.argsort(keys)
+            keys, nodes = keys[order], nodes[order]
+            root = nodes[_groups(len(keys), trie_links(keys, int(shared), max_bits))]
             linked = root != nodes
             yield pd.DataFrame({"high": np.maximum(root, nodes)[linked], "low": np.minimum(root, nodes)[linked]})
 
@@ -133,23 +151,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     name none; where no id is reachable, the component is null. An empty table gives an empty table.
 
     Documents with equal fingerprints are merged first, so a group of copies is one node, whatever its size. Fingerprints
-    that differ in at most ``max_bits`` agree in one of ``max_bits`` + 1 blocks of bits. For each block, Spark brings
-    fingerprints with equal bits there together, and a join of their binary trie with itself finds the links. A task
+    that differ in at most ``max_bits`` agree in one of ``max_bits`` + 1 blocks of bits, then in one block of the remaining bits, and
+    so on. Spark brings together those that agree in three such blocks, and a join of their binary trie with itself finds the links.
+    For two bits, at most 2^20 different fingerprints can agree so far, however many documents are alike. A task
     returns only links to its groups' first members, never all pairs.
     """
     prints = keep(docs.select("doc_id", _fingerprints(shingle_words)(F.col("text")).alias("print")), "fingerprints")
     nodes = keep(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "nodes")
     named = nodes.where("node IS NOT NULL")
 
-    links, blocks = None, max_bits + 1
-    for block in range(blocks):
-        first, after = 64 * block // blocks, 64 * (block + 1) // blocks
-        turned = F.shiftleft("print", first).bitwiseOR(F.shiftrightunsigned("print", 64 - first)) if first else F.col("print")
-        rows = named.select(turned.alias("key"), "node")
-        together = rows.repartition(F.shiftrightunsigned("key", 64 - (after - first)))
-        found = together.mapInPandas(_join_block(after - first, max_bits), "high bigint, low bigint")
-        links = found if links is None else links.union(found)
-
+    rows = named.select("node", F.lit(0).alias("way"), F.lit(0).alias("shared"), F.col("print").alias("key"))
+    for _ in range(AGREEING_BLOCKS):
+        rows = _by_agreement(rows, max_bits + 1)
+    together = rows.repartition("way", F.expr("shiftrightunsigned(key, 64 - shared)"))
+    links = together.mapInPandas(_join_groups(max_bits), "high bigint, low bigint")
     components = connected_components(links)
     placed = nodes.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     return prints.join(placed, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -55,3 +55,35 @@ def test_groups_of_copies_empty_texts_and_missing_ids(docs):
     got = [(r["doc_id"], r["component_id"]) for r in near_duplicates(docs(rows)).collect()]
     assert sorted(got, key=str) == sorted([(7, 3), (3, 3), (3, 3), (9, 8), (8, 8), (1, 1), (None, None)], key=str)
     assert near_duplicates(docs([])).count() == 0
+
+
+def test_every_close_pair_meets_in_a_group_of_bounded_size(spark):
+    rng = random.Random(5)
+    centres = [rng.getrandbits(64) for _ in range(12)] + [0, 2**64 - 1]
+    keys = sorted({c ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for c in centres for _ in range(12)})
+    signed = np.array(keys, dtype=np.uint64).view(np.int64).tolist()
+    rows = spark.createDataFrame([(n, 0, 0, k) for n, k in enumerate(signed)], "node bigint, way int, shared int, key bigint")
+    for _ in range(simhash.AGREEING_BLOCKS):
+        rows = simhash._by_agreement(rows, 3)
+    met, ones = {}, set()
+    for r in rows.collect():
+        key = r["key"] % 2**64
+        met.setdefault((r["way"], key >> 64 - r["shared"]), set()).add(r["node"])
+        ones.add((r["node"], key.bit_count()))
+        assert r["shared"] >= 44
+    assert ones == {(n, k.bit_count()) for n, k in enumerate(keys)}
+    pairs = {(i, j) for group in met.values() for i in group for j in group if i < j}
+    close = {(i, j) for i in range(len(keys)) for j in range(i + 1, len(keys)) if (keys[i] ^ keys[j]).bit_count() <= 2}
+    assert close and close <= pairs
+
+
+def test_components_equal_those_of_all_close_pairs(docs):
+    # Made-up texts: each family repeats one text with another last word.
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcdefghijklmnop") * 3 for _ in range(80)) for _ in range(8)]
+    rows = [(i, f"{texts[i % 8]} {rng.choice('uvwxyz')}{i % 5}") for i in range(120)]
+    prints, component = [plain_fingerprint(t) for _, t in rows], list(range(len(rows)))
+    for _ in rows:
+        component = [min(component[j] for j in range(len(rows)) if (prints[i] ^ prints[j]).bit_count() <= 2) for i in range(len(rows))]
+    got = {r["doc_id"]: (int(r["fingerprint"], 16), r["component_id"]) for r in near_duplicates(docs(rows)).collect()}
+    assert got == {i: (prints[i], component[i]) for i in range(len(rows))}
