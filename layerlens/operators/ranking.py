@@ -37,27 +37,37 @@ def hash_positions(df: DataFrame, key: str, partition_cols: Sequence[str] = (),
     )
 
 
+def value_ranges(df: DataFrame, partition_cols: Sequence[str], order_col: str, buckets: int = 1024) -> DataFrame:
+    """Add ``__bucket``: the range of ``order_col``, numbered in ascending order, that each row's value lies in.
+
+    The ranges end at values of the partition itself: one from each of ``buckets`` hash classes, picked by a second
+    hash. So they follow the data, also where values crowd or one lies far out, and are the same in every run.
+    """
+    part, x = list(partition_cols), F.col(order_col)
+    classes = df.groupBy(*part, F.pmod(F.xxhash64(x), F.lit(buckets)).alias("__class"))
+    picked = classes.agg(F.min_by(x, F.xxhash64(F.lit("edge"), x)).alias("__edge"))
+    edges = F.sort_array(F.collect_set("__edge"))
+    if part:
+        known = df.join(picked.groupBy(*part).agg(edges.alias("__edges")), part)
+    else:
+        known = df.withColumn("__edges", picked.select(edges).scalar())
+    # Binary search: how many edges are not above the value.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(buckets.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get("__edges", at + step - 1) <= x, step).otherwise(0))
+    return known.withColumn("__bucket", below).drop("__edges")
+
+
 def running_sums(df: DataFrame, partition_cols: Sequence[str], order_col: str, value_cols: Sequence[str],
                  descending: bool = True, buckets: int = 1024, prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of ``value_cols`` in ``order_col`` order per partition.
 
     Rows must have distinct ``order_col`` values within a partition (aggregate ties
-    first). Buckets are equal-width ranges between the partition's extremes.
+    first). Buckets are ranges that hold about equally many of them.
     """
     part = list(partition_cols)
-    x = F.col(order_col).cast("double")
-    if part:
-        stats = df.groupBy(*part).agg(F.min(x).alias("__lo"), F.max(x).alias("__hi"))
-        b = df.join(stats, part)
-    else:
-        bounds = df.select(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
-        b = df.withColumn("__b", bounds).withColumns({"__lo": F.col("__b.lo"), "__hi": F.col("__b.hi")}).drop("__b")
-    raw = F.when(F.col("__hi") > F.col("__lo"),
-                 F.floor((x - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * buckets)).otherwise(F.lit(0))
-    bucket = F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))
+    b = value_ranges(df, part, order_col, buckets)
     if descending:
-        bucket = F.lit(buckets - 1) - bucket
-    b = b.withColumn("__bucket", bucket.cast("int")).drop("__lo", "__hi")
+        b = b.withColumn("__bucket", -F.col("__bucket"))
     totals = b.groupBy(*part, "__bucket").agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
     w_off = Window.partitionBy(*part).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
