@@ -114,18 +114,16 @@ def _block_neighbours(k: int):
     return run
 
 
-def nearest_neighbours(rows: DataFrame, k: int, block_rows: int | None = None) -> DataFrame:
+def nearest_neighbours(rows: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
     """Exact k nearest other rows (Euclidean, ties by id) of every row of ``rows``.
 
-    ``rows`` has (id string, features array). Rows are hashed into blocks; each
+    ``rows`` has (id string, features array). Rows are hashed into blocks of about ``block_rows``; each
     (query block, reference block) pair meets in one task, which keeps only the k
     best per query row, and the per-pair candidates are merged per query row. The
     work is all pairs of distances, as exact neighbours need, but no task holds more
     than two blocks and only k candidates per row and block leave a task.
     """
     m = rows.count()
-    if block_rows is None:
-        block_rows = max(2048, math.ceil(m / 64))
     nb = max(1, math.ceil(m / block_rows))
     blocked = rows.select("id", "features", F.pmod(F.xxhash64("id"), F.lit(nb)).alias("blk"))
     others = F.sequence(F.lit(0).cast("bigint"), F.lit(nb - 1).cast("bigint"))
