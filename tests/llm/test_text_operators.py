@@ -2,6 +2,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from layerlens.llm import sharding
 from layerlens.llm.chat import read_back, reply_examples
 from layerlens.llm.contamination import find_leaks
 from layerlens.llm.line_dedup import drop_shared_lines
@@ -55,6 +56,16 @@ def test_shards_are_even_and_slots_gapless(docs):
     assert shard_rows(rows.limit(0), "doc_id", 6).count() == 0
 
 
+def test_copies_keep_gapless_slots_when_expanded_in_short_runs(docs, monkeypatch):
+    monkeypatch.setattr(sharding, "RUN", 7)
+    rows = docs([(1, "t")] * 100 + [(i, "t") for i in range(2, 30)]).select("doc_id")
+    slots = {}
+    for r in shard_rows(rows, "doc_id", 3).collect():
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert sorted(map(len, slots.values())) == [42, 43, 43]
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_a_new_shard_moves_few_keys_when_loads_may_differ(docs):
     rows = docs([(i, "t") for i in range(3000)]).select("doc_id")
     before, after = ({r["doc_id"]: r["shard"] for r in shard_rows(rows, "doc_id", n, slack=0.5).collect()} for n in (9, 10))
