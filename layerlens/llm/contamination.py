@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerlens.llm.tables import keep
+
 #: Marks of the words that fill a slot of a template: control characters, which texts don't hold.
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 #: Words that count as units after a number.
 UNITS = ("mm", "cm", "m", "km", "in", "ft", "feet", "inches", "miles", "mg", "g", "kg", "lb", "pounds", "ml", "l", "liters", "litres",
          "gallons", "s", "sec", "seconds", "min", "minutes", "h", "hours", "days", "weeks", "months", "years", "meters", "metres",
          "grams", "tons", "mph", "dollars", "euros", "cents", "percent", "degrees")
-#: Document windows start at every fourth word, item windows at every word: together they meet in any run of this many windows.
-STRIDE = 4
 
 
 def template_words(text: Column, values: bool = False) -> Column:
@@ -31,56 +31,62 @@ def template_words(text: Column, values: bool = False) -> Column:
     return F.split(plain, rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+", -1)
 
 
-def _window_hashes(words: str, window: int, stride: int = 1) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1, F.lit(stride))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
-    return F.when(F.size(words) >= window, hashes)
+def _window_hashes(words: str, width: Column) -> Column:
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), lambda i: F.xxhash64(F.slice(words, i, width)))
+    return F.when(F.size(words) >= width, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
-def _placed_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """(key, h, at, slots) for every window; slots holds the values that fill its slots, in order."""
+def _placed_windows(texts: DataFrame, key: str, width: Column) -> DataFrame:
+    """(key, width, h, at, slots) for every window of ``width`` words; slots holds the values that fill its slots, in order."""
     words = texts.select(key, F.filter(template_words(F.col("text"), values=True), lambda w: w != "").alias("words"))
     is_slot = lambda w: w.rlike(f"^[{NAME}-{UNIT}]")
     template = F.transform("words", lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
-    placed = words.select(key, "words", template.alias("template")).select(
-        key, "words", F.posexplode(_window_hashes("template", window)).alias("at", "h"))
-    return placed.select(key, "h", "at", F.filter(F.slice("words", F.col("at") + 1, window), is_slot).alias("slots"))
+    placed = words.select(key, "words", template.alias("template"), width.alias("width")).where("width > 0").select(
+        key, "words", "width", F.posexplode(_window_hashes("template", F.col("width"))).alias("at", "h"))
+    return placed.select(key, "width", "h", "at", F.filter(F.slice("words", F.col("at") + 1, F.col("width")), is_slot).alias("slots"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item whose template the document repeats.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored. Both are turned
-    into templates: numbers, names and units become typed placeholders. A pair is returned if
+    into templates: numbers, names and units become typed placeholders. A pair is returned if the document holds at least
+    ``min_share`` of the item's windows of ``window`` template words. Windows count in runs, where document and item go on in
+    parallel; in a run each value in the item's slots must always meet the same value in the document: so a question with
+    new numbers counts, and a text of like form about other things doesn't.
 
-    - document and item run in parallel over at least four windows of ``window`` template words,
-    - such parallel runs hold at least ``min_share`` of the item's windows, and
-    - each value in the item's slots always meets the same value in the document: so a question with
-      new numbers counts, and a text of like form about other things doesn't.
+    An item shorter than a window is one window, its whole template. An item of placeholders alone, such as a bare number,
+    is found only with its own values.
 
-    Returns doc_id, item_id, share, and changed (true if some slot holds another value). Null texts and
-    items of fewer than four windows match nothing. Rows that repeat an id count as one. Either table may be empty.
+    Returns doc_id, item_id, share, and changed (true if some slot holds another value). Null texts and texts without
+    a word match nothing. Rows that repeat an id count as one. Either table may be empty.
 
-    Every document is hashed whole. Its windows meet the items' windows in a hash join; Spark
-    broadcasts those only if they are small. Texts are read again for documents with a meeting window alone.
+    Every window of every document is hashed and meets the items' windows in a hash join; Spark broadcasts those only if
+    they are small. Texts are read again only for documents that hold enough windows of an item.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    theirs = _placed_windows(items, "item_id", window).withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
-    sizes = theirs.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
+    theirs = keep(_placed_windows(items, "item_id", F.least(F.lit(window), F.size("words")))
+                  .withColumnsRenamed({"at": "item_at", "slots": "item_slots"}), "item-windows")
+    sizes = theirs.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"), F.min(F.size("item_slots") == F.col("width")).alias("bare"))
+    widths = [F.lit(r["width"]) for r in theirs.select("width").distinct().collect()] or [F.lit(window)]
 
     templates = docs.select("doc_id", template_words(F.col("text")).alias("template"))
-    seen = templates.select("doc_id", F.explode(_window_hashes("template", window, STRIDE)).alias("h"))
-    met = seen.join(theirs.select("h", "item_id").distinct(), "h").select("doc_id", "item_id").distinct()
+    seen = templates.select("doc_id", F.explode(F.array_distinct(F.concat(*[_window_hashes("template", w) for w in widths]))).alias("h"))
+    places = theirs.groupBy("h", "item_id").agg(F.count_distinct("item_at").alias("places"))
+    met = (seen.join(places, "h").groupBy("doc_id", "item_id").agg(F.sum("places").alias("met"))
+           .join(sizes, "item_id").where(F.col("met") / F.col("windows") >= min_share))
 
     texts = docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
-    runs = (_placed_windows(texts, "doc_id", window).join(theirs, "h")
-            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.count_distinct("item_at").alias("length"),
-                 F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
-    whole = (runs.where(F.col("length") >= STRIDE).groupBy("doc_id", "item_id")
-             .agg(F.sum("length").alias("met"), F.max_by("pairs", F.struct("length", "shift")).alias("pairs")))
     originals = F.array_distinct(F.transform("pairs", lambda v: v["item_slots"]))
-    share = F.least(F.lit(1.0), F.col("met") / F.col("windows"))
-    return whole.join(sizes, "item_id").where((share >= min_share) & (F.size("pairs") == F.size(originals))).select(
-        "doc_id", "item_id", share.alias("share"), F.exists("pairs", lambda v: v["item_slots"] != v["slots"]).alias("changed"))
+    runs = (_placed_windows(texts, "doc_id", F.explode(F.array(*widths))).drop("width").join(theirs, "h")
+            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+            .agg(F.sort_array(F.collect_set("item_at")).alias("run"),
+                 F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))
+            .where(F.size("pairs") == F.size(originals)))
+    changed = F.exists("pairs", lambda v: v["item_slots"] != v["slots"])
+    whole = (runs.join(sizes, "item_id").withColumn("changed", changed).where("NOT (bare AND changed)").groupBy("doc_id", "item_id", "windows")
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("run")))).alias("met"),
+                  F.max_by("changed", F.struct(F.size("run"), ~F.col("changed"))).alias("changed")))
+    share = F.col("met") / F.col("windows")
+    return whole.where(share >= min_share).select("doc_id", "item_id", share.alias("share"), "changed")

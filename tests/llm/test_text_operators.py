@@ -99,3 +99,21 @@ def test_leaks_with_other_values_but_not_with_mixed_ones(spark, docs):
     assert got[1, 10] is False and got[2, 10] is True
     assert not {3, 4, 5, 6} & {d for d, _ in got}
     assert find_leaks(docs([]), benchmark).count() == 0 and find_leaks(docs(rows), benchmark.limit(0)).count() == 0
+
+
+def test_short_questions_and_a_changed_word_are_found_at_every_position(spark, docs):
+    # Made-up benchmark questions.
+    items = {1: "What is the capital of France?", 2: "Who wrote Hamlet?", 3: "42",
+             4: "every autumn the old baker carries seven heavy sacks of flour up to his mill"}
+    changed = items[4].replace("heavy", "dusty")
+    rows = [(10 * k + i, "so " * k + "on. " + text + " And then nothing") for k in range(1, 6) for i, text in enumerate([items[1], items[2], changed, "It has 41 pages", "It has 42 pages"])]
+    benchmark = spark.createDataFrame([*items.items(), (5, "?!")], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"], r["changed"]) for r in find_leaks(docs(rows), benchmark).collect()}
+    assert got == {(10 * k + i, item, False) for k in range(1, 6) for i, item in ((0, 1), (1, 2), (2, 4), (4, 3))}
+
+
+def test_one_phrase_said_often_is_no_leak(spark, docs):
+    # Made-up benchmark question.
+    item = "at the end of the day the farmer counts his sheep and closes the gate behind them"
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    assert find_leaks(docs([(1, "at the end of the long road. " * 20)]), benchmark).count() == 0
