@@ -16,6 +16,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words that a worker remembers before it starts again.
 REMEMBERED = 1 << 19
+#: Characters of the longest word that is remembered; longer ones are encoded each time.
+LONGEST = 64
 #: Documents that are packed together; they bound a task's memory.
 TOGETHER = 1 << 13
 
@@ -50,7 +52,8 @@ class WordIds(dict):
             ids = self.word(chunk.lower())
         else:
             ids = b"".join(map(self.word, _WORDS.findall(chunk.lower())))
-        self[chunk] = ids
+        if len(chunk) <= LONGEST:
+            self[chunk] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
@@ -59,7 +62,9 @@ class WordIds(dict):
     def word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
-            ids = self.words[word] = packed([t.id for t in self.model.tokenize(word.translate(_BYTES))])
+            ids = packed([t.id for t in self.model.tokenize(word.translate(_BYTES))])
+            if len(word) <= LONGEST:
+                self.words[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
