@@ -24,3 +24,17 @@ def test_every_stage_takes_an_empty_table(spark, data_root):
     nothing = spark.read.parquet(base + "/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, base).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, docs):
+    copy, own, unnamed = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = docs([(1, copy), (1, copy), (2, copy), (2, own), (None, unnamed), (None, unnamed), (None, copy)])
+    left = corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in left) == [("1", copy), ("2", own), ("None", unnamed)]
+
+
+def test_only_the_rows_that_hold_a_question_are_dropped(spark, docs, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    question = spark.read.parquet(base + "/benchmark.parquet").first()["text"]
+    rows = docs([(1, question), (1, "a clean text about rivers"), (None, question)])
+    assert [r["text"] for r in corpus_pipeline.drop_benchmark_leaks(spark, rows, base).collect()] == ["a clean text about rivers"]
