@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -17,6 +18,10 @@ UNKNOWN = "und"
 CODES, ORDER = 32, 4
 #: Characters counted at a time.
 SLICE = 1 << 21
+#: Bins of cross-entropy for each nat, in which texts are counted for the limits.
+BINS = 1024
+#: How sharply a difference in cross-entropy can favour a language.
+SHARPNESS = np.geomspace(1, 100, 41)
 
 
 @cache
@@ -115,13 +120,30 @@ class LanguageModel:
         return self.langs[best], float(share), self.limits is None or bool(entropy[best] <= self.limits[best])
 
 
-def fit(texts: DataFrame, calibration_rows: int = 4000, false_rejection: float = 0.001) -> LanguageModel:
+def _calibration(model: LanguageModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's texts by language and bin of cross-entropy; without a language, the log-likelihood of each sharpness."""
+    likelihood, counts = np.zeros(len(SHARPNESS)), Counter()
+    at = {lang: i for i, lang in enumerate(model.langs)}
+    for batch in batches:
+        scored = [(e, at[lang]) for lang, text in zip(batch["lang"], batch["text"]) if lang in at and (e := model.cross_entropy(text)) is not None]
+        if scored:
+            e, own = np.array([e for e, _ in scored]), np.array([i for _, i in scored])
+            mine = e[np.arange(len(e)), own]
+            least = e.min(axis=1)
+            likelihood += [(s * (least - mine) - np.log(np.exp(s * (least[:, None] - e)).sum(axis=1))).sum() for s in SHARPNESS]
+            counts.update(zip(own.tolist(), np.ceil(mine * BINS).astype(int).tolist()))
+    if counts:
+        rows = [(None, i, x) for i, x in enumerate(likelihood)] + [(model.langs[i], b, float(n)) for (i, b), n in counts.items()]
+        yield pd.DataFrame(rows, columns=["lang", "bin", "value"])
+
+
+def fit(texts: DataFrame, false_rejection: float = 0.001) -> LanguageModel:
     """Learn a model of each language from ``texts`` (text, lang); rows with a null in either are left out.
 
-    All texts are counted, whole. About ``calibration_rows`` of them, picked by a hash, then set how sharply a
-    difference in cross-entropy favours a language, and each language's limit: a text above it is rejected as foreign
-    to every language. At most ``false_rejection`` of the language's own picked texts lie above. Without any row, the model
-    knows no language and finds every text unknown.
+    All texts are counted, whole. A second pass scores all of them and sets how sharply a difference in cross-entropy
+    favours a language, and each language's limit: a text above it is rejected as foreign to every language. At most
+    ``false_rejection`` of the language's own texts lie above. Only counts by bins of cross-entropy reach the driver. Without
+    any row, the model knows no language and finds every text unknown.
     """
     texts = texts.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts = texts.mapInPandas(_count, "lang string, sequence int, n bigint").groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toArrow().to_pandas()
@@ -138,20 +160,15 @@ def fit(texts: DataFrame, calibration_rows: int = 4000, false_rejection: float =
     full, lower, weight = (np.stack(t, axis=1) for t in zip(*tables))
     model = LanguageModel(langs, sequences, full[sequences], weight, lower)
 
-    n = max(1, texts.count())
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1, calibration_rows / n) * (1 << 30))
     shared = texts.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("array<double>")
-    def entropies(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: None if (e := shared.value.cross_entropy(t)) is None else e.tolist())
-
-    picked = texts.where(part).select("lang", entropies("text").alias("e")).where("e IS NOT NULL").toPandas()
-    if len(picked):
-        e, own = np.array(picked["e"].tolist()), picked["lang"].map(langs.index).to_numpy()
-        likelihood = lambda s: (-s * e[np.arange(len(e)), own] - np.log(np.exp(-s * (e - e.min(axis=1, keepdims=True))).sum(axis=1)) + s * e.min(axis=1)).mean()
-        model.sharpness = float(max(np.geomspace(1, 100, 41), key=likelihood))
-        model.limits = np.array([np.quantile(e[own == i, i], 1 - false_rejection, method="higher") if (own == i).any() else np.inf for i in range(len(langs))])
+    found = texts.mapInPandas(lambda batches: _calibration(shared.value, batches), "lang string, bin int, value double")
+    totals = found.groupBy("lang", "bin").agg(F.sum("value").alias("value")).toPandas().sort_values("bin")
+    if len(totals):
+        model.sharpness = float(SHARPNESS[totals.loc[totals["lang"].isna(), "value"].to_numpy().argmax()])
+        model.limits = np.full(len(langs), np.inf)
+        for lang, of in totals.groupby("lang"):
+            below = of["value"].cumsum().to_numpy()
+            model.limits[langs.index(lang)] = of["bin"].iloc[np.searchsorted(below, (1 - false_rejection) * below[-1])] / BINS
     return model
 
 

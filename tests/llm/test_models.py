@@ -35,6 +35,14 @@ def test_languages_of_held_out_texts(spark, docs):
     assert {r["lang_pred"] for r in language.identify(docs(tests[:3]), nothing).collect()} == {"und"}
 
 
+def test_limits_cover_every_text_of_a_rare_language(spark, docs):
+    rng = random.Random(4)
+    rare = [(i, sentence(rng, "de", 3 + i % 9)) for i in range(40)]
+    train = spark.createDataFrame([(sentence(rng, "en", 4), "en") for _ in range(30_000)] + [(t, "de") for _, t in rare], "text string, lang string")
+    got = language.identify(docs(rare), language.fit(train)).collect()
+    assert all(r["accepted"] for r in got if r["lang_pred"] == "de") and sum(r["lang_pred"] == "de" for r in got) > 30
+
+
 @pytest.mark.parametrize(("k", "n", "p"), [(0, 1, 0.3), (0, 400, 0.01), (3, 400, 0.01), (9, 400, 0.01), (40, 60, 0.5), (5, 5, 0.2)])
 def test_binomial_tail(k, n, p):
     assert quality_rules.binomial_tail(k, n, p) == pytest.approx(sum(math.comb(n, i) * p**i * (1 - p)**(n - i) for i in range(k + 1)), rel=1e-9)
