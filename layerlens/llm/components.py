@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, before = keep(links.select("high", "low").distinct(), "links"), None
     while True:
-        state = links.agg(F.count("*"), F.sum("low"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        state = links.agg(F.count("*"), F.sum(F.col("low").cast("decimal(38,0)")), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
         links, before = keep(_to_lower(_to_smallest(links)), "links"), state

@@ -157,14 +157,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     returns only links to its groups' first members, never all pairs.
     """
     prints = keep(docs.select("doc_id", _fingerprints(shingle_words)(F.col("text")).alias("print")), "fingerprints")
-    nodes = keep(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "nodes")
-    named = nodes.where("node IS NOT NULL")
+    nodes = keep(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "nodes")
 
-    rows = named.select("node", F.lit(0).alias("way"), F.lit(0).alias("shared"), F.col("print").alias("key"))
+    rows = nodes.select(F.col("print").alias("node"), F.lit(0).alias("way"), F.lit(0).alias("shared"), F.col("print").alias("key"))
     for _ in range(AGREEING_BLOCKS):
         rows = _by_agreement(rows, max_bits + 1)
     together = rows.repartition("way", F.expr("shiftrightunsigned(key, 64 - shared)"))
     links = together.mapInPandas(_join_groups(max_bits), "high bigint, low bigint")
     components = connected_components(links)
-    placed = nodes.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(placed, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    placed = keep(nodes.join(components.withColumnRenamed("node", "print"), "print", "left")
+                  .select("print", "first_id", F.coalesce("component", "print").alias("component")), "components")
+    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(placed.join(names, "component").select("print", "component_id"), "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from layerlens.llm import simhash
 from layerlens.llm.components import connected_components
@@ -87,3 +88,12 @@ def test_components_equal_those_of_all_close_pairs(docs):
         component = [min(component[j] for j in range(len(rows)) if (prints[i] ^ prints[j]).bit_count() <= 2) for i in range(len(rows))]
     got = {r["doc_id"]: (int(r["fingerprint"], 16), r["component_id"]) for r in near_duplicates(docs(rows)).collect()}
     assert got == {i: (prints[i], component[i]) for i in range(len(rows))}
+
+
+def test_a_row_without_an_id_links_its_neighbours(spark, docs, monkeypatch):
+    # Made-up fingerprints: 3 and 12 differ in four bits, 0 in two from each.
+    prints = F.udf(lambda text: int(text), "bigint")
+    monkeypatch.setattr(simhash, "_fingerprints", lambda shingle_words: prints)
+    far = 2**62 + 2**40 - 1
+    got = near_duplicates(docs([(5, "3"), (None, "0"), (9, "12"), (4, str(far)), (None, str(far - 1)), (None, str(-far))])).collect()
+    assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in got) == [("4", "4"), ("5", "5"), ("9", "5"), ("None", "4"), ("None", "5"), ("None", "None")]
