@@ -11,9 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerlens.llm import (chat, contamination, language, line_dedup, packing, quality_model, quality_rules, sharding, simhash,
-                           token_counts)
-from layerlens.llm.tables import read_table
+from layerlens.llm import (chat, contamination, language, line_dedup, manifest, packing, quality_model, quality_rules, repeats, resampling,
+                           sharding, simhash, token_counts)
+from layerlens.llm.tables import ascii_lower, read_table
 
 SHARDS = 24
 CONTEXT_TOKENS = 1024
@@ -99,3 +99,27 @@ def conversation_digests(talks: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.length("learnt").cast("bigint").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def formatted_conversations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What can be read back from all conversations, formatted as training examples."""
+    return conversation_digests(read_table(spark, base_dir, "conversations"))
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle proof for every document; every fifth is checked with a lower-case copy, which must fail if that changed the text."""
+    row = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    tampered = F.when(fold(5) == 0, row(ascii_lower(F.col("text"))))
+    docs = read_table(spark, base_dir, "documents").withColumn("leaf", row(F.col("text"))).withColumn("presented", F.coalesce(tampered, F.col("leaf")))
+    return manifest.prove(docs).select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words and more that occur elsewhere too."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return repeats.drop_repeated_passages(docs, span=35).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like those of the benchmarks."""
+    return resampling.draw(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), percent=10, max_words=1)
