@@ -10,10 +10,9 @@ from layerlens.operators.distributions import with_age_band
 from layerlens.operators.profiling import null_counts as _null_counts
 from layerlens.operators.profiling import schema_profile as _schema_profile
 from layerlens.session import stored_dir
-from layerlens.sources.lake import read_tree, register_table, write_layer, write_partitioned
+from layerlens.sources.lake import read_layer, read_tree, store_layer, write_partitioned
 from layerlens.sources.tables import read_table
 
-BRONZE_TABLE = "bronze"
 LAYER_NAMES = ("bronze", "silver", "gold", "diamond")
 
 
@@ -34,37 +33,26 @@ def diamond(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.build_diamond(silver(spark, base_dir))
 
 
-def land_bronze(spark: SparkSession, base_dir: str, lake_root: str, table_name: str = BRONZE_TABLE) -> DataFrame:
-    """Write the raw export unchanged as bronze Parquet and register it by name."""
-    out = write_layer(bronze(spark, base_dir), f"{lake_root}/bronze")
-    if not register_table(spark, table_name, f"{lake_root}/bronze"):
-        spark.catalog.refreshTable(table_name)
-    return out
-
-
 def rebuild_layers(spark: SparkSession, lake_root: str) -> dict[str, int]:
-    """Replace silver, gold and diamond below ``lake_root`` from its stored bronze; rows of every layer.
+    """Store new versions of silver, gold and diamond below ``lake_root`` from its stored bronze; rows of every layer.
 
     Gold and diamond are built from the written silver, so each layer reads its parent once from
-    Parquet rather than recomputing the chain.
+    Parquet rather than recomputing the chain. Earlier versions stay readable.
     """
-    b = spark.read.parquet(f"{lake_root}/bronze")
-    s = write_layer(layers.build_silver(b), f"{lake_root}/silver")
-    g = write_layer(layers.build_gold(s), f"{lake_root}/gold")
-    d = write_layer(layers.build_diamond(s), f"{lake_root}/diamond")
+    b = read_layer(spark, f"{lake_root}/bronze")
+    s = store_layer(layers.build_silver(b), lake_root, "silver")
+    g = store_layer(layers.build_gold(s), lake_root, "gold")
+    d = store_layer(layers.build_diamond(s), lake_root, "diamond")
     return {name: df.count() for name, df in zip(LAYER_NAMES, (b, s, g, d))}
 
 
-def show_current_rows(spark: SparkSession, lake_root: str, name_suffix: str = "") -> None:
-    """Register every layer below ``lake_root`` under its name, and let names that exist show the rows stored now."""
-    for layer in LAYER_NAMES:
-        if not register_table(spark, layer + name_suffix, f"{lake_root}/{layer}"):
-            spark.catalog.refreshTable(layer + name_suffix)
+def build_lake(export: DataFrame, lake_root: str) -> DataFrame:
+    """Land raw rows as bronze below ``lake_root``, rebuild every layer from it, and report the rows of each.
 
-
-def build_lake(spark: SparkSession, base_dir: str, lake_root: str, name_suffix: str = "") -> DataFrame:
-    """Land the raw export as bronze below ``lake_root``, rebuild every layer from it, and report the rows of each."""
-    land_bronze(spark, base_dir, lake_root, BRONZE_TABLE + name_suffix)
+    Each layer has a name in the lake's own catalog database, so several lakes can be read by name in one session.
+    """
+    store_layer(export, lake_root, "bronze")
+    spark = export.sparkSession
     return spark.createDataFrame(list(rebuild_layers(spark, lake_root).items()), "layer string, row_count bigint")
 
 
@@ -73,22 +61,22 @@ def build_lake(spark: SparkSession, base_dir: str, lake_root: str, name_suffix:
 
 def bronze_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the raw export as bronze, register it, and return bronze as read back."""
-    return land_bronze(spark, base_dir, stored_dir(spark, base_dir, "lake"))
+    return store_layer(bronze(spark, base_dir), stored_dir(spark, base_dir, "lake"), "bronze")
 
 
 def silver_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean bronze into silver, write it, and return it as read back."""
-    return write_layer(silver(spark, base_dir), stored_dir(spark, base_dir, "lake/silver"))
+    return store_layer(silver(spark, base_dir), stored_dir(spark, base_dir, "lake"), "silver")
 
 
 def gold_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scale silver into gold, write it, and return it as read back."""
-    return write_layer(gold(spark, base_dir), stored_dir(spark, base_dir, "lake/gold"))
+    return store_layer(gold(spark, base_dir), stored_dir(spark, base_dir, "lake"), "gold")
 
 
 def diamond_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the dashboard-serving diamond from silver, write it, and return it."""
-    return write_layer(diamond(spark, base_dir), stored_dir(spark, base_dir, "lake/diamond"))
+    return store_layer(diamond(spark, base_dir), stored_dir(spark, base_dir, "lake"), "diamond")
 
 
 def diamond_from_gold(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,19 +88,19 @@ def publish_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write gold and diamond under the business column names that models and dashboards read; return that gold."""
     s = silver_layer(spark, base_dir)
     for name, layer in (("diamond", layers.build_diamond(s)), ("gold", layers.build_gold(s))):
-        published = write_layer(layers.rename_columns(layer, layers.BUSINESS_NAMES), stored_dir(spark, base_dir, f"lake/published_{name}"))
+        published = store_layer(layers.rename_columns(layer, layers.BUSINESS_NAMES), stored_dir(spark, base_dir, "lake"), f"published_{name}")
     return published
 
 
 def lake_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild bronze, silver, gold and diamond and report each layer's row count."""
-    return build_lake(spark, base_dir, stored_dir(spark, base_dir, "lake"))
+    return build_lake(bronze(spark, base_dir), stored_dir(spark, base_dir, "lake"))
 
 
 def silver_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze rows that silver rejects or keeps without a gender, written as a table."""
     rejects = layers.silver_rejects(bronze(spark, base_dir))
-    return write_layer(rejects, stored_dir(spark, base_dir, "lake/silver_quarantine"))
+    return store_layer(rejects, stored_dir(spark, base_dir, "lake"), "silver_quarantine")
 
 
 def duplicate_image_audit(spark: SparkSession, base_dir: str) -> DataFrame:

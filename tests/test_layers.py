@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from layerlens.operators import access, layers
 from layerlens.operators.distributions import band_counts, with_age_band
 from layerlens.operators.labels import label_flags
-from layerlens.sources.lake import read_tree, register_table, write_layer, write_partitioned
+from layerlens.sources.lake import read_tree, register_layer, write_layer, write_partitioned
 from layerlens.sources.tables import RAW_SCHEMA
 
 NAN = float("nan")
@@ -92,8 +92,8 @@ def test_layer_rewrite_replaces_and_registration_keeps_first(spark, bronze, scra
     path = scratch + "/bronze"
     write_layer(bronze, path)
     assert write_layer(bronze, path).count() == len(EDGE_ROWS)
-    assert register_table(spark, "edge_bronze_t", path) is True
-    assert register_table(spark, "edge_bronze_t", scratch + "/elsewhere") is False
+    assert register_layer(spark, "edge_bronze_t", path) is True
+    assert register_layer(spark, "edge_bronze_t", scratch + "/elsewhere") is False
     assert spark.table("edge_bronze_t").count() == len(EDGE_ROWS)
 
 
