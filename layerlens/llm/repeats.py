@@ -146,10 +146,11 @@ def drop_repeated_passages(docs: DataFrame, span: int = 35) -> DataFrame:
     version = [F.xxhash64("doc_id", text).alias("v1"), F.xxhash64(F.lit(1), text, "doc_id").alias("v2")]
     texts = docs.select(*version, text.alias("text"))
 
+    source = ("v1", "v2", "at", "n")
     paths = keep(texts.mapInPandas(_paths(span), PATHS), "paths")
-    counted = keep(paths.groupBy("anchor", "path").agg(F.count("*").alias("copies"), F.min(F.struct("v1", "v2", "at", "n")).alias("source")), "distinct-paths")
+    counted = keep(paths.groupBy("anchor", "path").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in source]), "distinct-paths")
     branching = counted.groupBy("anchor").agg(F.count("*").alias("ways"), F.min("copies").alias("least")).where("ways > 1 AND least = 1")
-    sources = (counted.join(branching, "anchor", "left_semi").select("source.*", (F.col("copies") == 1).alias("alone"))
+    sources = (counted.join(branching, "anchor", "left_semi").select(*source, (F.col("copies") == 1).alias("alone"))
                .groupBy("v1", "v2").agg(F.collect_list(F.struct("at", "n", "alone")).alias("of"))
                .select("v1", "v2", "of.at", "of.n", "of.alone"))
     edges = keep(texts.join(sources, ["v1", "v2"]).mapInPandas(_single_edges(span), EDGES), "edges")
