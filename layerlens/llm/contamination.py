@@ -2,59 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlens.llm.tables import keep
 
 #: Marks of the words that fill a slot of a template: control characters, which texts don't hold.
-NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+NAME, NUMBER, UNIT, AFTER_MARKS = "\u0001", "\u0002", "\u0003", "\u0004"
+#: The first mark that makes a slot: names are slots in one reading and words in the other.
+READINGS = (NAME, NUMBER)
 #: Words that count as units after a number.
 UNITS = ("mm", "cm", "m", "km", "in", "ft", "feet", "inches", "miles", "mg", "g", "kg", "lb", "pounds", "ml", "l", "liters", "litres",
          "gallons", "s", "sec", "seconds", "min", "minutes", "h", "hours", "days", "weeks", "months", "years", "meters", "metres",
          "grams", "tons", "mph", "dollars", "euros", "cents", "percent", "degrees")
 
 
-def template_words(text: Column, values: bool = False) -> Column:
-    """The words of a text in lower case, with names, numbers and units replaced by the marks of their types.
+def template_words(text: Column, units: Sequence[str] = UNITS) -> Column:
+    """The words of a text in lower case; names, numbers and units have the mark of their type in front.
 
-    Names are capitalised words inside a sentence; units stand right after a number. With ``values``
-    each mark is followed by the word it stands for.
+    Names are capitalised words inside a sentence; units stand right after a number.
     """
-    value = "$0" if values else ""
-    named = F.lower(F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}\p{L}*", NAME + value))
+    named = F.lower(F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;]\s{1,2})\p{Lu}\p{Ll}\p{L}*", NAME + "$0"))
     joined = F.regexp_replace(named, r"(?<=\p{N})[.,](?=\p{N})", "")
-    numbered = F.regexp_replace(joined, r"(?<!\p{L})\p{N}+", f" {NUMBER}{value} ")
-    measured = F.regexp_replace(
-        numbered, rf"(?<=[{NUMBER}\p{{N}}] {{1,2}})(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", UNIT + value)
+    numbered = F.regexp_replace(joined, r"(?<!\p{L})\p{N}+", f" {NUMBER}$0 ")
+    measured = F.regexp_replace(numbered, rf"(?<=[{NUMBER}\p{{N}}]\s{{1,4}})(?:{'|'.join(units)})(?![\p{{L}}\p{{N}}])", UNIT + "$0")
     plain = F.when(text.rlike(r"\p{N}"), measured).otherwise(named)
-    return F.split(plain, rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+", -1)
+    return F.filter(F.split(plain, rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+", -1), lambda w: w != "")
+
 
+def _is_slot(word: Column, first: Column | str = NAME) -> Column:
+    return (word >= first) & (word < AFTER_MARKS)
 
-def _window_hashes(words: str, width: Column) -> Column:
-    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), lambda i: F.xxhash64(F.slice(words, i, width)))
-    return F.when(F.size(words) >= width, hashes).otherwise(F.array().cast("array<bigint>"))
 
+def _windows(words: str, first: str, width: int) -> Column:
+    """The hashes of all windows of ``width`` words, if only the marks from ``first`` on make a slot: with NUMBER, names are read as words."""
+    word = lambda w: F.when(_is_slot(w, first), F.substring(w, 1, 1)).otherwise(F.ltrim(w, F.lit(NAME)))
+    hashes = F.transform(words, lambda w: F.xxhash64(word(w)))
+    window = lambda h: F.transform(F.sequence(F.lit(0), F.size(h) - width), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(width)]))
+    # A transform over an array of one array computes the words' hashes once for all windows.
+    return F.when(F.size(words) >= width, F.flatten(F.transform(F.array(hashes), window))).otherwise(F.array().cast("array<bigint>"))
 
-def _placed_windows(texts: DataFrame, key: str, width: Column) -> DataFrame:
-    """(key, width, h, at, slots) for every window of ``width`` words; slots holds the values that fill its slots, in order."""
-    words = texts.select(key, F.filter(template_words(F.col("text"), values=True), lambda w: w != "").alias("words"))
-    is_slot = lambda w: w.rlike(f"^[{NAME}-{UNIT}]")
-    template = F.transform("words", lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
-    placed = words.select(key, "words", template.alias("template"), width.alias("width")).where("width > 0").select(
-        key, "words", "width", F.posexplode(_window_hashes("template", F.col("width"))).alias("at", "h"))
-    return placed.select(key, "width", "h", "at", F.filter(F.slice("words", F.col("at") + 1, F.col("width")), is_slot).alias("slots"))
 
+def _placed_windows(texts: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
+    """(key, first, width, h, at, slots) for every window in both readings; slots holds the marked values in its slots, in order."""
+    ways = [F.struct(F.lit(first).alias("first"), F.lit(w).alias("width"), _windows("words", first, w).alias("hashes")) for w in widths for first in READINGS]
+    placed = texts.select(key, "words", F.inline(F.array(*ways))).select(key, "words", "first", "width", F.posexplode("hashes").alias("at", "h"))
+    inside = F.slice("words", F.col("at") + 1, F.col("width"))
+    return placed.select(key, "first", "width", "h", "at", F.filter(inside, lambda w: _is_slot(w, F.col("first"))).alias("slots"))
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.5) -> DataFrame:
-    """Pairs of a document and a benchmark item whose template the document repeats.
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.5, units: Sequence[str] = UNITS) -> DataFrame:
+    """Pairs of a document and a benchmark item that the document repeats, word for word or with other values.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored. Both are turned
-    into templates: numbers, names and units become typed placeholders. A pair is returned if the document holds at least
+    into templates: numbers, names and ``units`` become typed placeholders. A pair is returned if the document holds at least
     ``min_share`` of the item's windows of ``window`` template words. Windows count in runs, where document and item go on in
     parallel; in a run each value in the item's slots must always meet the same value in the document: so a question with
     new numbers counts, and a text of like form about other things doesn't.
 
+    Names are told by their capitals, which a copy may have lost. So every window is also compared with names read as words: copies in
+    lower or upper case, or with other spaces and line breaks, are found like the original.
+
     An item shorter than a window is one window, its whole template. An item of placeholders alone, such as a bare number,
     is found only with its own values.
 
@@ -62,24 +72,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share
     a word match nothing. Rows that repeat an id count as one. Either table may be empty.
 
     Every window of every document is hashed and meets the items' windows in a hash join; Spark broadcasts those only if
-    they are small. Texts are read again only for documents that hold enough windows of an item.
+    they are small. Texts are read again only for documents that hold enough windows of an item; their ids are stored first, so that Spark knows
+    how many there are.
     """
+    words = template_words(F.col("text"), units).alias("words")
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    theirs = keep(_placed_windows(items, "item_id", F.least(F.lit(window), F.size("words")))
+    items = keep(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", words), "items")
+    sizes = items.select(F.least(F.lit(window), F.size("words")).alias("width")).where("width > 0").distinct()
+    widths = [r["width"] for r in sizes.collect()] or [window]
+    theirs = keep(_placed_windows(items, "item_id", widths).join(items.select("item_id", F.least(F.lit(window), F.size("words")).alias("width")).distinct(), ["item_id", "width"])
                   .withColumnsRenamed({"at": "item_at", "slots": "item_slots"}), "item-windows")
-    sizes = theirs.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"), F.min(F.size("item_slots") == F.col("width")).alias("bare"))
-    widths = [F.lit(r["width"]) for r in theirs.select("width").distinct().collect()] or [F.lit(window)]
+    bare = F.min((F.size("item_slots") == F.col("width")) | (F.col("first") != NAME)).alias("bare")
+    sizes = theirs.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"), bare)
 
-    templates = docs.select("doc_id", template_words(F.col("text")).alias("template"))
-    seen = templates.select("doc_id", F.explode(F.array_distinct(F.concat(*[_window_hashes("template", w) for w in widths]))).alias("h"))
+    hashes = F.array_distinct(F.concat(*[_windows("words", first, w) for w in widths for first in READINGS]))
+    seen = docs.select("doc_id", words).select("doc_id", F.explode(hashes).alias("h"))
     places = theirs.groupBy("h", "item_id").agg(F.count_distinct("item_at").alias("places"))
     met = (seen.join(places, "h").groupBy("doc_id", "item_id").agg(F.sum("places").alias("met"))
            .join(sizes, "item_id").where(F.col("met") / F.col("windows") >= min_share))
+    candidates = keep(met.select("doc_id").distinct(), "candidates")
 
-    texts = docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.join(candidates, "doc_id", "left_semi").select("doc_id", words)
     originals = F.array_distinct(F.transform("pairs", lambda v: v["item_slots"]))
-    runs = (_placed_windows(texts, "doc_id", F.explode(F.array(*widths))).drop("width").join(theirs, "h")
+    runs = (_placed_windows(texts, "doc_id", widths).drop("first", "width").join(theirs, "h")
             .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.sort_array(F.collect_set("item_at")).alias("run"),
                  F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))

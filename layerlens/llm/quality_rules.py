@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerlens.llm.simhash import near_duplicates
 from layerlens.llm.tables import SPACES, keep
 
 SYMBOLS = "#*$%&|<>"
@@ -134,10 +135,15 @@ def judge(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang", risk: f
     ``docs`` has doc_id, text and the stratum's column, ``labels`` doc_id and quality (1: good); further columns are ignored. Returns
     doc_id, the columns of MEASURES and ``passed``. A document passes each rule whose share is at most the cutoff. Strata with
     too few labels to prove a cutoff, or none, reject nothing. Null strata are one stratum. Rows that repeat an id stay rows.
+    An empty table gives an empty table.
+
+    A proof counts independent documents, so of labelled documents that are copies or near copies of each other only one counts.
     """
     rows = docs.select("doc_id", F.coalesce(F.col(f"`{stratum_col}`").cast("string"), F.lit("")).alias("stratum"), "text")
     measured = keep(add_measures(rows).drop("text"), "measures")
-    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    labelled = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    independent = near_duplicates(labelled).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    good = measured.join(independent, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     cutoffs = keep(choose_cutoffs(good, risk, error), "cutoffs").withColumnsRenamed({r: f"max_{r}" for r in RULES})
     passed = F.lit(True)
     for rule in RULES:

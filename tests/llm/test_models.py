@@ -72,6 +72,27 @@ def test_cutoffs_reject_bad_documents_and_few_good_ones(spark, docs):
     assert quality_rules.judge(docs([]), labels).count() == 0
 
 
+def test_copies_of_labelled_documents_prove_nothing(spark, docs):
+    # Made-up documents: few good ones, each stored many times, some with another last word.
+    rng = random.Random(8)
+    good = [(i, sentence(rng, "en", 200)) for i in range(30)]
+    copies = [(1000 + 30 * k + i, text + (" end" if k % 2 else "")) for k in range(60) for i, text in good] + good * 3
+    bad = [(9000, "*** ".join(sentence(rng, "en").split()))]
+    labels = spark.createDataFrame([(i, 1) for i, _ in good + copies], "doc_id bigint, quality int")
+    for rows in (good + bad, good + copies + bad):
+        assert all(r["passed"] for r in quality_rules.judge(docs(rows), labels).collect())
+
+
+def test_chosen_cutoffs_keep_to_the_risk():
+    rng, risk, broken = np.random.default_rng(1), 0.05, 0
+    for _ in range(400):
+        steps = np.minimum(rng.geometric(0.15, size=800), quality_rules.STEPS)
+        above = len(steps) - np.bincount(steps, minlength=quality_rules.STEPS + 1).cumsum()
+        cutoff = round(quality_rules.strictest_cutoff(above, len(steps), risk, error=0.1) * quality_rules.STEPS)
+        broken += 0.85**cutoff > risk and cutoff < quality_rules.STEPS
+    assert broken <= 0.1 * 400 + 3 * 6
+
+
 def test_factorisation_machine_scores_all_pairs():
     rng = np.random.default_rng(2)
     n = 12

@@ -1,3 +1,5 @@
+import random
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -96,7 +98,7 @@ def test_leaks_with_other_values_but_not_with_mixed_ones(spark, docs):
     rows = [(1, filler + item), (2, filler + changed + "\n" + filler), (3, mixed), (4, filler * 5), (5, None), (6, ""), (7, item.upper()), (None, item)]
     benchmark = spark.createDataFrame([(10, item), (11, "too short"), (12, None)], "item_id bigint, text string")
     got = {(r["doc_id"], r["item_id"]): r["changed"] for r in find_leaks(docs(rows), benchmark).collect()}
-    assert got[1, 10] is False and got[2, 10] is True
+    assert got[1, 10] is got[7, 10] is False and got[2, 10] is True
     assert not {3, 4, 5, 6} & {d for d, _ in got}
     assert find_leaks(docs([]), benchmark).count() == 0 and find_leaks(docs(rows), benchmark.limit(0)).count() == 0
 
@@ -117,3 +119,65 @@ def test_one_phrase_said_often_is_no_leak(spark, docs):
     item = "at the end of the day the farmer counts his sheep and closes the gate behind them"
     benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
     assert find_leaks(docs([(1, "at the end of the long road. " * 20)]), benchmark).count() == 0
+
+
+def test_copies_in_another_case_or_layout_are_found(spark, docs):
+    # Made-up benchmark questions with many names.
+    items = {1: "Yesterday Anna, Boris and Carla met Dmitri in Paris, where Elena sold Farid 12 old maps of Rome for 30 euros each.",
+             2: "Which river flows past Vienna, Budapest and Belgrade?"}
+    layouts = [str, str.lower, str.upper, str.title, lambda t: t.replace(" ", "  "), lambda t: t.replace(" ", "\n"), lambda t: t.replace(" ", " \t ").lower(),
+               lambda t: t.replace(" and ", "\n  and ")]
+    rows = [(10 * i + k, "Some words before it. " + layout(text) + " Some words after it.") for i, text in items.items() for k, layout in enumerate(layouts)]
+    benchmark = spark.createDataFrame([*items.items()], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"], r["changed"]): r["share"] for r in find_leaks(docs(rows), benchmark).collect()}
+    assert set(got) == {(key, key // 10, False) for key, _ in rows}
+    # With a capital in front, the unit of "30 Euros" reads as a name.
+    assert all(share == 1 or key == (13, 1, False) for key, share in got.items())
+
+
+def plain_leaks(docs, items, window=5):
+    """Compare every document with every item, window by window, in both readings."""
+    def words(text):
+        marked = re.sub(r"(?<=[^\W_]|[,;])(\s{1,2})(?=[A-Z][a-z])", "\\1\x01", text).lower()
+        marked = re.sub(r"(?<![a-z])(\d+)", " \x02\\1 ", marked)
+        marked = re.sub(r"(?<=\d  )(?=(?:km|hours|euros)\b)", "\x03", marked)
+        return re.findall(r"[a-z0-9\x01-\x03]+", marked)
+
+    def windows(w, width, first):
+        slot = lambda x: first <= x[0] < "\x04"
+        for i in range(len(w) - width + 1):
+            part = w[i:i + width]
+            yield i, tuple(x[0] if slot(x) else x.lstrip("\x01") for x in part), [x for x in part if slot(x)]
+
+    for d, text in docs:
+        for n, item in items:
+            theirs = words(item)
+            width, runs = min(window, len(theirs)), defaultdict(lambda: (set(), set()))
+            for first in "\x01\x02":
+                places = defaultdict(list)
+                for i, t, slots in windows(theirs, width, first):
+                    places[t].append((i, slots))
+                for at, t, slots in windows(words(text), width, first):
+                    for i, own in places[t]:
+                        runs[at - i][0].add(i)
+                        runs[at - i][1].update(zip(own, slots))
+            met = {i for run, pairs in runs.values() if len(pairs) == len({a for a, _ in pairs}) for i in run}
+            if 2 * len(met) >= len(theirs) - width + 1:
+                yield d, n
+
+
+def test_leaks_equal_those_of_comparing_all_pairs(spark, docs):
+    # Made-up questions: documents repeat a part of one, with some values changed.
+    rng = random.Random(4)
+    names, nouns = ["Anna", "Boris", "Carla", "Dmitri"], "river stone cart mill horse field gate barn road lamp".split()
+    token = lambda: rng.choice([rng.choice(names), str(rng.randint(2, 99)), f"{rng.randint(2, 99)} {rng.choice(['km', 'hours', 'euros'])}", *rng.choices(nouns, k=7)])
+    items = [(i, "the " + " ".join(token() for _ in range(rng.randint(4, 25)))) for i in range(12)]
+    rows = []
+    for d in range(150):
+        part = rng.choice(items)[1].split()
+        part = part[rng.randrange(3):len(part) - rng.randrange(6)]
+        swap = {x: rng.choice([*names, "7", "8"]) for x in part if rng.random() < 0.1} if d % 2 else {}
+        text = " ".join([*rng.choices(nouns, k=5), *[swap.get(x, x) for x in part], *rng.choices(nouns, k=5)])
+        rows.append((d, rng.choice([str, str, str.lower, str.upper])(text)))
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs(rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    assert found == set(plain_leaks(rows, items)) and len(found) > 60
