@@ -47,10 +47,13 @@ def _windows(words: str, first: str, width: int) -> Column:
 
 def _placed_windows(texts: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
     """(key, first, width, h, at, slots) for every window in both readings; slots holds the marked values in its slots, in order."""
-    ways = [F.struct(F.lit(first).alias("first"), F.lit(w).alias("width"), _windows("words", first, w).alias("hashes")) for w in widths for first in READINGS]
-    placed = texts.select(key, "words", F.inline(F.array(*ways))).select(key, "words", "first", "width", F.posexplode("hashes").alias("at", "h"))
-    inside = F.slice("words", F.col("at") + 1, F.col("width"))
-    return placed.select(key, "first", "width", "h", "at", F.filter(inside, lambda w: _is_slot(w, F.col("first"))).alias("slots"))
+    def placed(first: str, width: int) -> Column:
+        slots = lambda i: F.filter(F.slice("words", i + 1, width), lambda w: _is_slot(w, first))
+        return F.transform(_windows("words", first, width), lambda h, i: F.struct(
+            F.lit(first).alias("first"), F.lit(width).alias("width"), h.alias("h"), i.alias("at"), slots(i).alias("slots")))
+
+    # The windows are complete before they become rows: rows that still held all words would grow with the square of a text's length.
+    return texts.select(key, F.inline(F.concat(*[placed(first, width) for width in widths for first in READINGS])))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.5, units: Sequence[str] = UNITS) -> DataFrame:
