@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerlens.functions.columns import contains_flag, seeded_hash, uniform_unit
+from layerlens.operators.neighbours import nearest_neighbours
 from layerlens.operators.ranking import hash_positions
 from layerlens.presets import FEATURE_DIM, FEATURE_EXTRACTOR, POSITIVE_LABEL, SEED, SMOTE_NEIGHBOURS
 
@@ -81,70 +78,6 @@ def apply_standardizer(df: DataFrame, means: list[float], stds: list[float], col
     return df.withColumn(out, z)
 
 
-def _block_neighbours(k: int):
-    """Task function: k nearest reference rows for each query row of one block pair."""
-
-    def run(key, q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if len(q) == 0 or len(r) == 0:
-            return pd.DataFrame({"qid": [], "rid": [], "dist": []})
-        qx = np.stack(q["features"].to_numpy()).astype(np.float64)
-        rx = np.stack(r["ref_features"].to_numpy()).astype(np.float64)
-        qids = q["id"].to_numpy()
-        rids = r["ref_id"].to_numpy()
-        rn = (rx * rx).sum(1)
-        out_q, out_r, out_d = [], [], []
-        take = min(len(rids), k)
-        # Query rows per step, so one distance block stays near 16M values (128 MB).
-        step = max(1, min(512, 16_000_000 // max(1, len(rids))))
-        for s in range(0, len(qids), step):
-            qa = qx[s:s + step]
-            d2 = (qa * qa).sum(1)[:, None] + rn[None, :] - 2.0 * qa @ rx.T
-            d2[qids[s:s + step, None] == rids[None, :]] = np.inf
-            # Every row as near as the k-th one is a candidate, with room for rounding, so ties are settled by id.
-            reach = np.partition(d2, take - 1, axis=1)[:, take - 1] * (1 + 1e-9) + 1e-9
-            for i in range(len(qa)):
-                c = np.flatnonzero((d2[i] <= reach[i]) & np.isfinite(d2[i]))
-                exact = np.sqrt(((rx[c] - qa[i]) ** 2).sum(1))
-                order = np.lexsort((rids[c], exact))[:k]
-                out_q += [qids[s + i]] * len(order)
-                out_r += list(rids[c][order])
-                out_d += list(exact[order])
-        return pd.DataFrame({"qid": out_q, "rid": out_r, "dist": out_d})
-
-    return run
-
-
-def nearest_neighbours(rows: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
-    """Exact k nearest other rows (Euclidean, ties by id) of every row of ``rows``.
-
-    ``rows`` has (id string, features array). Rows are hashed into blocks of about ``block_rows``; each
-    (query block, reference block) pair meets in one task, which keeps only the k
-    best per query row, and the per-pair candidates are merged per query row. The
-    work is all pairs of distances, as exact neighbours need, but no task holds more
-    than two blocks and only k candidates per row and block leave a task.
-    """
-    m = rows.count()
-    nb = max(1, math.ceil(m / block_rows))
-    blocked = rows.select("id", "features", F.pmod(F.xxhash64("id"), F.lit(nb)).alias("blk"))
-    others = F.sequence(F.lit(0).cast("bigint"), F.lit(nb - 1).cast("bigint"))
-    queries = blocked.select(F.col("blk").alias("qb"), F.explode(others).alias("rb"), "id", "features")
-    refs = blocked.select(F.explode(others).alias("qb"), F.col("blk").alias("rb"), F.col("id").alias("ref_id"),
-                          F.col("features").alias("ref_features"))
-    cand = queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb")).applyInPandas(
-        _block_neighbours(k), "qid string, rid string, dist double"
-    )
-    ranked = keep_nearest(cand, k)
-    return ranked
-
-
-def keep_nearest(cand: DataFrame, k: int) -> DataFrame:
-    """Keep the k best candidates per query row (distance, then id), numbered 0..k-1."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("qid").orderBy("dist", "rid")
-    return cand.withColumn("nb", F.row_number().over(w) - 1).where(F.col("nb") < k)
-
-
 def _numbered(rows: DataFrame, id_col: str) -> DataFrame:
     """(id, features) with distinct ids: later rows of a repeated id get a number behind it."""
     from pyspark.sql import Window

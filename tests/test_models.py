@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from layerlens.operators import features as feat
 from layerlens.operators import models as mdl
+from layerlens.operators.neighbours import cells_in_reach, nearest_neighbours
 from layerlens.plans import training
 from layerlens.plans.training import MODEL_NAMES, load_logistic, save_logistic
 
@@ -123,6 +124,43 @@ def test_smote_neighbours_across_blocks(spark):
         assert mine == want
 
 
+def plain_neighbours(x, ids, owners, k):
+    for i, name in enumerate(ids):
+        d = np.sqrt(((x - x[i]) ** 2).sum(1))
+        others = sorted((d[j], ids[j]) for j in range(len(ids)) if owners[j] != owners[i])
+        yield from ((name, nb, rid, pytest.approx(dist, abs=1e-9)) for nb, (dist, rid) in enumerate(others[:k]))
+
+
+def test_neighbours_of_other_owners_with_ties_and_few_candidates(spark):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(400, 4)) + rng.integers(0, 5, size=(400, 1)) * 6)
+    x[:40] = x[0]
+    ids = [f"p{i:03d}" for i in range(400)]
+    owners = ["many" if i % 3 == 0 else f"o{i % 50}" for i in range(400)]
+    df = spark.createDataFrame(list(zip(ids, owners, x.tolist())), "id string, owner string, features array<double>")
+    got = nearest_neighbours(df, 5, owner_col="owner", cell_rows=20, block_rows=30).collect()
+    assert sorted((r["qid"], r["nb"], r["rid"], r["dist"]) for r in got) == list(plain_neighbours(x, ids, owners, 5))
+    few = df.where("id IN ('p000', 'p001', 'p003')")
+    assert sorted((r["qid"], r["rid"]) for r in nearest_neighbours(few, 5, owner_col="owner").collect()) == [("p000", "p001"), ("p001", "p000"), ("p001", "p003"), ("p003", "p001")]
+    assert nearest_neighbours(df.limit(0), 5).count() == 0
+
+
+def test_most_cells_are_skipped_on_clustered_rows():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(50, 64)) * 3
+    x = centres[rng.integers(0, 50, 4000)] + rng.normal(size=(4000, 64)) * 0.2
+    pivots = x[:80]
+    far = np.sqrt(((x[:, None] - pivots[None]) ** 2).sum(-1))
+    cells = far.argmin(1)
+    radii = np.array([far[cells == c, c].max(initial=-np.inf) for c in range(80)])
+    bounds = np.array([np.partition(np.sqrt(((x[cells == cells[i]] - x[i]) ** 2).sum(1)), 5)[5] if (cells == cells[i]).sum() > 5 else np.inf for i in range(300)])
+    near = cells_in_reach(x[:300], cells[:300], bounds, pivots, radii)
+    for i in range(300):
+        inside = np.sqrt(((x - x[i]) ** 2).sum(1)) < bounds[i]
+        assert set(cells[inside]) <= {*np.flatnonzero(near[i]), cells[i]}
+    assert near.mean() < 0.15
+
+
 def test_sums_of_all_partitions_are_added(spark):
     df, x, y = clusters(spark)
     theta = np.random.default_rng(2).normal(size=(1, 7))
