@@ -23,19 +23,17 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep lines that several documents share only in the first of them; n_chars follows the text."""
-    left = line_dedup.drop_shared_lines(docs)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row in ``__row``, stored, so that it stays the same: ids can repeat or be null."""
-    return keep(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    """Keep lines that several documents share only in the first of them; n_chars, if there is such a column, follows the text."""
+    # The operator adds columns of its own; inside ``rest`` no column of the documents can clash with them.
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
+    left = line_dedup.drop_shared_lines(docs.select("doc_id", "text", rest))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return left.select([(new[f.name].cast(f.dataType) if f.name in new else F.col("rest")[f.name]).alias(f.name) for f in docs.schema])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: the one with the smallest id, or any if none has an id."""
-    rows = _numbered(docs)
+    """Keep one row of each SimHash group: the one with the smallest id, or any if none has an id. Texts without a word are one group."""
+    rows = keep(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     groups = simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
     members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first"))
@@ -43,10 +41,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the rows whose text holds a benchmark question, also one with other numbers or names."""
-    rows = _numbered(docs)
-    leaks = contamination.find_leaks(rows.select(F.col("__row").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("__row")).distinct(), "__row", "left_anti").select(docs.columns)
+    """Drop the rows whose text holds a benchmark question, also one with other numbers or names. Rows without a text stay."""
+    # Ids can repeat or be null; two hashes of id and text tell rows apart.
+    keyed = docs.withColumn("__key", F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "text", "doc_id").alias("b")))
+    leaks = contamination.find_leaks(keyed.select(F.col("__key").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
+    found = keep(leaks.select(F.col("doc_id").alias("__key")).distinct(), "leaks")
+    return keyed.join(found, "__key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
