@@ -38,3 +38,11 @@ def test_only_the_rows_that_hold_a_question_are_dropped(spark, docs, data_root):
     question = spark.read.parquet(base + "/benchmark.parquet").first()["text"]
     rows = docs([(1, question), (1, "a clean text about rivers"), (None, question)])
     assert [r["text"] for r in corpus_pipeline.drop_benchmark_leaks(spark, rows, base).collect()] == ["a clean text about rivers"]
+
+
+def test_line_stage_keeps_clashing_columns_and_needs_no_length(docs):
+    line = "a line in both documents"
+    rows = docs([(1, line), (2, line + "\nown"), (3, None)]).selectExpr("doc_id", "text", "'mine' AS n_lines", "5 AS n_dropped")
+    left = corpus_pipeline.drop_shared_lines(None, rows, "")
+    assert left.columns == rows.columns
+    assert sorted(map(tuple, left.collect())) == [(1, line, "mine", 5), (2, "own", "mine", 5), (3, "", "mine", 5)]
