@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerlens.functions.columns import age_band, age_band_id, finite_double
-from layerlens.operators.ranking import exact_quantiles
+from layerlens.operators.ranking import quantiles_of_counts, value_counts_by
 from layerlens.presets import BAND_COUNT, BAND_WIDTH, COHORT_AGE_LIMIT, GENDERS
 
 
@@ -91,34 +91,20 @@ def with_age_band(df: DataFrame, column: str = "age") -> DataFrame:
 def group_box_stats(df: DataFrame, group: str = "gender", column: str = "age") -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR, and extremes per group.
 
-    Quartiles come from distributed ranks of distinct values (no task holds a whole
-    group). The per-group quartiles form a table with one row per group value; it is joined
-    back to find the furthest values inside the whisker limits. Spark broadcasts it
-    when its measured size is under the broadcast threshold, as it is for a
-    categorical group, and shuffles otherwise.
+    The rows are read once, to count each group's distinct values; ranks, extremes and whiskers come from these counts,
+    so no task holds a whole group.
     """
     x = finite_double(column)
     vals = df.select(F.col(group), x.alias("x")).where(F.col("x").isNotNull() & F.col(group).isNotNull())
-    extremes = vals.groupBy(group).agg(F.min("x").alias("min"), F.max("x").alias("max"))
-    quartiles = exact_quantiles(vals, "x", [0.25, 0.5, 0.75], [group]).select(
+    counts = value_counts_by(vals, "x", [group])
+    quartiles = quantiles_of_counts(counts, "x", [0.25, 0.5, 0.75], [group]).select(
         group, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    stats = quartiles.join(extremes, group)
-    limits = stats.select(
-        group,
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_lim"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_lim"),
-    )
-    whiskers = (
-        vals.join(limits, group)
-        .groupBy(group)
-        .agg(
-            F.min(F.when(F.col("x") >= F.col("lo_lim"), F.col("x"))).alias("whisker_low"),
-            F.max(F.when(F.col("x") <= F.col("hi_lim"), F.col("x"))).alias("whisker_high"),
-        )
-    )
-    return stats.join(whiskers, group).select(
-        group, "n", "min", "whisker_low", "q1", "median", "q3", "whisker_high", "max"
-    )
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    at_least, at_most = F.col("x") >= F.col("q1") - reach, F.col("x") <= F.col("q3") + reach
+    return counts.join(quartiles, group).groupBy(group, "n", "q1", "median", "q3").agg(
+        F.min("x").alias("min"), F.min(F.when(at_least, F.col("x"))).alias("whisker_low"),
+        F.max(F.when(at_most, F.col("x"))).alias("whisker_high"), F.max("x").alias("max"),
+    ).select(group, "n", "min", "whisker_low", "q1", "median", "q3", "whisker_high", "max")
 
 
 def group_density(df: DataFrame, group: str = "gender", column: str = "age", points: int = 100) -> DataFrame:

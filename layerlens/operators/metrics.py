@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from layerlens.functions.columns import split_labels, strict_threshold
 from layerlens.operators.ranking import running_sums
 from layerlens.presets import BINARY_CUT, MULTILABEL_CUT, POSITIVE_LABEL
+from layerlens.session import cut_lineage
 
 
 def image_tokens(entries: DataFrame) -> DataFrame:
@@ -171,11 +172,14 @@ def multilabel_report(cells: DataFrame, cut: float = MULTILABEL_CUT) -> DataFram
 
 
 def _score_groups(cells: DataFrame, group: list[str]) -> DataFrame:
-    """Positives and negatives per distinct score, with running totals from the top."""
-    per_score = cells.groupBy(*group, "score").agg(
+    """Positives and negatives per distinct score, with running totals from the top.
+
+    The counts are stored: ranges, totals and sums read them, and the cells only once.
+    """
+    per_score = cut_lineage(cells.groupBy(*group, "score").agg(
         F.count_if(F.col("truth") == 1).alias("pos"), F.count_if(F.col("truth") == 0).alias("neg"),
         F.lit(1).alias("one"),
-    )
+    ))
     return running_sums(per_score, group, "score", ["pos", "neg", "one"], descending=True)
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerlens.session import cut_lineage
+
 HASH_BITS = 52
 
 
@@ -80,18 +82,27 @@ def running_sums(df: DataFrame, partition_cols: Sequence[str], order_col: str, v
     return out.drop("__bucket", *[f"__o_{v}" for v in value_cols])
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (),
-                    prefix: str = "q") -> DataFrame:
+def value_counts_by(df: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """How often each value occurs per group, as ``__c``: stored, so that ranks and totals read this table and not ``df`` again."""
+    return cut_lineage(df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__c")))
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
+    """The quantiles of ``quantiles_of_counts`` for the rows of ``df``, which are read once."""
+    return quantiles_of_counts(value_counts_by(df, value_col, group_cols), value_col, probs, group_cols)
+
+
+def quantiles_of_counts(counts: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (),
+                        prefix: str = "q") -> DataFrame:
     """Exact linearly interpolated quantiles (position p·(n-1) in sorted values) per group.
 
-    Values are counted per distinct value (partial aggregation), ranked with
+    ``counts`` is a table of ``value_counts_by``. Its values are ranked with
     distributed running sums, and each quantile is read from the one or two distinct
     values whose rank range holds the target positions. No task holds all values of
     a group. Output: the group columns, ``n`` and ``{prefix}0``, ``{prefix}1``, ...
     ``value_col`` must be non-NULL, finite doubles.
     """
     part = list(group_cols)
-    counts = df.groupBy(*part, value_col).agg(F.count(F.lit(1)).alias("__c"))
     ranked = running_sums(counts, part, value_col, ["__c"], descending=False, prefix="__cum")
     if part:
         sizes = counts.groupBy(*part).agg(F.sum("__c").alias("__n"))

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerlens.functions.columns import seeded_hash
-from layerlens.operators.ranking import hash_positions
+from layerlens.operators.ranking import HASH_BITS, hash_positions
 from layerlens.presets import FOLDS, SEED, TEST_FRACTION
 
 ROW_ID = "row_uid"
 COPY_CHUNK = 100_000
+# Ranges of keys that a sample counts: 2^RANGE_BITS.
+RANGE_BITS = 16
 
 
 def number_copies(df: DataFrame, columns: Sequence[str] | None = None, chunk: int = COPY_CHUNK) -> DataFrame:
@@ -58,11 +60,21 @@ def sample_exact(df: DataFrame, n: int, seed: int = SEED, salt: str = "sample",
                  unique_by: Sequence[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows drawn uniformly without replacement.
 
-    Rows are ordered by a seeded key and those at the first ``n`` positions kept. ``unique_by`` names columns that
+    Every row draws a seeded key, and the ``n`` smallest are kept. ``unique_by`` names columns that
     tell all rows apart, if there are such; otherwise exact copies are numbered first.
+
+    Keys are counted by ranges. All rows of the lower ranges are kept as they are, and only those of the one range in which the sample ends are sorted.
     """
-    keyed = with_key(identified(df, unique_by), seed, salt)
-    return hash_positions(keyed, "__key", tiebreak=[ROW_ID], name="__pos").where(F.col("__pos") < n).drop("__key", "__pos")
+    keyed = with_key(identified(df, unique_by), seed, salt).withColumn("__range", F.shiftright("__key", HASH_BITS - RANGE_BITS))
+    counts = keyed.groupBy("__range").agg(F.count("*").alias("rows"))
+    up_to = F.sum("rows").over(Window.orderBy("__range"))
+    last = counts.select("__range", up_to.alias("up_to"), "rows").where(F.col("up_to") >= n).agg(
+        F.min(F.struct("__range", (n - F.col("up_to") + F.col("rows")).alias("wanted"))).alias("last"))
+    limited = keyed.withColumn("__last", last.scalar())
+    whole = limited.where(F.col("__last").isNull() | (F.col("__range") < F.col("__last.__range")))
+    at = F.row_number().over(Window.partitionBy("__range").orderBy("__key", ROW_ID))
+    border = limited.where(F.col("__range") == F.col("__last.__range")).withColumn("__at", at).where(F.col("__at") <= F.col("__last.wanted"))
+    return whole.unionByName(border.drop("__at")).drop("__key", "__range", "__last")
 
 
 def shuffle_rows(df: DataFrame, seed: int = SEED, salt: str = "shuffle",

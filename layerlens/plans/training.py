@@ -42,7 +42,8 @@ def model_file_name(name: str) -> str:
 
 
 def flagged_gold(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gold(spark, base_dir).withColumn(LABEL, contains_flag("findings", POSITIVE_LABEL))
+    """What sampling needs of each gold row: its image, its findings and whether they name pneumonia."""
+    return gold(spark, base_dir).select("image_id", "findings", contains_flag("findings", POSITIVE_LABEL).alias(LABEL))
 
 
 # ---- sampling jobs --------------------------------------------------------------------
