@@ -1,7 +1,9 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from layerlens.llm import language, quality_model, quality_rules
@@ -14,12 +16,64 @@ def sentence(rng, lang, n=30):
     return " ".join(rng.choices(WORDS[lang].split(), k=n))
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.02, (32,) * 4)
-    full, lower, weight = language.kneser_ney(counts)
-    assert np.allclose(full.sum(axis=-1), 1) and np.allclose(lower.sum(axis=-1), 1)
-    unseen = counts == 0
-    assert np.allclose(full[unseen], (weight[..., None] * lower[None])[unseen])
+def plain_probability(texts, context, letter):
+    """Interpolated Kneser-Ney by its definition, for texts of single-spaced lower-case words."""
+    counts = [Counter(run[i:i + 4] for run in (f"  {t} " for t in texts) for i in range(len(run) - 3))]
+    for k in (3, 2, 1):
+        counts.insert(0, Counter(s[-k:] for s in counts[0]))
+    p = 2.0**-16
+    for k, n in enumerate(counts):
+        before = context[3 - k:]
+        after = {s: c for s, c in n.items() if s[:-1] == before}
+        once, twice = (sum(c == x for c in n.values()) for x in (1, 2))
+        discount = once / (once + 2 * twice) if once else 0.5
+        if after:
+            p = (max(after.get(before + letter, 0) - discount, 0) + discount * len(after) * p) / sum(after.values())
+    return p
+
+
+def test_character_model_matches_its_definition():
+    texts = ["the cat sat", "a hat", "и вода", "the hat", "x"]
+    hashes, counts = np.unique(language.sequences(texts)[0], return_counts=True)
+    model = language.kneser_ney(hashes, counts)
+    for context in ("the", " ca", "  t", "zzz", "вод", "zat"):
+        at = sum(ord(c) << 16 * (3 - i) for i, c in enumerate(context))
+        p = np.exp(model.log_probability(np.arange(at, at + 65536, dtype=np.uint64)))
+        assert p.sum() == pytest.approx(1, rel=1e-5)
+        assert all(p[ord(c)] == pytest.approx(plain_probability(texts, context, c), rel=1e-5) for c in "aeht иz漢")
+
+
+def test_sequences_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["", "a", "Ab,  c!", "12", " İz ", "words and words", "漢字 𠀀", "\x00"]
+    hashes, owner = language.sequences(texts)
+    for i, text in enumerate(texts):
+        assert hashes[owner == i].tolist() == language.sequences([text])[0].tolist()
+    runs = ["  ab", " ab ", "ab c", "b c "]
+    assert language.sequences(["Ab,  c!"])[0].tolist() == [sum(ord(c) << 16 * (3 - i) for i, c in enumerate(run)) for run in runs]
+    assert not len(language.sequences(["12"])[0])
+
+
+def test_long_texts_are_scored_whole(monkeypatch):
+    model = language._learnt(pd.DataFrame({"lang": "en", "sequence": np.unique(language.sequences([WORDS["en"]])[0]).view(np.int64), "n": 1}))
+    text = WORDS["en"] + " zzzz" * 50
+    whole = model.cross_entropy([text])[0, 0]
+    monkeypatch.setattr(language, "SLICE", len(WORDS["en"]))
+    assert model.cross_entropy(["x", text, None])[1, 0] == pytest.approx(whole, rel=0.1)
+    assert model.cross_entropy([text[:len(WORDS["en"])]])[0, 0] < whole / 2
+
+
+def test_languages_of_one_script_on_unseen_words(spark, docs):
+    # Made-up texts: words are built from syllables, and no word of a test text occurs in the texts learnt from.
+    rng = random.Random(11)
+    syllables = {"ru": "ство ный ого при рас ить ова щий ешь быт".split(), "uk": "ськ ння ої під роз ити ува ючи їх буд".split()}
+    made = {lang: ["".join(rng.choices(parts, k=rng.randint(2, 4))) for _ in range(4000)] for lang, parts in syllables.items()}
+    learnt = {lang: [w for w in words if sum(map(ord, w)) % 5] for lang, words in made.items()}
+    unseen = {lang: sorted({w for w in words if sum(map(ord, w)) % 5 == 0}) for lang, words in made.items()}
+    train = spark.createDataFrame([(" ".join(rng.choices(learnt[lang], k=8)), lang) for lang in made for _ in range(300)], "text string, lang string")
+    tests = [(i, " ".join(rng.choices(unseen[lang], k=5)), lang) for i, lang in enumerate(["ru", "uk"] * 300)]
+    got = {r["doc_id"]: r for r in language.identify(docs([t[:2] for t in tests]), language.fit(train)).collect()}
+    assert all(got[i]["lang_pred"] == lang for i, _, lang in tests)
+    assert sum(not r["accepted"] for r in got.values()) <= 0.01 * len(tests)
 
 
 def test_languages_of_held_out_texts(spark, docs):
