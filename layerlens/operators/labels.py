@@ -108,23 +108,27 @@ def label_vocabulary(df: DataFrame, sentinel: str = NO_FINDING) -> DataFrame:
     return distinct.select((F.row_number().over(w) - 1).cast("int").alias("label_id"), "label")
 
 
-def vocabulary_labels(vocab: DataFrame) -> list[str]:
-    """The vocabulary's labels in label_id order (one entry per class, so it is small)."""
-    return [r["label"] for r in vocab.orderBy("label_id").collect()]
+def with_targets(rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Add ``target`` to rows with a list of ``labels``: 1 or 0 for each label of the vocabulary, in its order.
 
-
-def target_vector(labels_col, names: Sequence[str]):
-    """0/1 per vocabulary label, in vocabulary order, as compiled ``array_contains`` tests."""
-    if not names:
-        return F.array().cast("array<int>")
-    return F.array(*[F.array_contains(labels_col, F.lit(n)).cast("int") for n in names])
+    The different lists are looked up in the vocabulary by a join, so it may have any size; rows then find their list's
+    label ids. Empty lists need no look-up.
+    """
+    lists = rows.select("labels").distinct()
+    found = lists.select("labels", F.explode("labels").alias("label")).join(vocab, "label").groupBy("labels").agg(
+        F.sort_array(F.collect_set("label_id")).alias("__ids"))
+    size = vocab.select(F.count("*").cast("int")).scalar()
+    n, ids = F.col("__n"), F.coalesce("__ids", F.array().cast("array<int>"))
+    # A one for each label, and before it for the start, followed by zeros up to the next; then the start's one is cut off.
+    runs = F.zip_with(F.concat(F.array(F.lit(-1)), ids), F.concat(ids, F.array(n)),
+                      lambda one, after: F.concat(F.array(F.lit(1)), F.array_repeat(F.lit(0), after - one - 1)))
+    return rows.join(found, "labels", "left").withColumn("__n", size).select(*rows.columns, F.slice(F.flatten(runs), F.lit(2), n).alias("target"))
 
 
 def multi_hot(df: DataFrame, vocab: DataFrame, sentinel: str = NO_FINDING,
               keep: Sequence[str] = ("image_id",)) -> DataFrame:
     """0/1 target vector in vocabulary order for each row with non-NULL findings."""
-    names = vocabulary_labels(vocab)
-    return label_lists(df, sentinel).select(*keep, "labels", target_vector(F.col("labels"), names).alias("target"))
+    return with_targets(label_lists(df, sentinel).select(*keep, "labels"), vocab)
 
 
 def label_correlation(df: DataFrame) -> DataFrame:

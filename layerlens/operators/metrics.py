@@ -264,3 +264,59 @@ def binary_cross_entropy(cells: DataFrame) -> DataFrame:
     log_q = F.when(p < 1, F.greatest(F.log(1 - p), F.lit(-100.0))).otherwise(F.lit(-100.0))
     loss = -(y * log_p + (1 - y) * log_q)
     return cells.groupBy("run_id").agg(F.count(F.lit(1)).alias("cells"), F.avg(loss).alias("loss"))
+
+
+def suspect_labels(cells: DataFrame, cut: float = MULTILABEL_CUT) -> DataFrame:
+    """Images and labels whose recorded truth every run with a score for them contradicts.
+
+    ``kind`` is 'missing' if the runs see a finding that the record lacks, else 'doubtful'. ``doubt`` is the mean distance of the scores from the truth.
+    """
+    contradicts = (F.col("score") > cut) != (F.col("truth") == 1)
+    return cells.groupBy("image_id", "label", "truth").agg(
+        F.every(contradicts).alias("all"), F.count("*").alias("runs"), F.avg(F.abs(F.col("truth") - F.col("score"))).alias("doubt"),
+    ).where("all").select("image_id", "label", F.when(F.col("truth") == 0, "missing").otherwise("doubtful").alias("kind"), "runs", "doubt")
+
+
+def subgroup_error_rates(cells: DataFrame, groups: DataFrame, cut: float = MULTILABEL_CUT) -> DataFrame:
+    """Missed findings and false alarms of each run and label in groups of images, and how far a group's miss rate is from that of all.
+
+    ``groups`` has image_id, dimension and group_value; an image may be in any number of groups, and repeated rows count once.
+    """
+    positive, said = F.col("truth") == 1, F.col("score") > cut
+    sums = [F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"),
+            F.count_if(positive & ~said).alias("missed"), F.count_if(~positive & said).alias("false_alarms")]
+    rate = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole))
+    overall = cells.groupBy("run_id", "label").agg(*sums).select("run_id", "label", rate("missed", "positives").alias("__all"))
+    counted = cells.join(groups.distinct(), "image_id").groupBy("run_id", "label", "dimension", "group_value").agg(*sums)
+    return counted.join(overall, ["run_id", "label"]).select(
+        "run_id", "label", "dimension", "group_value", "positives", "negatives", "missed", "false_alarms", rate("missed", "positives").alias("miss_rate"),
+        rate("false_alarms", "negatives").alias("false_alarm_rate"), (rate("missed", "positives") - F.col("__all")).alias("miss_gap"))
+
+
+def compare_runs(cells: DataFrame) -> DataFrame:
+    """Difference of the ROC areas of every two runs on the images that both scored, per label, with its standard error (DeLong's test).
+
+    An image's placement in a run is the share of the other class that it is ranked rightly against, ties counting half. Placements follow from
+    running sums over distinct scores, so images are never paired with each other. Labels need two images of each class.
+    """
+    group = ["run_a", "run_b", "label"]
+    a, b = (cells.select("image_id", "label", "truth", F.col("run_id").alias(f"run_{x}"), F.col("score").alias(f"score_{x}")) for x in "ab")
+    both = cut_lineage(a.join(b, ["image_id", "label", "truth"]).where("run_a < run_b").drop("image_id"))
+    sides = F.inline(F.array(*[F.struct(F.lit(x).alias("side"), F.col(f"score_{x}").alias("score")) for x in "ab"]))
+    curve = _score_groups(both.select(*group, "truth", sides), [*group, "side"])
+    sizes = both.groupBy(*group).agg(F.count_if(F.col("truth") == 1).alias("positives"), F.count_if(F.col("truth") == 0).alias("negatives")).where(
+        "positives > 1 AND negatives > 1")
+    # From the highest score down: cum_neg counts the negatives that score at least as high.
+    right = F.array((F.col("cum_pos") - F.col("pos") / 2) / F.col("positives"), 1 - (F.col("cum_neg") - F.col("neg") / 2) / F.col("negatives"))
+    placed = cut_lineage(curve.join(sizes, group).select(*group, "side", "score", right.alias("right")))
+    for x in "ab":
+        of = placed.where(F.col("side") == x).select(*group, F.col("score").alias(f"score_{x}"), F.col("right").alias(f"right_{x}"))
+        both = both.join(of, [*group, f"score_{x}"])
+    p = {x: F.get(f"right_{x}", F.col("truth")) for x in "ab"}
+    of_truth = lambda truth, value: F.when(F.col("truth") == truth, value)
+    found = both.groupBy(*group).agg(
+        F.avg(of_truth(1, p["a"])).alias("auc_a"), F.avg(of_truth(1, p["b"])).alias("auc_b"),
+        F.var_samp(of_truth(1, p["b"] - p["a"])).alias("vp"), F.var_samp(of_truth(0, p["b"] - p["a"])).alias("vn")).join(sizes, group)
+    difference, error = F.col("auc_b") - F.col("auc_a"), F.sqrt(F.col("vp") / F.col("positives") + F.col("vn") / F.col("negatives"))
+    return found.select(*group, "positives", "negatives", "auc_a", "auc_b", difference.alias("difference"), error.alias("std_error"),
+                        F.when(error >= 1e-9, difference / error).alias("z"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from layerlens.functions.columns import sigmoid
 from layerlens.operators import metrics as m
+from layerlens.operators.distributions import with_age_band
+from layerlens.plans.lake import SILVER_ROWS_SQL, silver
 from layerlens.sources.tables import read_table
 
 
@@ -68,6 +70,23 @@ def best_score_cuts(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.best_cuts(cells(spark, base_dir))
 
 
+def suspect_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded findings that all scorer runs contradict, as candidates for a second reading."""
+    return m.suspect_labels(cells(spark, base_dir))
+
+
+def subgroup_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missed findings and false alarms of every run by gender, view position and age band."""
+    dimensions = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("group_value")) for c in ("gender", "view_position", "age_band")])
+    groups = with_age_band(silver(spark, base_dir)).select("image_id", F.inline(dimensions)).where("group_value IS NOT NULL")
+    return m.subgroup_error_rates(cells(spark, base_dir), groups)
+
+
+def compare_scorer_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether one scorer run ranks images better than another, per finding, or only by chance."""
+    return m.compare_runs(cells(spark, base_dir))
+
+
 def binary_cross_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean binary cross-entropy per run over all cells."""
     return m.binary_cross_entropy(cells(spark, base_dir))
@@ -239,3 +258,41 @@ SELECT run_id, label, CAST(positives AS BIGINT) AS positives, cut, CASE WHEN tp
        tp / positives AS recall, f1
 FROM f QUALIFY row_number() OVER (PARTITION BY run_id, label ORDER BY f1 DESC, cut DESC) = 1
 """
+
+SUSPECT_LABELS_SQL = f"""
+SELECT image_id, label, CASE truth WHEN 0 THEN 'missing' ELSE 'doubtful' END AS kind, count(*) AS runs, avg(abs(truth - score)) AS doubt
+FROM ({SCORED_CELLS_SQL}) GROUP BY image_id, label, truth
+HAVING (truth = 0 AND min(score) > 0.5) OR (truth = 1 AND max(score) <= 0.5)
+"""
+
+SUBGROUP_ERRORS_SQL = f"""
+WITH c AS ({SCORED_CELLS_SQL}), s AS ({SILVER_ROWS_SQL}),
+g AS (SELECT image_id, 'gender' AS dimension, gender AS group_value FROM s UNION SELECT image_id, 'view_position', view_position FROM s
+      UNION SELECT image_id, 'age_band', printf('(%d, %d]', CAST(ceil(age / 10.0) AS BIGINT) * 10 - 10, CAST(ceil(age / 10.0) AS BIGINT) * 10)
+      FROM s WHERE age BETWEEN 1 AND 100),
+n AS (SELECT run_id, label, dimension, group_value, sum(truth) AS p, sum(1 - truth) AS q,
+             count(*) FILTER (WHERE truth = 1 AND score <= 0.5) AS m, count(*) FILTER (WHERE truth = 0 AND score > 0.5) AS f
+      FROM c JOIN g USING (image_id) WHERE group_value IS NOT NULL GROUP BY ALL),
+o AS (SELECT run_id, label, avg(CAST(score <= 0.5 AS INTEGER)) FILTER (WHERE truth = 1) AS rate FROM c GROUP BY ALL)
+SELECT run_id, label, dimension, group_value, CAST(p AS BIGINT) AS positives, CAST(q AS BIGINT) AS negatives, m AS missed, f AS false_alarms,
+       m / nullif(CAST(p AS DOUBLE), 0) AS miss_rate, f / nullif(CAST(q AS DOUBLE), 0) AS false_alarm_rate, m / nullif(CAST(p AS DOUBLE), 0) - rate AS miss_gap
+FROM n JOIN o USING (run_id, label)
+"""
+
+RUN_COMPARISON_SQL = f"""
+WITH c AS ({SCORED_CELLS_SQL}),
+b AS (SELECT x.run_id AS run_a, y.run_id AS run_b, label, truth, x.score AS sa, y.score AS sb
+      FROM c x JOIN c y USING (image_id, label, truth) WHERE x.run_id < y.run_id),
+p AS (SELECT run_a, run_b, label, truth, sum(1 - truth) OVER g AS n0, sum(truth) OVER g AS n1,
+             (rank() OVER (g ORDER BY sa) + count(*) OVER (g ORDER BY sa)) / 2.0 - (rank() OVER (t ORDER BY sa) + count(*) OVER (t ORDER BY sa)) / 2.0 AS ua,
+             (rank() OVER (g ORDER BY sb) + count(*) OVER (g ORDER BY sb)) / 2.0 - (rank() OVER (t ORDER BY sb) + count(*) OVER (t ORDER BY sb)) / 2.0 AS ub
+      FROM b WINDOW g AS (PARTITION BY run_a, run_b, label), t AS (PARTITION BY run_a, run_b, label, truth)),
+q AS (SELECT *, CASE truth WHEN 1 THEN ua / n0 ELSE 1 - ua / n1 END AS pa, CASE truth WHEN 1 THEN ub / n0 ELSE 1 - ub / n1 END AS pb
+      FROM p WHERE n0 > 1 AND n1 > 1),
+r AS (SELECT run_a, run_b, label, sum(truth) AS n1, sum(1 - truth) AS n0, avg(pa) FILTER (WHERE truth = 1) AS auc_a, avg(pb) FILTER (WHERE truth = 1) AS auc_b,
+             var_samp(pb - pa) FILTER (WHERE truth = 1) AS vp, var_samp(pb - pa) FILTER (WHERE truth = 0) AS vn FROM q GROUP BY run_a, run_b, label)
+SELECT run_a, run_b, label, CAST(n1 AS BIGINT) AS positives, CAST(n0 AS BIGINT) AS negatives, auc_a, auc_b, auc_b - auc_a AS difference,
+       sqrt(vp / n1 + vn / n0) AS std_error,
+       CASE WHEN sqrt(vp / n1 + vn / n0) >= 1e-9 THEN (auc_b - auc_a) / sqrt(vp / n1 + vn / n0) END AS z
+FROM r
+"""

@@ -370,8 +370,7 @@ def image_targets(g: DataFrame, vocab: DataFrame) -> DataFrame:
     """
     per_image = lab.label_lists(g).groupBy("image_id").agg(
         F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels"))
-    target = lab.target_vector(F.col("labels"), lab.vocabulary_labels(vocab))
-    return per_image.select("image_id", target.alias("target"))
+    return lab.with_targets(per_image, vocab).select("image_id", "target")
 
 
 def train_head(spark: SparkSession, g: DataFrame, vocab: DataFrame, usable: DataFrame, n: int = MULTILABEL_SAMPLE,
@@ -391,9 +390,8 @@ def train_head(spark: SparkSession, g: DataFrame, vocab: DataFrame, usable: Data
     positives = {r["i"]: int(r["p"]) for r in pos}
     # Start each bias at the label's smoothed log-odds.
     rate = [(positives.get(i, 0) + 0.5) / (m + 1.0) for i in range(len(labels))]
-    model = mdl.fit_logistic(sample, "features", "target", FEATURE_DIM, n_labels=len(labels),
-                             data_weight=1.0 / max(m, 1), l2=l2, tol=1e-7,
-                             init_bias=[math.log(r / (1 - r)) for r in rate])
+    model = mdl.fit_label_blocks(sample, "features", "target", FEATURE_DIM, len(labels), [math.log(r / (1 - r)) for r in rate],
+                                 data_weight=1.0 / max(m, 1), l2=l2, tol=1e-7)
     return model, labels, positives, sample
 
 

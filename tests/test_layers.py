@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from layerlens.operators import access, layers
 from layerlens.operators.distributions import band_counts, with_age_band
-from layerlens.operators.labels import label_flags
+from layerlens.operators.labels import label_flags, with_targets
 from layerlens.sources.lake import read_tree, register_layer, write_layer, write_partitioned
 from layerlens.sources.tables import RAW_SCHEMA
 
@@ -145,3 +145,15 @@ def test_allowed_reads_are_projected_and_limited(grants, bronze):
     assert [r["image_id"] for r in rows] == ["a.png", "b.png", "c.png", "d.png", "e.png"]
     view = access.scoped_read(grants, "u3", "gold", lambda: with_age_band(layers.build_silver(bronze)), n=None)
     assert view.columns == ["findings", "age_band"]
+
+
+def test_targets_in_a_large_vocabulary(spark):
+    size = 100_000
+    vocab = spark.range(size).select(F.col("id").cast("int").alias("label_id"), F.format_string("finding %06d", "id").alias("label"))
+    lists = {"a": [0, 7, size - 1, 7], "b": [], "c": [size - 2], "d": [7, 0, size - 1]}
+    rows = spark.createDataFrame([(k, [f"finding {i:06d}" for i in v]) for k, v in lists.items()], "image_id string, labels array<string>")
+    got = {r["image_id"]: r["target"] for r in with_targets(rows, vocab).collect()}
+    assert got.keys() == lists.keys()
+    for k, target in got.items():
+        assert len(target) == size and [i for i, x in enumerate(target) if x] == sorted(set(lists[k])) and set(target) <= {0, 1}
+    assert {tuple(r["target"]) for r in with_targets(rows.where("image_id = 'b'"), vocab.limit(0)).collect()} == {()}

@@ -84,6 +84,53 @@ def test_kernel_model_learns_rings(spark):
     assert auc(p, y) > auc(lp, y) + 0.2
 
 
+def test_calibration_margins_come_from_models_without_the_row(spark):
+    df, x, y = clusters(spark)
+    w = np.where(y == 1, 5.0, 1.0)
+    weighted = df.withColumn("w", F.when(F.col("pneumonia") == 1, 5.0).otherwise(1.0))
+    svm, margins = mdl.held_out_margins(weighted, "pneumonia", "w", 6, folds=4, col="features")
+    rows = margins.orderBy("image_id").collect()
+    fold, margin = (np.array([r[c] for r in rows]) for c in ("fold", "margin"))
+    assert set(fold) == {0, 1, 2, 3} and svm.weights.shape == (5, 6)
+    for k in range(5):
+        beta, bias, used = svm.weights[k], svm.bias[k], fold != k - 1
+        gap = np.where(used, np.maximum(0, 1 - (2 * y - 1) * (x @ beta + bias)), 0)
+        slope = -2 * w * (2 * y - 1) * gap
+        # The model is the optimum over the rows outside its fold alone, and gives the margins of those inside.
+        assert np.abs(np.r_[slope @ x + beta, slope.sum()]).max() < 1e-4
+        assert np.allclose(margin[~used], (x @ beta + bias)[~used])
+
+
+def test_label_blocks_give_the_same_head(spark):
+    df, x, y = clusters(spark)
+    targets = np.c_[y, 1 - y, x[:, 0] > 0, np.zeros(len(y)), x[:, 1] > 1].astype(int)
+    rows = [(f"r{i:04d}", t.tolist()) for i, t in enumerate(targets)]
+    data = df.join(spark.createDataFrame(rows, "image_id string, target array<int>"), "image_id")
+    settings = {"data_weight": 1 / len(y), "l2": 1e-2}
+    whole = mdl.fit_logistic(data, "features", "target", 6, n_labels=5, **settings)
+    for block in (2, 5):
+        model = mdl.fit_label_blocks(data, "features", "target", 6, 5, [0.0] * 5, block=block, **settings)
+        assert np.allclose(model.weights, whole.weights, atol=1e-6) and np.allclose(model.bias, whole.bias, atol=1e-3)
+    p = 1 / (1 + np.exp(-(x @ model.weights.T + model.bias)))
+    assert np.abs((p - targets).T @ x / len(y) + 1e-2 * model.weights).max() < 1e-6
+
+
+def test_label_scores_and_fold_summary_match_numpy(spark):
+    df, x, _ = clusters(spark, n=50)
+    rng = np.random.default_rng(6)
+    model = mdl.LogisticModel(rng.normal(size=(3, 6)) * [[1], [100], [0]], np.array([0.5, -200.0, 1000.0]))
+    got = {(r["image_id"], r["label"]): r["score"] for r in mdl.score_labels(df, model, ["a", "b", "c"]).collect()}
+    expected = np.exp(-np.logaddexp(0, -(x @ model.weights.T + model.bias)))
+    assert len(got) == 150
+    assert all(got[f"r{i:04d}", name] == pytest.approx(expected[i, j], rel=1e-9, abs=1e-300) for i in range(50) for j, name in enumerate("abc"))
+
+    f1 = {"forest": [0.2, 0.4, 0.9], "svm": [0.5]}
+    folds = spark.createDataFrame([(m, i, v) for m, values in f1.items() for i, v in enumerate(values)], "model string, fold int, f1 double")
+    for r in training.fold_summary(folds).collect():
+        values = f1[r["model"]]
+        assert tuple(r)[1:] == pytest.approx((len(values), np.mean(values), np.std(values)))
+
+
 def test_smote_parents_are_true_neighbours(spark):
     df, x, y = clusters(spark, n=300, d=4)
     out = feat.smote_oversample(df, "pneumonia", k=5, seed=42)
