@@ -128,10 +128,26 @@ def _by_agreement(rows: DataFrame, blocks: int) -> DataFrame:
     return rows.select("node", F.explode(F.array(*ways)).alias("to")).select("node", "to.*")
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of batches that are sorted by ``columns``, put together so that no group is in two of the frames."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if len(batch):
+            keys = batch[columns]
+            start = int((keys == keys.iloc[-1]).all(axis=1).to_numpy().argmax())
+            if waiting and (start or (waiting[-1][columns].iloc[-1] != keys.iloc[-1]).any()):
+                yield pd.concat([*waiting, batch[:start]])
+                waiting = []
+            elif start:
+                yield batch[:start]
+            waiting.append(batch[start:])
+    if waiting:
+        yield pd.concat(waiting)
+
+
 def _join_groups(max_bits: int):
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"node": [], "way": [], "shared": [], "key": []}, dtype=np.int64), *batches])
-        for (_, shared), alike in rows.groupby(["way", "shared"]):
+        for (_, shared), alike in (found for rows in whole_groups(batches, ["way", "prefix"]) for found in rows.groupby(["way", "shared"])):
             keys, nodes = alike["key"].to_numpy(np.int64).view(np.uint64), alike["node"].to_numpy(np.int64)
             order = np.argsort(keys)
             keys, nodes = keys[order], nodes[order]
@@ -153,8 +169,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     Documents with equal fingerprints are merged first, so a group of copies is one node, whatever its size. Fingerprints
     that differ in at most ``max_bits`` agree in one of ``max_bits`` + 1 blocks of bits, then in one block of the remaining bits, and
     so on. Spark brings together those that agree in three such blocks, and a join of their binary trie with itself finds the links.
-    For two bits, at most 2^20 different fingerprints can agree so far, however many documents are alike. A task
-    returns only links to its groups' first members, never all pairs.
+    For two bits, at most 2^20 different fingerprints can agree so far, however many documents are alike. A task holds one such group
+    or one batch of rows at a time, and returns only links to its groups' first members, never all pairs.
     """
     prints = keep(docs.select("doc_id", _fingerprints(shingle_words)(F.col("text")).alias("print")), "fingerprints")
     nodes = keep(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "nodes")
@@ -162,7 +178,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     rows = nodes.select(F.col("print").alias("node"), F.lit(0).alias("way"), F.lit(0).alias("shared"), F.col("print").alias("key"))
     for _ in range(AGREEING_BLOCKS):
         rows = _by_agreement(rows, max_bits + 1)
-    together = rows.repartition("way", F.expr("shiftrightunsigned(key, 64 - shared)"))
+    rows = rows.withColumn("prefix", F.expr("shiftrightunsigned(key, 64 - shared)"))
+    together = rows.repartition("way", "prefix").sortWithinPartitions("way", "prefix")
     links = together.mapInPandas(_join_groups(max_bits), "high bigint, low bigint")
     components = connected_components(links)
     placed = keep(nodes.join(components.withColumnRenamed("node", "print"), "print", "left")

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -97,3 +98,14 @@ def test_a_row_without_an_id_links_its_neighbours(spark, docs, monkeypatch):
     far = 2**62 + 2**40 - 1
     got = near_duplicates(docs([(5, "3"), (None, "0"), (9, "12"), (4, str(far)), (None, str(far - 1)), (None, str(-far))])).collect()
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in got) == [("4", "4"), ("5", "5"), ("9", "5"), ("None", "4"), ("None", "5"), ("None", "None")]
+
+
+def test_groups_stay_whole_across_batches():
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 9, 60):
+        rows = pd.DataFrame({"way": rng.integers(0, 3, n), "prefix": rng.integers(0, 4, n), "node": np.arange(n)}).sort_values(["way", "prefix"])
+        cuts = np.sort(rng.integers(0, n + 1, 12))
+        frames = list(simhash.whole_groups((rows[a:b] for a, b in zip([0, *cuts], [*cuts, n])), ["way", "prefix"]))
+        assert [x for f in frames for x in f["node"]] == rows["node"].tolist()
+        groups = [g for f in frames for g in set(zip(f["way"], f["prefix"]))]
+        assert len(groups) == len(set(groups))
