@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from layerlens.operators import images as img
-from layerlens.sources.png import decode_png, resize_bilinear
+from layerlens.sources.png import decode_png, resize_bilinear, resize_nearest
 from layerlens.presets import BGR_MEANS, RGB_MEANS, RGB_STDS
 
 
@@ -110,6 +110,21 @@ def test_resize_and_channel_preparation(files):
     assert np.array_equal(np.rint(np.asarray(back["images_002/b.png"]["rgb"]) * 255), px.reshape(-1))
 
 
+def test_channels_are_prepared_by_level(files):
+    for px in files[1].values():
+        rgb = nearest(px, 40).reshape(-1, 3)
+        for step, element, layout in ((lambda x: x, "int", {}),):
+            made = img.per_level(step, element, size=40, **layout)(px)
+            assert np.array_equal(made.reshape(-1), step(rgb).astype(made.dtype).reshape(-1))
+
+
+def test_repeated_rows_are_prepared_once():
+    seen = []
+    px = np.arange(6, dtype=np.uint8).reshape(3, 2, 1)
+    made = resize_nearest(px, 6, lambda part: seen.append(len(part)) or part * 2)
+    assert seen == [3] and np.array_equal(made[:, :, 0], np.repeat(np.repeat(px[:, :, 0] * 2, 2, axis=0), 3, axis=1))
+
+
 def test_denormalize_keeps_nulls(spark):
     tensor = [0.0] * 12
     tensor[1] = None
