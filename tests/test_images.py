@@ -113,7 +113,8 @@ def test_resize_and_channel_preparation(files):
 def test_channels_are_prepared_by_level(files):
     for px in files[1].values():
         rgb = nearest(px, 40).reshape(-1, 3)
-        for step, element, layout in ((lambda x: x, "int", {}), (img.centred, "float", {"order": (2, 1, 0)}), (img.normalized, "float", {"planes": True})):
+        shown = lambda x: img.denormalized(img.normalized(x).astype("float32"))
+        for step, element, layout in ((lambda x: x, "int", {}), (img.centred, "float", {"order": (2, 1, 0)}), (img.normalized, "float", {"planes": True}), (shown, "double", {})):
             made = img.per_level(step, element, size=40, **layout)(px)
             assert np.array_equal(made.reshape(-1), step(rgb).astype(made.dtype).reshape(-1))
 
