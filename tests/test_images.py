@@ -226,6 +226,6 @@ def test_each_row_gets_the_tensor_of_its_own_file(spark, files):
     made = img.training_tensors(rows, df.union(df), ("image_id", "target"), size=4).collect()
     assert sorted((r["image_id"], r["target"]) for r in made) == [("a.png", [0]), ("a.png", [1]), ("c.png", [1])]
     for r in made:
-        rgb = resize_bilinear(np.broadcast_to(sources[r["image_id"]][:, :, :3], (*sources[r["image_id"]].shape[:2], 3)), 4)
+        rgb = np.rint(resize_bilinear(np.broadcast_to(sources[r["image_id"]][:, :, :3], (*sources[r["image_id"]].shape[:2], 3)), 4))
         want = ((rgb / 255 - np.array(RGB_MEANS)) / np.array(RGB_STDS)).transpose(2, 0, 1).reshape(-1)
         assert np.allclose(r["tensor"], want, atol=1e-4)
