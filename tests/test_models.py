@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from layerlens.operators import features as feat
 from layerlens.operators import models as mdl
-from layerlens.operators.neighbours import cells_in_reach, nearest_neighbours
+from layerlens.operators.neighbours import RETURNED, cells_in_reach, nearest_neighbours, with_targets
 from layerlens.plans import training
 from layerlens.plans.training import MODEL_NAMES, load_logistic, save_logistic
 
@@ -241,3 +242,13 @@ def test_forest_does_not_depend_on_partitions(spark):
         model = mdl.fit_forest(df.repartition(parts), "y", "w", trees=10)
         scores.append({r["id"]: r["probability"] for r in mdl.predict_forest(df, model).collect()})
     assert scores[0] == scores[1] and 0 <= min(scores[0].values()) < max(scores[0].values()) <= 1
+
+
+def test_rows_for_many_cells_come_in_small_parts():
+    pivots = np.random.default_rng(2).normal(size=(40, 3))
+    rows = pd.DataFrame({"id": [str(i) for i in range(1200)], "owner": "p", "features": list(np.resize(pivots, (1200, 3))),
+                         "cell": np.arange(1200) % 40, "bound": np.inf})
+    parts = list(with_targets(pivots, np.ones(40))(iter([rows])))
+    assert max(map(len, parts)) <= RETURNED < 1200 * 39
+    made = pd.concat(parts)
+    assert len(made) == len(made[["id", "target"]].drop_duplicates()) == 1200 * 39
