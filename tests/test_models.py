@@ -252,3 +252,11 @@ def test_rows_for_many_cells_come_in_small_parts():
     assert max(map(len, parts)) <= RETURNED < 1200 * 39
     made = pd.concat(parts)
     assert len(made) == len(made[["id", "target"]].drop_duplicates()) == 1200 * 39
+
+
+def test_scores_meet_the_truth_of_their_image_and_label(spark):
+    scores = spark.createDataFrame([("a", "Mass", 0.9), ("a", "Edema", 0.2), ("b", "Edema", 0.7)], "image_id string, label string, score double")
+    targets = spark.createDataFrame([("a", [0, 1]), ("b", [1, 0]), ("c", [1, 1])], "image_id string, target array<int>")
+    made = training.with_truth(scores, targets, ["Edema", "Mass"])
+    assert sorted(map(tuple, made.collect())) == [("a", "Edema", 0.2, 0), ("a", "Mass", 0.9, 1), ("b", "Edema", 0.7, 1)]
+    assert training.with_truth(scores.limit(0), targets, []).count() == 0
