@@ -126,6 +126,20 @@ def test_cutoffs_reject_bad_documents_and_few_good_ones(spark, docs):
     assert quality_rules.judge(docs([]), labels).count() == 0
 
 
+def test_labels_meet_numbers_and_no_texts(spark, docs, monkeypatch):
+    plans, keep = {}, quality_rules.keep
+
+    def seen(df, job):
+        plans[job] = df._jdf.queryExecution().optimizedPlan().toString()
+        return keep(df, job)
+
+    monkeypatch.setattr(quality_rules, "keep", seen)
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int")
+    assert quality_rules.judge(docs([(1, "one two"), (2, "three")]), labels).count() == 2
+    assert "text#" in plans["measures"] and "Join" not in plans["measures"]
+    assert "Join" in plans["fingerprints"] and "text#" not in plans["fingerprints"]
+
+
 def test_copies_of_labelled_documents_prove_nothing(spark, docs):
     # Made-up documents: few good ones, each stored many times, some with another last word.
     rng = random.Random(8)
