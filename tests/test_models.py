@@ -233,6 +233,10 @@ def test_reloaded_models_give_the_same_scores(spark, scratch, monkeypatch, name)
     assert fitted == loaded and len(fitted) == 400
 
 
+def test_forest_rows_are_shared_by_many_tasks():
+    assert [mdl.forest_parts(n) for n in (0, 1_000, 8_000, 80_000, 1_000_000, 5_000_000)] == [1, 1, 4, 24, 24, 100]
+
+
 def test_forest_does_not_depend_on_partitions(spark):
     rng = np.random.default_rng(3)
     rows = [(i, int(x[0] + x[1] > 0), 1.0, x.tolist()) for i, x in enumerate(rng.normal(size=(300, 6)))]
