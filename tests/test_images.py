@@ -145,6 +145,16 @@ def plain_maps(network, tensor):
     return x
 
 
+def test_network_takes_pixel_levels_and_grey_images_as_one_plane(spark, data_root, files):
+    network = img.FindingNetwork.from_units(spark.read.parquet(data_root + "/sf0.001/network_units.parquet"))
+    prepare = img.per_level(img.normalized, "float", planes=True)
+    for name, px in files[1].items():
+        planes = img.level_planes(px)
+        assert planes.shape == (1 if name == "a.png" else 3, 224, 224)
+        want = network.feature_maps([prepare(px).reshape(3, 224, 224)])
+        assert np.allclose(network.on_levels().feature_maps([planes]), want, atol=1e-4)
+
+
 def test_network_from_its_units(spark, data_root, files):
     network = img.FindingNetwork.from_units(spark.read.parquet(data_root + "/sf0.001/network_units.parquet"))
     assert [w.shape for w, _ in network.layers] == [(16, 3, 8, 8), (32, 16, 2, 2), (64, 32, 2, 2)]
