@@ -264,3 +264,13 @@ def test_scores_meet_the_truth_of_their_image_and_label(spark):
     made = training.with_truth(scores, targets, ["Edema", "Mass"])
     assert sorted(map(tuple, made.collect())) == [("a", "Edema", 0.2, 0), ("a", "Mass", 0.9, 1), ("b", "Edema", 0.7, 1)]
     assert training.with_truth(scores.limit(0), targets, []).count() == 0
+
+
+def test_stored_rows_leave_nearly_empty_partitions(spark):
+    from layerlens.session import cut_lineage
+
+    rows = spark.range(1000).repartition(64)
+    cores = spark.sparkContext.defaultParallelism
+    few, more = cut_lineage(rows, 500), cut_lineage(rows, 50)
+    assert few.rdd.getNumPartitions() == cores and more.rdd.getNumPartitions() == max(cores, 20)
+    assert sorted(r["id"] for r in more.collect()) == list(range(1000))
