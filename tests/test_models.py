@@ -274,3 +274,23 @@ def test_stored_rows_leave_nearly_empty_partitions(spark):
     few, more = cut_lineage(rows, 500), cut_lineage(rows, 50)
     assert few.rdd.getNumPartitions() == cores and more.rdd.getNumPartitions() == max(cores, 20)
     assert sorted(r["id"] for r in more.collect()) == list(range(1000))
+
+
+def test_prepared_set_reads_stored_features_once(spark, monkeypatch, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    features = [(f"i{i}", "frozen_cnn_a", [float(i)] * (64 if i % 10 else 3)) for i in range(200)]
+    stored = spark.createDataFrame(features, "image_id string, extractor string, features array<float>")
+    sample = spark.createDataFrame([(f"i{i}", "", i % 4 // 3, str(i)) for i in range(100)], "image_id string, findings string, pneumonia int, row_uid string")
+    monkeypatch.setattr(training, "_balanced", lambda *_: sample)
+    monkeypatch.setattr(training, "read_table", lambda *_: stored.mapInPandas(counted, stored.schema))
+    prepared = training.prepare_binary(spark, "", out_dir=scratch).collect()
+    assert read.value == 200
+    assert len(prepared) == 90 and sum(r["split"] == "test" for r in prepared) == 18
+    assert all(r["features"] == [float(r["image_id"][1:])] * 64 for r in prepared)
+    assert sorted(r["image_id"] for r in spark.read.parquet(scratch + "/sampled_without_features").collect()) == sorted(f"i{i}" for i in range(0, 100, 10))
