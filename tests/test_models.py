@@ -294,3 +294,15 @@ def test_prepared_set_reads_stored_features_once(spark, monkeypatch, scratch):
     assert len(prepared) == 90 and sum(r["split"] == "test" for r in prepared) == 18
     assert all(r["features"] == [float(r["image_id"][1:])] * 64 for r in prepared)
     assert sorted(r["image_id"] for r in spark.read.parquet(scratch + "/sampled_without_features").collect()) == sorted(f"i{i}" for i in range(0, 100, 10))
+
+
+def test_smote_compares_a_thousand_rows_without_sending_them_to_other_cells(spark, monkeypatch):
+    from layerlens.operators import neighbours
+
+    def sent(*_):
+        raise AssertionError("rows were sent to other cells")
+
+    monkeypatch.setattr(neighbours, "with_targets", sent)
+    rows = spark.range(2500).selectExpr("concat('r', id) AS image_id", "int(id < 1000) AS pneumonia", "array(double(id), double(id % 7)) AS features")
+    made = feat.smote_oversample(rows)
+    assert made.where("pneumonia = 1").count() == 1500
