@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from layerlens.operators import images as img
 from layerlens.sources.png import decode_png, resize_bilinear, resize_nearest
@@ -80,6 +81,13 @@ def test_attach_marks_missing_and_corrupt(spark, files):
     assert (att["zzz.png"]["n_files"], att["zzz.png"]["status"]) == (0, "missing")
 
 
+def test_files_of_one_partition_are_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    listing = spark.range(0, 1000 * cores, 1, cores).where("id < 1000").selectExpr("concat('images_001/', id, '.png') AS path")
+    sizes = [r["count"] for r in img.spread(listing).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 1000 / cores
+
+
 def nearest(src: np.ndarray, size: int) -> np.ndarray:
     h, w = src.shape[:2]
     rgb = np.repeat(src[:, :, :1], 3, axis=2) if src.shape[2] in (1, 2) else src[:, :, :3]
