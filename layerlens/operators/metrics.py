subgroup_error_rates: count cells by their image's set of groups

Symptom: The audit moved 139 MB through shuffles and read back 175 MB for 0.01 GB of stored scores and entries.
Evidence: Every image's gender, view and age band were single rows, shuffled once to drop repeats and again to meet the scores (83 MB). The scored cells were also read twice: for the groups, and for the miss rate over all images.
Fix: Groups are gathered into one set per image, where repeats merge before the shuffle. Cells are counted once by run, label and set of groups; the group rows and the overall miss rate both come from these few counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 437 -> 332 s, shuffle 1.69 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 403 -> 487 MB; at 6 GB of input CPU 1887 -> 933 s, shuffle 10.21 -> 5.58 GB, spill 1.59 -> 2.24 GB, read 0.51 -> 0.51 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 482 -> 300 s, shuffle 1.68 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 487 MB.

@@ -8,7 +8,7 @@ sums over distinct scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerlens.functions.columns import split_labels, strict_threshold
@@ -281,16 +281,20 @@ def subgroup_error_rates(cells: DataFrame, groups: DataFrame, cut: float = MULTI
     """Missed findings and false alarms of each run and label in groups of images, and how far a group's miss rate is from that of all.
 
     ``groups`` has image_id, dimension and group_value; an image may be in any number of groups, and repeated rows count once.
+    Cells are counted by their image's set of groups first, so that counts are repeated for each group of a set instead of cells.
     """
     positive, said = F.col("truth") == 1, F.col("score") > cut
-    sums = [F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"),
-            F.count_if(positive & ~said).alias("missed"), F.count_if(~positive & said).alias("false_alarms")]
+    counts = {"positives": positive, "negatives": ~positive, "missed": positive & ~said, "false_alarms": ~positive & said}
     rate = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole))
-    overall = cells.groupBy("run_id", "label").agg(*sums).select("run_id", "label", rate("missed", "positives").alias("__all"))
-    counted = cells.join(groups.distinct(), "image_id").groupBy("run_id", "label", "dimension", "group_value").agg(*sums)
-    return counted.join(overall, ["run_id", "label"]).select(
-        "run_id", "label", "dimension", "group_value", "positives", "negatives", "missed", "false_alarms", rate("missed", "positives").alias("miss_rate"),
-        rate("false_alarms", "negatives").alias("false_alarm_rate"), (rate("missed", "positives") - F.col("__all")).alias("miss_gap"))
+    sets = groups.groupBy("image_id").agg(F.collect_set(F.struct("dimension", "group_value")).alias("groups"))
+    by_set = cells.where("run_id IS NOT NULL AND label IS NOT NULL").join(sets, "image_id", "left").groupBy("run_id", "label", "groups").agg(
+        *[F.count_if(counted).alias(name) for name, counted in counts.items()])
+    of_all = Window.partitionBy("run_id", "label")
+    overall = F.try_divide(F.sum("missed").over(of_all).cast("double"), F.sum("positives").over(of_all))
+    return by_set.withColumn("overall", overall).select("*", F.inline("groups")).groupBy("run_id", "label", "dimension", "group_value", "overall").agg(
+        *[F.sum(name).alias(name) for name in counts]).select(
+        "run_id", "label", "dimension", "group_value", *counts, rate("missed", "positives").alias("miss_rate"),
+        rate("false_alarms", "negatives").alias("false_alarm_rate"), (rate("missed", "positives") - F.col("overall")).alias("miss_gap"))
 
 
 def compare_runs(cells: DataFrame) -> DataFrame:

@@ -39,3 +39,10 @@ def test_silver_filters_and_columns_reach_the_scan(spark, data_root):
 def test_aggregations_combine_before_the_shuffle(spark, data_root):
     text = plan_text(analysis.label_frequency(spark, os.path.join(data_root, "sf0.01")))
     assert "partial_count" in text
+
+
+def test_subgroup_audit_reads_cells_once_and_shuffles_groups_by_image(spark, data_root):
+    text = plan_text(evaluation.subgroup_error_rates(spark, os.path.join(data_root, "sf0.01")))
+    scans = [line for line in text.splitlines() if "FileScan" in line]
+    assert sum("finding_scores.parquet" in line for line in scans) == 1
+    assert not any("dimension" in line and "image_id" in line for line in text.splitlines() if "Exchange" in line)
