multilabel_report: build the scored cells once for all means

Symptom: The report moved 94 MB through shuffles and read back 146 MB for 0.01 GB of stored scores and entries.
Evidence: The sample means were joined by run with the totals, only for their support. Spark then filtered the scores on a present run for this part, so its scans differed from the others, and the scored cells were shuffled and joined again.
Fix: The sample means take their support from their own counts, without a join. All parts now have equal scans, so Spark reuses the shuffles below them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 374 -> 430 s, shuffle 1.09 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 288 -> 288 MB; at 6 GB of input CPU 1335 -> 1231 s, shuffle 6.64 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.30 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 439 -> 336 s, shuffle 1.09 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 288 -> 288 MB.

@@ -158,13 +158,13 @@ def multilabel_report(cells: DataFrame, cut: float = MULTILABEL_CUT) -> DataFram
                          F.col("mr").alias("recall"), F.col("mf").alias("f1"), "support")
     weighted = means.select("run_id", F.lit("weighted avg").alias("row_name"), F.col("wp").alias("precision"),
                             F.col("wr").alias("recall"), F.col("wf").alias("f1"), "support")
-    per_image = _counts(cells, ["run_id", "image_id"], cut).select(
-        "run_id", _div(tp, tp + fp).alias("p"), _div(tp, tp + fn).alias("r"), _f1(tp, fp, fn).alias("f")
-    )
+    # Rows without a run have no sample means. They are left out by a count, as a filter on the run would move to the scans,
+    # and the cells would be built a second time for it.
+    per_image = _counts(cells, ["run_id", "image_id"], cut)
     samples = per_image.groupBy("run_id").agg(
-        F.avg("p").alias("precision"), F.avg("r").alias("recall"), F.avg("f").alias("f1")
-    ).join(sums.select("run_id", (tp + fn).alias("support")), "run_id").select(
-        "run_id", F.lit("samples avg").alias("row_name"), "precision", "recall", "f1", "support")
+        F.avg(_div(tp, tp + fp)).alias("precision"), F.avg(_div(tp, tp + fn)).alias("recall"), F.avg(_f1(tp, fp, fn)).alias("f1"),
+        F.sum(tp + fn).alias("support"), F.count("run_id").alias("with_run"),
+    ).where("with_run > 0").select("run_id", F.lit("samples avg").alias("row_name"), "precision", "recall", "f1", "support")
     out = labels
     for part in (micro, macro, weighted, samples):
         out = out.unionByName(part)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -46,3 +47,11 @@ def test_subgroup_audit_reads_cells_once_and_shuffles_groups_by_image(spark, dat
     scans = [line for line in text.splitlines() if "FileScan" in line]
     assert sum("finding_scores.parquet" in line for line in scans) == 1
     assert not any("dimension" in line and "image_id" in line for line in text.splitlines() if "Exchange" in line)
+
+
+def test_report_builds_all_means_from_the_same_cells(spark, data_root):
+    text = plan_text(evaluation.multilabel_report(spark, os.path.join(data_root, "sf0.01")))
+    # Shuffles are reused only if the scans below them are equal, filters included.
+    for table in ("finding_scores", "xray_entries"):
+        scans = [line for line in text.splitlines() if f"{table}.parquet" in line]
+        assert scans and len({re.search(r"PushedFilters: \[.*?\]", line)[0] for line in scans}) == 1
